@@ -214,3 +214,98 @@ def price_yield_correlation(h: DataFrame, min_pairs: int = 3) -> DataFrame:
         )
         .filter(F.col("n_pairs") >= min_pairs)
     )
+
+
+# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+
+_DIFF_SELECT = """
+  coalesce(o.name, n.name) AS name, coalesce(o.ticker, n.ticker) AS ticker, n.location AS location_new,
+  o.weight_pct AS weight_pct_old, n.weight_pct AS weight_pct_new,
+  coalesce(n.weight_pct, 0) - coalesce(o.weight_pct, 0) AS weight_change,
+  o.ytm_pct AS ytm_pct_old, n.ytm_pct AS ytm_pct_new, n.ytm_pct - o.ytm_pct AS ytm_change"""
+
+COMPARE_FIRST_LAST_SQL = (
+    """
+WITH f AS (SELECT * FROM fund_holdings WHERE etf_code = '{etf_code}'),
+o AS (SELECT * FROM f WHERE date_of_pull = (SELECT min(date_of_pull) FROM f)),
+n AS (SELECT * FROM f WHERE date_of_pull = (SELECT max(date_of_pull) FROM f))
+SELECT"""
+    + _DIFF_SELECT
+    + """
+FROM o FULL JOIN n ON o.ticker IS NOT DISTINCT FROM n.ticker AND o.name IS NOT DISTINCT FROM n.name
+ORDER BY abs(coalesce(n.weight_pct, 0) - coalesce(o.weight_pct, 0)) DESC, o.id NULLS LAST, n.id NULLS LAST
+"""
+)
+
+TOP_CHANGES_SQL = COMPARE_FIRST_LAST_SQL.rstrip() + "\nLIMIT {n}\n"
+
+COMPARE_SUMMARY_SQL = """
+SELECT CAST(count(*) FILTER (WHERE weight_pct_old IS NULL) AS BIGINT) AS new_holdings,
+       CAST(count(*) FILTER (WHERE weight_pct_new IS NULL) AS BIGINT) AS removed_holdings,
+       CAST(count(*) FILTER (WHERE weight_change <> 0) AS BIGINT) AS changed_holdings
+FROM ({diff}) d
+"""
+
+CONSECUTIVE_DIFFS_SQL = (
+    """
+WITH s AS (SELECT DISTINCT etf_code, date_of_pull FROM fund_holdings),
+p AS (SELECT etf_code, date_of_pull,
+             lag(date_of_pull) OVER (PARTITION BY etf_code ORDER BY date_of_pull) AS prev_date FROM s),
+pairs AS (SELECT * FROM p WHERE prev_date IS NOT NULL),
+o AS (SELECT h.*, pairs.date_of_pull AS cur FROM fund_holdings h
+      JOIN pairs ON h.etf_code = pairs.etf_code AND h.date_of_pull = pairs.prev_date),
+n AS (SELECT h.*, pairs.date_of_pull AS cur FROM fund_holdings h
+      JOIN pairs ON h.etf_code = pairs.etf_code AND h.date_of_pull = pairs.date_of_pull),
+d AS (SELECT coalesce(o.etf_code, n.etf_code) AS etf_code, coalesce(o.cur, n.cur) AS date_of_pull,"""
+    + _DIFF_SELECT
+    + """
+      FROM o FULL JOIN n ON o.etf_code = n.etf_code AND o.cur = n.cur
+       AND o.ticker IS NOT DISTINCT FROM n.ticker AND o.name IS NOT DISTINCT FROM n.name)
+SELECT d.etf_code, d.date_of_pull, pairs.prev_date, name, ticker, location_new, weight_pct_old,
+       weight_pct_new, weight_change, ytm_pct_old, ytm_pct_new, ytm_change
+FROM d JOIN pairs ON d.etf_code = pairs.etf_code AND d.date_of_pull = pairs.date_of_pull
+"""
+)
+
+FUND_TURNOVER_SQL = (
+    """
+SELECT etf_code, date_of_pull, prev_date,
+       CAST(count(*) FILTER (WHERE weight_pct_old IS NULL) AS BIGINT) AS new_holdings,
+       CAST(count(*) FILTER (WHERE weight_pct_new IS NULL) AS BIGINT) AS removed_holdings,
+       CAST(count(*) FILTER (WHERE weight_change <> 0) AS BIGINT) AS changed_holdings,
+       sum(abs(weight_change)) / 2 AS turnover_pct
+FROM ("""
+    + CONSECUTIVE_DIFFS_SQL
+    + """) c GROUP BY etf_code, date_of_pull, prev_date
+"""
+)
+
+YIELD_CHANGE_ALERTS_SQL = (
+    """
+SELECT etf_code, date_of_pull, prev_date, ticker, name, ytm_pct_old, ytm_pct_new, ytm_change
+FROM ("""
+    + CONSECUTIVE_DIFFS_SQL
+    + """) c
+WHERE ytm_pct_old IS NOT NULL AND ytm_pct_new IS NOT NULL AND abs(round(ytm_change, 6)) >= {threshold}
+"""
+)
+
+PRICE_YIELD_CORRELATION_SQL = """
+WITH single AS (
+  SELECT etf_code, date_of_pull, ticker, name, any_value(price) AS price, any_value(ytm_pct) AS ytm_pct
+  FROM fund_holdings WHERE ticker IS NOT NULL AND name IS NOT NULL
+  GROUP BY etf_code, date_of_pull, ticker, name
+  HAVING count(*) = 1 AND any_value(price) IS NOT NULL AND any_value(ytm_pct) IS NOT NULL),
+s AS (SELECT DISTINCT etf_code, date_of_pull FROM fund_holdings),
+p AS (SELECT etf_code, date_of_pull,
+             lag(date_of_pull) OVER (PARTITION BY etf_code ORDER BY date_of_pull) AS prev_date FROM s),
+ch AS (
+  SELECT n.etf_code, n.ticker, n.name, n.price - o.price AS dp, n.ytm_pct - o.ytm_pct AS dy
+  FROM single n JOIN p ON n.etf_code = p.etf_code AND n.date_of_pull = p.date_of_pull
+  JOIN single o ON o.etf_code = n.etf_code AND o.date_of_pull = p.prev_date
+   AND o.ticker = n.ticker AND o.name = n.name)
+SELECT etf_code, ticker, name, CAST(count(*) AS BIGINT) AS n_pairs, avg(dp) AS avg_price_change,
+       avg(dy) AS avg_ytm_change,
+       CASE WHEN var_pop(dp) = 0 OR var_pop(dy) = 0 THEN NULL ELSE corr(dp, dy) END AS correlation
+FROM ch GROUP BY etf_code, ticker, name HAVING count(*) >= {min_pairs}
+"""

@@ -154,3 +154,77 @@ def fund_overlap(h: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("common_securities"),
         F.sum(F.least(F.col("a.w"), F.col("b.w"))).alias("overlap_weight"),
     )
+
+
+# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+
+COUNTRY_EXPOSURE_ALL_SQL = """
+SELECT etf_code, date_of_pull, location, sum(weight_pct) AS total_weight,
+       CAST(count(*) AS BIGINT) AS num_holdings, avg(ytm_pct) AS avg_ytm
+FROM fund_holdings WHERE location IS NOT NULL
+GROUP BY etf_code, date_of_pull, location
+"""
+
+SECTOR_EXPOSURE_SQL = """
+SELECT etf_code, date_of_pull, sector, sum(weight_pct) AS total_weight,
+       CAST(count(*) AS BIGINT) AS num_holdings, avg(ytm_pct) AS avg_ytm
+FROM fund_holdings GROUP BY etf_code, date_of_pull, sector
+"""
+
+ISSUER_EXPOSURE_SQL = """
+SELECT *, CAST(row_number() OVER (PARTITION BY etf_code, date_of_pull
+                                  ORDER BY total_weight DESC NULLS LAST, ticker) AS INTEGER) AS weight_rank
+FROM (SELECT etf_code, date_of_pull, ticker, sum(weight_pct) AS total_weight, CAST(count(*) AS BIGINT) AS lines,
+             CAST(count(DISTINCT name) AS BIGINT) AS distinct_names
+      FROM fund_holdings WHERE ticker IS NOT NULL GROUP BY etf_code, date_of_pull, ticker) t
+"""
+
+PORTFOLIO_YIELD_SQL = """
+SELECT etf_code, date_of_pull,
+       CASE WHEN sum(weight_pct) FILTER (WHERE weight_pct IS NOT NULL AND ytm_pct IS NOT NULL) <> 0
+            THEN sum(weight_pct * ytm_pct) FILTER (WHERE weight_pct IS NOT NULL AND ytm_pct IS NOT NULL)
+                 / sum(weight_pct) FILTER (WHERE weight_pct IS NOT NULL AND ytm_pct IS NOT NULL) END AS weighted_ytm,
+       avg(ytm_pct) AS simple_avg_ytm,
+       sum(weight_pct) FILTER (WHERE weight_pct IS NOT NULL AND ytm_pct IS NOT NULL) AS covered_weight,
+       sum(weight_pct) AS total_weight, CAST(count(*) AS BIGINT) AS holdings
+FROM fund_holdings GROUP BY etf_code, date_of_pull
+"""
+
+CONCENTRATION_SQL = """
+SELECT etf_code, date_of_pull,
+       sum(weight_pct) FILTER (WHERE rk <= 10) AS top10_weight,
+       sum(power(weight_pct / 100.0, 2)) AS hhi,
+       CASE WHEN sum(power(weight_pct / 100.0, 2)) <> 0 THEN 1.0 / sum(power(weight_pct / 100.0, 2)) END
+         AS effective_lines,
+       CAST(count(weight_pct) AS BIGINT) AS weighted_lines
+FROM (SELECT etf_code, date_of_pull, weight_pct,
+             row_number() OVER (PARTITION BY etf_code, date_of_pull ORDER BY weight_pct DESC NULLS LAST) AS rk
+      FROM fund_holdings) t
+GROUP BY etf_code, date_of_pull
+"""
+
+SNAPSHOT_WEIGHT_TOTALS_SQL = """
+SELECT etf_code, date_of_pull, CAST(count(*) AS BIGINT) AS rows, sum(weight_pct) AS weight_sum,
+       CAST(count(*) FILTER (WHERE weight_pct IS NULL) AS BIGINT) AS null_weights,
+       CAST(count(*) FILTER (WHERE weight_pct < 0) AS BIGINT) AS negative_weights,
+       max(weight_pct) AS max_weight
+FROM fund_holdings GROUP BY etf_code, date_of_pull
+"""
+
+SECURITY_BREADTH_SQL = """
+SELECT date_of_pull, ticker, name, CAST(count(DISTINCT etf_code) AS BIGINT) AS funds,
+       sum(weight_pct) AS total_weight, max(weight_pct) AS max_weight
+FROM fund_holdings WHERE ticker IS NOT NULL AND name IS NOT NULL
+GROUP BY date_of_pull, ticker, name
+"""
+
+FUND_OVERLAP_SQL = """
+WITH w AS (SELECT date_of_pull, etf_code, ticker, name, coalesce(sum(weight_pct), 0) AS w
+           FROM fund_holdings WHERE ticker IS NOT NULL AND name IS NOT NULL
+           GROUP BY date_of_pull, etf_code, ticker, name)
+SELECT a.date_of_pull, a.etf_code AS fund_a, b.etf_code AS fund_b,
+       CAST(count(*) AS BIGINT) AS common_securities, sum(least(a.w, b.w)) AS overlap_weight
+FROM w a JOIN w b ON a.date_of_pull = b.date_of_pull AND a.ticker = b.ticker AND a.name = b.name
+ AND a.etf_code < b.etf_code
+GROUP BY a.date_of_pull, a.etf_code, b.etf_code
+"""

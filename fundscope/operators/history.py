@@ -82,3 +82,51 @@ def load_latency(h: DataFrame) -> DataFrame:
         # One row per snapshot; the global order runs in one task over that small table.
         F.row_number().over(order).cast("bigint").alias("load_order"),
     )
+
+
+# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+
+HOLDING_SPELLS_SQL = """
+WITH s AS (SELECT etf_code, date_of_pull,
+                  row_number() OVER (PARTITION BY etf_code ORDER BY date_of_pull) AS idx
+           FROM (SELECT DISTINCT etf_code, date_of_pull FROM fund_holdings) x),
+seen AS (SELECT DISTINCT etf_code, date_of_pull, ticker, name FROM fund_holdings),
+i AS (SELECT seen.*, s.idx - row_number() OVER (PARTITION BY seen.etf_code, seen.ticker, seen.name
+                                                 ORDER BY s.idx) AS island
+      FROM seen JOIN s ON seen.etf_code = s.etf_code AND seen.date_of_pull = s.date_of_pull)
+SELECT etf_code, ticker, name, min(date_of_pull) AS spell_start, max(date_of_pull) AS spell_end,
+       CAST(count(*) AS BIGINT) AS snapshots
+FROM i GROUP BY etf_code, ticker, name, island
+"""
+
+SECURITY_FIRST_LAST_SEEN_SQL = """
+SELECT ticker, name, min(date_of_pull) AS first_date, max(date_of_pull) AS last_date,
+       CAST(count(DISTINCT etf_code) AS BIGINT) AS funds,
+       CAST(count(DISTINCT (etf_code, date_of_pull)) AS BIGINT) AS snapshots,
+       CAST(count(*) AS BIGINT) AS rows
+FROM fund_holdings GROUP BY ticker, name
+"""
+
+MISSING_PULL_DAYS_SQL = """
+WITH b AS (SELECT etf_code, min(date_of_pull) AS lo, max(date_of_pull) AS hi FROM fund_holdings GROUP BY etf_code),
+cal AS (SELECT etf_code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b),
+miss AS (SELECT cal.etf_code, cal.d FROM cal
+         JOIN b ON cal.etf_code = b.etf_code
+         WHERE cal.d > b.lo AND cal.d < b.hi AND isodow(cal.d) <= 5
+           AND NOT EXISTS (SELECT 1 FROM fund_holdings h WHERE h.etf_code = cal.etf_code AND h.date_of_pull = cal.d)),
+r AS (SELECT etf_code, d,
+             (date_diff('day', DATE '1970-01-05', d) // 7) * 5 + date_diff('day', DATE '1970-01-05', d) % 7
+             - row_number() OVER (PARTITION BY etf_code ORDER BY d) AS run
+      FROM miss)
+SELECT etf_code, d AS missing_date, CAST(count(*) OVER (PARTITION BY etf_code, run) AS INTEGER) AS gap_length
+FROM r
+"""
+
+LOAD_LATENCY_SQL = """
+SELECT etf_code, date_of_pull, loaded_at, distinct_loads,
+       CAST(date_diff('day', date_of_pull, CAST(timezone('UTC', loaded_at) AS DATE)) AS INTEGER) AS days_late,
+       CAST(row_number() OVER (ORDER BY loaded_at, etf_code, date_of_pull) AS BIGINT) AS load_order
+FROM (SELECT etf_code, date_of_pull, min(created_at) AS loaded_at,
+             CAST(count(DISTINCT created_at) AS BIGINT) AS distinct_loads
+      FROM fund_holdings GROUP BY etf_code, date_of_pull) t
+"""

@@ -104,3 +104,38 @@ def feed_schema_report(files: DataFrame, registry: DataFrame) -> DataFrame:
         F.filter(header, lambda c: ~F.array_contains(known, c)).alias("extra"),
         F.array_contains(header, F.lit(WEIGHT_HEADER)).alias("has_weight"),
     )
+
+
+# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+
+PENDING_SNAPSHOTS_SQL = """
+SELECT etf_code, date_of_pull, CAST(count(*) AS BIGINT) AS files, arg_min(file_path, (landed_at, file_path)) AS first_file
+FROM feed_files f
+WHERE NOT EXISTS (SELECT 1 FROM fund_holdings h WHERE h.etf_code = f.etf_code AND h.date_of_pull = f.date_of_pull)
+GROUP BY etf_code, date_of_pull
+"""
+
+LANDING_INVENTORY_SQL = """
+SELECT etf_code, date_of_pull, CAST(count(*) AS BIGINT) AS files,
+       CAST(count(DISTINCT content) AS BIGINT) AS distinct_contents,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       etf_code IN (SELECT etf_code FROM fund_registry) AS registered,
+       EXISTS (SELECT 1 FROM fund_holdings h WHERE h.etf_code = f.etf_code AND h.date_of_pull = f.date_of_pull) AS stored
+FROM feed_files f GROUP BY etf_code, date_of_pull
+"""
+
+FEED_FRESHNESS_SQL = """
+SELECT r.etf_code,
+       (SELECT max(date_of_pull) FROM fund_holdings h WHERE h.etf_code = r.etf_code) AS last_stored_date,
+       (SELECT max(date_of_pull) FROM feed_files f WHERE f.etf_code = r.etf_code) AS last_landed_date,
+       (SELECT max(landed_at) FROM feed_files f WHERE f.etf_code = r.etf_code) AS last_landed_at,
+       CAST((SELECT count(*) FROM feed_files f WHERE f.etf_code = r.etf_code) AS BIGINT) AS files_landed
+FROM fund_registry r
+"""
+
+LATE_FILES_SQL = """
+SELECT file_path, etf_code, date_of_pull, landed_at,
+       CAST(date_diff('day', date_of_pull, CAST(timezone('UTC', landed_at) AS DATE)) AS INTEGER) AS days_late
+FROM feed_files
+WHERE date_diff('day', date_of_pull, CAST(timezone('UTC', landed_at) AS DATE)) > {max_days}
+"""

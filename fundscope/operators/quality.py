@@ -83,3 +83,36 @@ def repeated_holdings(h: DataFrame) -> DataFrame:
         .filter(F.col("copies") >= 2)
         .select("etf_code", "date_of_pull", "ticker", "name", "copies", "ids")
     )
+
+
+# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+
+KEY_CONFLICTS_SQL = """
+SELECT etf_code, date_of_pull, ticker, name, CAST(count(*) AS BIGINT) AS n_rows
+FROM fund_holdings GROUP BY etf_code, date_of_pull, ticker, name
+HAVING etf_code IS NULL OR date_of_pull IS NULL
+    OR (count(*) > 1 AND ticker IS NOT NULL AND name IS NOT NULL)
+"""
+
+COLUMN_NULL_PROFILE_SQL = (
+    "SELECT etf_code, date_of_pull, CAST(count(*) AS BIGINT) AS rows, "
+    + ", ".join(f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}_nulls" for c in NULLABLE_COLUMNS)
+    + " FROM fund_holdings GROUP BY etf_code, date_of_pull"
+)
+
+LOCATION_VARIANTS_SQL = """
+WITH s AS (SELECT location, upper(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS location_key,
+                  CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT etf_code) AS BIGINT) AS funds,
+                  min(date_of_pull) AS first_date, max(date_of_pull) AS last_date
+           FROM fund_holdings WHERE location IS NOT NULL GROUP BY location)
+SELECT location_key, location, rows, funds, first_date, last_date FROM s
+WHERE location_key IN (SELECT location_key FROM s GROUP BY location_key HAVING count(*) >= 2)
+"""
+
+REPEATED_HOLDINGS_SQL = """
+SELECT etf_code, date_of_pull, ticker, name, CAST(count(*) AS BIGINT) AS copies, list(id ORDER BY id) AS ids
+FROM fund_holdings
+GROUP BY etf_code, date_of_pull, ticker, name, location, sector, maturity, weight_pct, ytm_pct,
+         market_value, notional_value, shares, price, created_at
+HAVING count(*) >= 2
+"""

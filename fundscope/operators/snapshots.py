@@ -210,3 +210,98 @@ def top_holdings_all(h: DataFrame, n: int = 10) -> DataFrame:
         .filter(F.col("rank") <= n)
         .select("etf_code", "date_of_pull", "rank", "id", "name", "location", "weight_pct", "ytm_pct", "maturity")
     )
+
+
+# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+# Independent statements of what the lookups return, used to check them; ``{etf_code}``
+# and the like are filled in with str.format.
+
+HOLDINGS_BY_FIRST_DATE_SQL = """
+SELECT * FROM fund_holdings
+WHERE etf_code = '{etf_code}'
+  AND date_of_pull = (SELECT min(date_of_pull) FROM fund_holdings WHERE etf_code = '{etf_code}')
+ORDER BY weight_pct DESC NULLS LAST, id
+"""
+
+LATEST_HOLDINGS_SQL = """
+SELECT * FROM fund_holdings
+WHERE etf_code = '{etf_code}'
+  AND date_of_pull = (SELECT max(date_of_pull) FROM fund_holdings WHERE etf_code = '{etf_code}')
+ORDER BY weight_pct DESC NULLS LAST, id
+"""
+
+TOP_HOLDINGS_SQL = """
+SELECT name, location, weight_pct, ytm_pct, maturity FROM fund_holdings
+WHERE etf_code = '{etf_code}'
+  AND date_of_pull = (SELECT max(date_of_pull) FROM fund_holdings WHERE etf_code = '{etf_code}')
+ORDER BY weight_pct DESC NULLS LAST, id
+LIMIT {top_n}
+"""
+
+TRACK_BOND_SQL = """
+SELECT date_of_pull, etf_code, name, ticker, location, weight_pct, ytm_pct, price, market_value
+FROM fund_holdings
+WHERE etf_code = '{etf_code}'
+  AND translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%{name}%'
+ORDER BY date_of_pull, etf_code, id
+"""
+
+TRACK_BOND_SUMMARY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT date_of_pull) AS BIGINT) AS dates
+FROM fund_holdings
+WHERE etf_code = '{etf_code}'
+  AND translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%{name}%'
+"""
+
+COUNTRY_EXPOSURE_SQL = """
+SELECT date_of_pull, sum(weight_pct) AS total_weight, CAST(count(*) AS BIGINT) AS num_holdings,
+       avg(ytm_pct) AS avg_ytm
+FROM fund_holdings
+WHERE etf_code = '{etf_code}' AND location = '{location}'
+GROUP BY date_of_pull
+ORDER BY date_of_pull
+"""
+
+AVAILABLE_DATES_SQL = """
+SELECT date_of_pull, CAST(count(*) AS BIGINT) AS num_holdings
+FROM fund_holdings WHERE etf_code = '{etf_code}'
+GROUP BY date_of_pull ORDER BY date_of_pull DESC
+"""
+
+AVAILABLE_DATES_ALL_SQL = """
+SELECT date_of_pull, etf_code, CAST(count(*) AS BIGINT) AS num_holdings
+FROM fund_holdings GROUP BY date_of_pull, etf_code
+ORDER BY date_of_pull DESC, etf_code
+"""
+
+STORE_TOTALS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_records, min(date_of_pull) AS first_date, max(date_of_pull) AS last_date
+FROM fund_holdings
+"""
+
+FUND_STATS_SQL = """
+SELECT etf_code, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT date_of_pull) AS BIGINT) AS dates,
+       min(date_of_pull) AS first_date, max(date_of_pull) AS last_date
+FROM fund_holdings GROUP BY etf_code
+"""
+
+HOLDINGS_AS_OF_SQL = """
+SELECT h.* FROM fund_holdings h
+JOIN (SELECT etf_code, max(date_of_pull) AS d FROM fund_holdings
+      WHERE date_of_pull <= DATE '{as_of}' GROUP BY etf_code) c
+  ON h.etf_code = c.etf_code AND h.date_of_pull = c.d
+"""
+
+LATEST_HOLDINGS_ALL_SQL = """
+SELECT h.* FROM fund_holdings h
+JOIN (SELECT etf_code, max(date_of_pull) AS d FROM fund_holdings GROUP BY etf_code) c
+  ON h.etf_code = c.etf_code AND h.date_of_pull = c.d
+"""
+
+TOP_HOLDINGS_ALL_SQL = """
+SELECT etf_code, date_of_pull, rank, id, name, location, weight_pct, ytm_pct, maturity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY etf_code, date_of_pull
+                                    ORDER BY weight_pct DESC NULLS LAST, id) AS INTEGER) AS rank
+  FROM fund_holdings) t
+WHERE rank <= {n}
+"""

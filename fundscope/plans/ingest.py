@@ -113,7 +113,7 @@ def _decide(attempts: DataFrame, order: list[str]) -> DataFrame:
     ).drop("_loaded_before")
 
 
-def _file_outcomes(
+def file_outcomes(
     files: DataFrame, registry: DataFrame, wanted: DataFrame, max_rows: int | None, thousands: str | None
 ) -> DataFrame:
     """Parse and clean only the files named in ``wanted`` (``file_path`` plus its snapshot
@@ -167,7 +167,7 @@ def daily_ingest(
         F.min(F.struct("landed_at", "file_path")).getField("file_path").alias("file_path")
     )
     attempts = attempts.join(first_file, ["run_id", "etf_code"], "left")
-    outcomes = _file_outcomes(files, registry, attempts.filter(F.col("file_path").isNotNull()), max_rows, thousands)
+    outcomes = file_outcomes(files, registry, attempts.filter(F.col("file_path").isNotNull()), max_rows, thousands)
     outcomes = outcomes.checkpoint(eager=True)
     judged = attempts.join(outcomes.select("file_path", "problem", "n_rows"), "file_path", "left").withColumn(
         "problem", F.when(F.col("file_path").isNull(), F.lit("unreadable")).otherwise(F.col("problem"))
@@ -180,21 +180,18 @@ def daily_ingest(
     return decided.sparkSession.read.parquet(report_path)
 
 
-def backfill_ingest(
+def decide_files(
     files: DataFrame,
     registry: DataFrame,
     store: HoldingsStore,
-    report_path: str | None = None,
     max_rows: int | None = DEFAULT_MAX_ROWS,
     thousands: str | None = None,
-    loaded_at: dt.datetime | None = None,
-) -> DataFrame:
-    """Load every landed file in landing order, each snapshot at most once; one outcome
-    row per file (``file_path, etf_code, date_of_pull, status, reason, rows_written``).
+) -> tuple[DataFrame, DataFrame]:
+    """Decide landed files against the store, in landing order (then path).
 
-    The first loadable file of a snapshot wins; a later copy or correction is
-    ``already_loaded``, and a snapshot whose first file failed can still load from a later
-    one. Running it again over the same files appends nothing.
+    Returns ``(decided, outcomes)``, both checkpointed so that appending cannot change
+    them: ``decided`` has one row per file with ``status, reason, rows_written``;
+    ``outcomes`` holds the cleaned rows of every file that was read.
     """
     registered = registry.select("etf_code").distinct().withColumn("known", F.lit(True))
     attempts = _stored_flags(
@@ -203,11 +200,36 @@ def backfill_ingest(
         .withColumn("known", F.coalesce("known", F.lit(False))),
         store,
     )
-    outcomes = _file_outcomes(
+    outcomes = file_outcomes(
         files, registry, attempts.filter(F.col("known") & ~F.col("stored")), max_rows, thousands
     ).checkpoint(eager=True)
     judged = attempts.join(outcomes.select("file_path", "problem", "n_rows"), "file_path", "left")
     decided = _decide(judged, ["landed_at", "file_path"]).checkpoint(eager=True)
+    return decided, outcomes
+
+
+def append_decided(store: HoldingsStore, decided: DataFrame, outcomes: DataFrame, loaded_at=None) -> None:
+    """Append the snapshots of the files decided ``success``."""
+    _append_winners(store, decided, outcomes, loaded_at)
+
+
+def backfill_ingest(
+    files: DataFrame,
+    registry: DataFrame,
+    store: HoldingsStore,
+    report_path: str | None = None,
+    max_rows: int | None = DEFAULT_MAX_ROWS,
+    thousands: str | None = None,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Load every landed file in landing order, each snapshot at most once; one outcome
+    row per file (``file_path, etf_code, date_of_pull, status, reason, rows_written``).
+
+    The first loadable file of a snapshot wins; a later copy or correction is
+    ``already_loaded``, and a snapshot whose first file failed can still load from a later
+    one. Running it again over the same files appends nothing.
+    """
+    decided, outcomes = decide_files(files, registry, store, max_rows, thousands)
     report = decided.select("file_path", *SNAPSHOT_KEY, *REPORT_COLUMNS)
     if report_path is not None:
         report.write.mode("errorifexists").parquet(report_path)
@@ -237,7 +259,7 @@ def append_snapshots(
         .agg(F.min(F.struct("landed_at", "file_path")).getField("file_path").alias("file_path"))
     )
     pending = first.join(store.snapshot_keys(), SNAPSHOT_KEY, "left_anti")
-    outcomes = _file_outcomes(files, registry, pending, max_rows, thousands).filter(F.col("problem").isNull())
+    outcomes = file_outcomes(files, registry, pending, max_rows, thousands).filter(F.col("problem").isNull())
     rows = outcomes.select(*SNAPSHOT_KEY, F.inline("rows")).withColumnRenamed("id", "position")
     return store.append(
         rows.select(*SNAPSHOT_KEY, "position", *[c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at", *SNAPSHOT_KEY)]),

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: ingest of newly landed feed files and the tables kept up to
+date from it."""
