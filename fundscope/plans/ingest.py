@@ -38,6 +38,7 @@ from fundscope.operators.cleaning import (
 )
 from fundscope.schema import DEFAULT_MAX_ROWS, HOLDINGS_COLUMNS, SNAPSHOT_KEY, STATUSES
 from fundscope.sources.feeds import parse_feed_files
+from fundscope.session import materialize
 from fundscope.sources.store import HoldingsStore
 
 REPORT_COLUMNS = ["status", "reason", "rows_written"]
@@ -130,7 +131,8 @@ def _append_winners(store: HoldingsStore, decided: DataFrame, outcomes: DataFram
         .select(*SNAPSHOT_KEY, F.inline("rows"))
         .withColumnRenamed("id", "position")
     )
-    store.append(rows.select(*SNAPSHOT_KEY, "position", *[c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at", *SNAPSHOT_KEY)]), loaded_at)
+    values = [c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at", *SNAPSHOT_KEY)]
+    store.append(rows.select(*SNAPSHOT_KEY, "position", *values), loaded_at, staged=True)
 
 
 def _stored_flags(candidates: DataFrame, store: HoldingsStore) -> DataFrame:
@@ -167,12 +169,14 @@ def daily_ingest(
         F.min(F.struct("landed_at", "file_path")).getField("file_path").alias("file_path")
     )
     attempts = attempts.join(first_file, ["run_id", "etf_code"], "left")
-    outcomes = file_outcomes(files, registry, attempts.filter(F.col("file_path").isNotNull()), max_rows, thousands)
-    outcomes = outcomes.checkpoint(eager=True)
+    outcomes = materialize(
+        file_outcomes(files, registry, attempts.filter(F.col("file_path").isNotNull()), max_rows, thousands),
+        "file-outcomes",
+    )
     judged = attempts.join(outcomes.select("file_path", "problem", "n_rows"), "file_path", "left").withColumn(
         "problem", F.when(F.col("file_path").isNull(), F.lit("unreadable")).otherwise(F.col("problem"))
     )
-    decided = _decide(judged, ["requested_at", "run_id"]).checkpoint(eager=True)
+    decided = materialize(_decide(judged, ["requested_at", "run_id"]), "decided-requests")
     decided.select(
         "run_id", "etf_code", F.col("date_of_pull"), *REPORT_COLUMNS
     ).write.mode("errorifexists").parquet(report_path)
@@ -200,11 +204,12 @@ def decide_files(
         .withColumn("known", F.coalesce("known", F.lit(False))),
         store,
     )
-    outcomes = file_outcomes(
-        files, registry, attempts.filter(F.col("known") & ~F.col("stored")), max_rows, thousands
-    ).checkpoint(eager=True)
+    outcomes = materialize(
+        file_outcomes(files, registry, attempts.filter(F.col("known") & ~F.col("stored")), max_rows, thousands),
+        "file-outcomes",
+    )
     judged = attempts.join(outcomes.select("file_path", "problem", "n_rows"), "file_path", "left")
-    decided = _decide(judged, ["landed_at", "file_path"]).checkpoint(eager=True)
+    decided = materialize(_decide(judged, ["landed_at", "file_path"]), "decided-files")
     return decided, outcomes
 
 

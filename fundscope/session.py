@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime coalescing,
 # skew-join splitting and size-checked broadcast), and MIN/MAX/COUNT answered from Parquet
@@ -58,3 +58,12 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder under the working folder that no earlier run has used."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the working folder and
+    read it back: later actions reuse the written rows instead of recomputing them, and a
+    lost executor costs a re-read, not a recomputation of the lineage."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

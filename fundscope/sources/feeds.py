@@ -31,7 +31,6 @@ FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 BOM = "﻿"
 
 RAW_RECORD_COLUMNS = list(RAW_COLUMNS.values())
-RECORDS_TYPE = "array<struct<row_pos:int," + ",".join(f"{c}:string" for c in RAW_RECORD_COLUMNS) + ">>"
 
 
 def landed_files_from_dir(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -64,6 +63,17 @@ def once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     return df.select(*keep, packed).select(*keep, *[F.col(f"_once.{n}").alias(n) for n in exprs])
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread landed files over as many tasks as the cluster has cores.
+
+    Parsing is CPU work per file, while the bytes involved are few: a table of file texts
+    often arrives as one Parquet row group, and adaptive execution would merge a small
+    shuffle into one partition. A repartition with an explicit count is kept as asked, so
+    every core parses files. Hashing on the path gives a stable placement for retries.
+    """
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+
+
 def parse_feed_files(files: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per landed file of a registered fund, parsed but not yet exploded.
 
@@ -78,7 +88,9 @@ def parse_feed_files(files: DataFrame, registry: DataFrame) -> DataFrame:
     keep = ["file_path", "etf_code", "date_of_pull", "landed_at"]
     settings = registry.select("etf_code", "header_row")
     text = F.regexp_replace(F.col("content"), f"^{BOM}", "")
-    joined = files.select(*[f.name for f in FEED_FILES_SCHEMA.fields]).join(settings, "etf_code", "inner")
+    joined = spread_files(files.select(*[f.name for f in FEED_FILES_SCHEMA.fields])).join(
+        settings, "etf_code", "inner"
+    )
     split = once(
         joined,
         keep + ["header_row"],
@@ -108,18 +120,12 @@ def parse_feed_files(files: DataFrame, registry: DataFrame) -> DataFrame:
             out.append(null_token_to_null(F.when(pos > 0, F.get(r, pos - 1))).alias(raw))
         return F.struct(*out)
 
+    readable_now = F.col("readable")
     return once(
-        located.filter("readable"),
+        located,
         keep + ["readable"],
-        feed_columns=F.col("cols"),
-        records=F.transform("cells", bind),
-    ).unionByName(
-        located.filter(~F.col("readable")).select(
-            *keep,
-            "readable",
-            F.lit(None).cast("array<string>").alias("feed_columns"),
-            F.lit(None).cast(RECORDS_TYPE).alias("records"),
-        )
+        feed_columns=F.when(readable_now, F.col("cols")),
+        records=F.when(readable_now, F.transform("cells", bind)),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.schema import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA, SNAPSHOT_KEY
+from fundscope.session import materialize
 
 
 def empty_holdings(spark: SparkSession) -> DataFrame:
@@ -68,7 +69,7 @@ class HoldingsStore:
         value = self.read().agg(F.max("id")).first()[0]
         return int(value or 0)
 
-    def append(self, snapshots: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    def append(self, snapshots: DataFrame, loaded_at: dt.datetime | None = None, staged: bool = False) -> DataFrame:
         """Append whole snapshots that the store does not hold yet; return what was written.
 
         ``snapshots`` holds store rows without ``id`` and ``created_at`` plus ``position``,
@@ -78,11 +79,15 @@ class HoldingsStore:
         and one ``created_at`` per call.
 
         Returns one row per written snapshot: ``etf_code, date_of_pull, rows_written``.
+
+        The input is read twice (row counts for the ids, then the rows). Unless it is
+        ``staged`` (already a written table), it is first written once to a working table
+        in the shared working folder, so both reads see the same rows and nothing is
+        computed twice.
         """
         pending = snapshots.join(self.snapshot_keys(), SNAPSHOT_KEY, "left_anti")
-        # Pin the rows to write, so the counts, the id offsets and the write see the same
-        # input; the checkpoint lands in the shared checkpoint folder.
-        pending = pending.checkpoint(eager=True)
+        if not staged:
+            pending = materialize(pending, "append-staging")
         counts = pending.groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("rows_written"))
         # Id offsets per snapshot: a running total over the table of written snapshots, one
         # row per snapshot, which is small enough for the single task an unpartitioned
