@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import cleaning, diff, exposure, history, landing, quality, snapshots
+from fundscope.operators import approx, cleaning, diff, exposure, graph, history, landing, learn, quality, snapshots
 from fundscope.plans import ingest
 from fundscope.schema import HOLDINGS_SCHEMA
 from fundscope.session import new_run_dir
@@ -348,3 +348,38 @@ def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "export")
     write_csv(_h(spark, tables_dir), path)
     return read_csv_export(spark, path, HOLDINGS_SCHEMA)
+
+
+# ---- approximate summaries, graphs and learned views ----------------------------------
+
+
+def approx_distinct_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_securities(_h(spark, tables_dir))
+
+
+def approx_yield_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_yield_quantiles(_h(spark, tables_dir))
+
+
+def approx_ticker_frequency(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    return approx.approx_ticker_frequency(_h(spark, tables_dir), min_share)
+
+
+def security_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.security_identity(_h(spark, tables_dir))
+
+
+def fund_clusters(spark: SparkSession, tables_dir: str, min_overlap: float = 20.0) -> DataFrame:
+    return graph.fund_clusters(_h(spark, tables_dir), min_overlap)
+
+
+def sector_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.sector_imputation(_h(spark, tables_dir))
+
+
+def yield_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.yield_anomalies(_h(spark, tables_dir))
+
+
+def exit_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.exit_prediction(_h(spark, tables_dir))
