@@ -33,16 +33,18 @@ def _side(rows: DataFrame, suffix: str, extra: list[str]) -> DataFrame:
     return rows.select(*extra, *[F.col(c).alias(f"{c}_{suffix}") for c in _SIDE_COLUMNS])
 
 
-def _diff(old: DataFrame, new: DataFrame, extra: list[str]) -> DataFrame:
-    """Full outer join of two sides on ``extra`` plus the null-safe security key."""
-    o = _side(old, "old", extra).alias("o")
-    n = _side(new, "new", extra).alias("n")
+def _diff(old: DataFrame, new: DataFrame, extra: list[str], carry: list[str] = ()) -> DataFrame:
+    """Full outer join of two sides on ``extra`` plus the null-safe security key; the
+    ``carry`` columns, present on both sides with equal values per ``extra`` key, are
+    taken from whichever side exists."""
+    o = _side(old, "old", [*extra, *carry]).alias("o")
+    n = _side(new, "new", [*extra, *carry]).alias("n")
     cond = [F.col(f"o.{k}") == F.col(f"n.{k}") for k in extra] + [
         F.col("o.ticker_old").eqNullSafe(F.col("n.ticker_new")),
         F.col("o.name_old").eqNullSafe(F.col("n.name_new")),
     ]
     joined = o.join(n, cond, "full")
-    keys = [F.coalesce(F.col(f"o.{k}"), F.col(f"n.{k}")).alias(k) for k in extra]
+    keys = [F.coalesce(F.col(f"o.{k}"), F.col(f"n.{k}")).alias(k) for k in [*extra, *carry]]
     return joined.select(
         *keys,
         F.col("id_old"),
@@ -131,10 +133,11 @@ def consecutive_diffs_with_ids(h: DataFrame) -> DataFrame:
     old = h.join(
         pairs.withColumnRenamed("date_of_pull", "_cur").withColumnRenamed("prev_date", "date_of_pull"),
         SNAPSHOT_KEY,
-    ).select(F.col("etf_code"), F.col("_cur").alias("date_of_pull"), *_SIDE_COLUMNS)
-    new = h.join(pairs.select(*SNAPSHOT_KEY), SNAPSHOT_KEY).select(*SNAPSHOT_KEY, *_SIDE_COLUMNS)
-    diff = _diff(old, new, SNAPSHOT_KEY)
-    return diff.join(pairs, SNAPSHOT_KEY)
+    ).select(
+        F.col("etf_code"), F.col("_cur").alias("date_of_pull"), F.col("date_of_pull").alias("prev_date"), *_SIDE_COLUMNS
+    )
+    new = h.join(pairs, SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "prev_date", *_SIDE_COLUMNS)
+    return _diff(old, new, SNAPSHOT_KEY, ["prev_date"])
 
 
 def consecutive_diffs(h: DataFrame) -> DataFrame:
