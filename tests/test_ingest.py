@@ -191,3 +191,24 @@ def test_resolve_feeds_expands_null_requests(spark):
 def test_missing_store_reads_empty(spark, scratch):
     df = load_holdings(spark, f"{scratch}/never-written")
     assert df.count() == 0 and df.columns == HOLDINGS_COLUMNS
+
+
+def test_one_run_for_a_pull_date(spark, scratch):
+    folder = tables("sf0.001")
+    files = read_table(spark, folder, "feed_files")
+    registry = read_table(spark, folder, "fund_registry")
+    landed = files.filter("etf_code = 'EMSV'").orderBy("landed_at").first()
+    store = new_store(spark, folder, scratch)
+    report = ingest.ingest_pull_date(
+        registry, files, store, f"{scratch}/r1", landed.date_of_pull, ["EMSV", "NOPE", "EMSV"],
+        requested_at=landed.landed_at,
+    ).collect()
+    outcome = {r.etf_code: (r.status, r.reason) for r in report}
+    assert outcome["NOPE"] == ("failed", "unknown_feed")
+    assert len(report) == 2 and outcome["EMSV"][0] in ("success", "skipped", "failed")
+    everyone = ingest.ingest_pull_date(registry, files, store, f"{scratch}/r2", landed.date_of_pull).collect()
+    assert {r.etf_code for r in everyone} == {r.etf_code for r in registry.collect()}
+    if outcome["EMSV"][0] == "success":
+        again = {r.etf_code: r.reason for r in everyone}
+        assert again["EMSV"] == "already_loaded"
+    assert ingest.ingest_pull_date(registry, files, store, f"{scratch}/r3", landed.date_of_pull, []).count() == 0
