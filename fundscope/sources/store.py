@@ -64,11 +64,37 @@ class HoldingsStore:
         return self.read().select(*SNAPSHOT_KEY).distinct()
 
     def max_id(self) -> int:
-        """Largest stored id, 0 for an empty store. With Parquet aggregate pushdown this is
-        answered from file footers."""
+        """Largest stored id, 0 for an empty store (a scan of the id column)."""
         value = self.read().agg(F.max("id")).first()[0]
         return int(value or 0)
 
+    @property
+    def ids_path(self) -> str:
+        """The id ledger: one row per reserved range. Folders starting with '_' are not
+        part of the table, so readers of the store never see it."""
+        return f"{self.root}/_ids"
+
+    def reserve_ids(self, count: int) -> int:
+        """Reserve ``count`` consecutive ids and return the first.
+
+        The range is recorded before any row using it is written, so a failed append
+        leaves a gap, never a repeated id. Only the first reservation of a store scans the
+        stored ids; later ones read the ledger, a few rows.
+        """
+        try:
+            last = self.spark.read.parquet(self.ids_path).agg(F.max("last_id")).first()[0]
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc.getCondition() or exc):
+                raise
+            last = None
+        if last is None:
+            last = self.max_id()
+        first = int(last) + 1
+        self.spark.createDataFrame(
+            [(first, first + count - 1)], "first_id bigint, last_id bigint"
+        ).write.mode("append").parquet(self.ids_path)
+        return first
+
     def append(self, snapshots: DataFrame, loaded_at: dt.datetime | None = None, staged: bool = False) -> DataFrame:
         """Append whole snapshots that the store does not hold yet; return what was written.
 
@@ -76,7 +102,8 @@ class HoldingsStore:
         the row's 1-based place in its snapshot; every ``(etf_code, date_of_pull)`` in it
         must be one complete snapshot. Snapshots already stored are left out, so appending
         the same input again writes nothing. Written rows get ids above every stored id
-        and one ``created_at`` per call.
+        and one ``created_at`` per call; the ids come from :meth:`reserve_ids`, so no append
+        scans the store's id column after the first.
 
         Returns one row per written snapshot: ``etf_code, date_of_pull, rows_written``.
 
@@ -94,7 +121,10 @@ class HoldingsStore:
         # window uses.
         order = Window.orderBy(*SNAPSHOT_KEY).rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.withColumn("_offset", F.coalesce(F.sum("rows_written").over(order), F.lit(0)))
-        base_id = self.max_id()
+        total = counts.agg(F.sum("rows_written")).first()[0]
+        if not total:
+            return counts
+        base_id = self.reserve_ids(int(total)) - 1
         stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
         rows = pending.join(offsets.select(*SNAPSHOT_KEY, "_offset"), SNAPSHOT_KEY).select(
             (F.lit(base_id) + F.col("_offset") + F.col("position")).cast("bigint").alias("id"),
