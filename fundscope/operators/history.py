@@ -130,3 +130,54 @@ FROM (SELECT etf_code, date_of_pull, min(created_at) AS loaded_at,
              CAST(count(DISTINCT created_at) AS BIGINT) AS distinct_loads
       FROM fund_holdings GROUP BY etf_code, date_of_pull) t
 """
+
+
+# ---- maturity profile -------------------------------------------------------------------
+
+# Years-to-maturity buckets: (label, lower bound inclusive, upper bound exclusive).
+MATURITY_BUCKETS = [
+    ("0-1y", 0.0, 1.0),
+    ("1-3y", 1.0, 3.0),
+    ("3-5y", 3.0, 5.0),
+    ("5-7y", 5.0, 7.0),
+    ("7-10y", 7.0, 10.0),
+    ("10-20y", 10.0, 20.0),
+    ("20y+", 20.0, None),
+]
+
+
+def maturity_date(text):
+    """Maturity text as a date: 'Jan 04, 2033' or '2033-01-04'; anything else is NULL."""
+    return F.coalesce(F.try_to_date(text, "MMM dd, yyyy"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def maturity_ladder(h: DataFrame) -> DataFrame:
+    """Per snapshot, line count and total weight by years to maturity.
+
+    Years are the whole months elapsed from the pull date to the maturity, over twelve. Lines
+    already matured fall in 'matured', lines without a readable maturity (cash, '-') in
+    'unknown'. One grouped aggregation per snapshot and bucket.
+    """
+    years = F.floor(F.months_between(maturity_date(F.col("maturity")), F.col("date_of_pull"))) / 12
+    bucket = F.when(years.isNull(), "unknown").when(years < 0, "matured")
+    for label, low, high in MATURITY_BUCKETS:
+        bucket = bucket.when(years < high, label) if high is not None else bucket.otherwise(label)
+    return h.groupBy(*SNAPSHOT_KEY, bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("weight_pct").alias("total_weight")
+    )
+
+
+MATURITY_LADDER_SQL = """
+WITH m AS (
+  SELECT *, coalesce(try_strptime(maturity, '%b %d, %Y'), try_strptime(maturity, '%Y-%m-%d')) AS md
+  FROM fund_holdings),
+y AS (SELECT *, CASE WHEN md IS NULL THEN NULL
+                     ELSE date_sub('month', date_of_pull, CAST(md AS DATE)) END AS months FROM m)
+SELECT etf_code, date_of_pull,
+       CASE WHEN months IS NULL THEN 'unknown' WHEN months < 0 THEN 'matured'
+            WHEN months < 12 THEN '0-1y' WHEN months < 36 THEN '1-3y' WHEN months < 60 THEN '3-5y'
+            WHEN months < 84 THEN '5-7y' WHEN months < 120 THEN '7-10y' WHEN months < 240 THEN '10-20y'
+            ELSE '20y+' END AS bucket,
+       CAST(count(*) AS BIGINT) AS lines, sum(weight_pct) AS total_weight
+FROM y GROUP BY ALL
+"""

@@ -383,3 +383,7 @@ def yield_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exit_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.exit_prediction(_h(spark, tables_dir))
+
+
+def maturity_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.maturity_ladder(_h(spark, tables_dir))

@@ -65,6 +65,7 @@ CASES = {
     "landing_inventory": (jobs.landing_inventory, landing.LANDING_INVENTORY_SQL, False),
     "feed_freshness": (jobs.feed_freshness, landing.FEED_FRESHNESS_SQL, False),
     "late_files": (jobs.late_files, landing.LATE_FILES_SQL.format(max_days=1), False),
+    "maturity_ladder": (jobs.maturity_ladder, history.MATURITY_LADDER_SQL, False),
 }
 
 
