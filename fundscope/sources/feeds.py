@@ -36,9 +36,12 @@ RAW_RECORD_COLUMNS = list(RAW_COLUMNS.values())
 def landed_files_from_dir(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed files read straight from a landing folder laid out as
     ``etf_code=<code>/date_of_pull=<date>/<file>.csv``; the landing time is the file's
-    modification time."""
+    modification time. Spark's file sources skip zero-byte files, so an empty landed file
+    gets no row here (and no report row in ingest); a table of landed files has no such
+    gap."""
     raw = spark.read.text(f"{landing_dir.rstrip('/')}/*/*/*.csv", wholetext=True)
-    path = F.col("_metadata.file_path")
+    # The metadata path is a URI; decode it (a literal '+' stays a '+').
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return raw.select(
         path.alias("file_path"),
         F.regexp_extract(path, r"etf_code=([^/]*)/", 1).alias("etf_code"),

@@ -50,7 +50,8 @@ def landing_folder_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed CSV files streamed from a landing folder laid out as
     ``etf_code=<code>/date_of_pull=<date>/<file>.csv``; one file is one row."""
     raw = spark.readStream.text(f"{landing_dir.rstrip('/')}/*/*/*.csv", wholetext=True)
-    path = F.col("_metadata.file_path")
+    # The metadata path is a URI; decode it (a literal '+' stays a '+').
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return raw.select(
         path.alias("file_path"),
         F.regexp_extract(path, r"etf_code=([^/]*)/", 1).alias("etf_code"),
