@@ -219,7 +219,7 @@ def price_yield_correlation(h: DataFrame, min_pairs: int = 3) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+# ---- The same results stated in SQL (DuckDB, over the tables registered as views) ----
 
 _DIFF_SELECT = """
   coalesce(o.name, n.name) AS name, coalesce(o.ticker, n.ticker) AS ticker, n.location AS location_new,

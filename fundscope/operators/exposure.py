@@ -156,7 +156,7 @@ def fund_overlap(h: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+# ---- The same results stated in SQL (DuckDB, over the tables registered as views) ----
 
 COUNTRY_EXPOSURE_ALL_SQL = """
 SELECT etf_code, date_of_pull, location, sum(weight_pct) AS total_weight,

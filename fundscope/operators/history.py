@@ -84,7 +84,7 @@ def load_latency(h: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+# ---- The same results stated in SQL (DuckDB, over the tables registered as views) ----
 
 HOLDING_SPELLS_SQL = """
 WITH s AS (SELECT etf_code, date_of_pull,

@@ -106,7 +106,7 @@ def feed_schema_report(files: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+# ---- The same results stated in SQL (DuckDB, over the tables registered as views) ----
 
 PENDING_SNAPSHOTS_SQL = """
 SELECT etf_code, date_of_pull, CAST(count(*) AS BIGINT) AS files, arg_min(file_path, (landed_at, file_path)) AS first_file

@@ -85,7 +85,7 @@ def repeated_holdings(h: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+# ---- The same results stated in SQL (DuckDB, over the tables registered as views) ----
 
 KEY_CONFLICTS_SQL = """
 SELECT etf_code, date_of_pull, ticker, name, CAST(count(*) AS BIGINT) AS n_rows

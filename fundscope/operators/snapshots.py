@@ -212,7 +212,7 @@ def top_holdings_all(h: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB, over the tables registered as views) ----------------------
+# ---- The same results stated in SQL (DuckDB, over the tables registered as views) ----
 # Independent statements of what the lookups return, used to check them; ``{etf_code}``
 # and the like are filled in with str.format.
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns what the SQL states, on the regular tables
+"""Every query with a SQL statement of its result returns what the SQL states, on the regular tables
 and on the odd ones (NULLs, repeated rows, repeated keys)."""
 
 import pytest
@@ -71,7 +71,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, scale, name):
+def test_matches_result_sql(spark, scale, name):
     job, sql, ordered = CASES[name]
     folder = tables(scale)
     assert_same(job(spark, folder), duck(folder), sql, ordered)
