@@ -144,3 +144,8 @@ def scan_feed_files(files: DataFrame, registry: DataFrame) -> DataFrame:
     return parsed.select(
         "file_path", "etf_code", "date_of_pull", "feed_columns", F.inline("records")
     ).select("file_path", "row_pos", "etf_code", "date_of_pull", "feed_columns", *RAW_RECORD_COLUMNS)
+
+
+def scan_feed_csv(spark: SparkSession, landing_dir: str, registry: DataFrame) -> DataFrame:
+    """:func:`scan_feed_files` over a landing folder of CSV files."""
+    return scan_feed_files(landed_files_from_dir(spark, landing_dir), registry)
