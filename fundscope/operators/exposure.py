@@ -73,18 +73,27 @@ def concentration(h: DataFrame, top: int = 10) -> DataFrame:
     """How concentrated each snapshot is: the sum of its ``top`` largest weights, the
     Herfindahl index of weights as fractions, its inverse and the count of weighted lines.
 
-    One shuffle: the per-snapshot window ranks the weights and the aggregate that follows
-    reuses its partitioning.
+    The top weights come from a rank-limited window, which Spark cuts to ``top`` rows per
+    snapshot in each task before the shuffle; the index and the count are a plain grouped
+    aggregation, combined in each task. Neither sends a whole snapshot to one task.
     """
     rank = F.row_number().over(Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.desc_nulls_last("weight_pct")))
-    ranked = h.select(*SNAPSHOT_KEY, "weight_pct").withColumn("_rank", rank)
+    heaviest = (
+        h.select(*SNAPSHOT_KEY, "weight_pct")
+        .withColumn("_rank", rank)
+        .filter(F.col("_rank") <= top)
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.sum("weight_pct").alias("top10_weight"))
+    )
     hhi = F.sum(F.pow(F.col("weight_pct") / 100.0, 2))
-    return ranked.groupBy(*SNAPSHOT_KEY).agg(
-        F.sum(F.when((F.col("_rank") <= top), F.col("weight_pct"))).alias("top10_weight"),
+    spread = h.groupBy(*SNAPSHOT_KEY).agg(
         hhi.alias("hhi"),
         F.when(hhi != 0, 1.0 / hhi).alias("effective_lines"),
         F.count("weight_pct").alias("weighted_lines"),
     )
+    return spread.join(heaviest, SNAPSHOT_KEY, "left").select(
+        *SNAPSHOT_KEY, "top10_weight", "hhi", "effective_lines", "weighted_lines"
+    )
 
 
 def snapshot_weight_totals(h: DataFrame) -> DataFrame:

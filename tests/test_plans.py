@@ -59,8 +59,8 @@ def test_no_nested_loops_or_python(store, build):
     assert "Python" not in p and "ArrowEval" not in p
 
 
-def test_concentration_shuffles_once(store):
-    assert plan(exposure.concentration(store)).count("Exchange hashpartitioning") == 1
+def test_concentration_limits_ranks_before_the_shuffle(store):
+    assert "WindowGroupLimit" in plan(exposure.concentration(store))
 
 
 def test_feed_scan_only_spreads_files(spark):
