@@ -130,7 +130,7 @@ def yield_anomalies(h: DataFrame, min_peers: int = 5, threshold: float = ANOMALY
 
 # ---- exit prediction ------------------------------------------------------------------
 
-EXIT_FEATURES = ["weight_rank_pct", "weight_pct_f", "ytm_pct_f", "held_snapshots", "weight_change_f", "has_weight"]
+EXIT_FEATURES = ["relative_weight", "weight_pct_f", "ytm_pct_f", "held_snapshots", "weight_change_f", "has_weight"]
 
 
 def exit_examples(h: DataFrame) -> DataFrame:
@@ -138,9 +138,11 @@ def exit_examples(h: DataFrame) -> DataFrame:
     where the fund has a next stored snapshot, ``exited``: whether the security is absent
     from it.
 
-    Features: the holding's weight rank within its snapshot as a fraction, its weight and
-    yield (0 when missing, with a flag), how many consecutive stored snapshots it has been
-    held, and its weight change since the previous snapshot.
+    Features: the holding's weight relative to the largest weight of its snapshot, its
+    weight and yield (0 when missing, with a flag), how many consecutive stored snapshots
+    it has been held, and its weight change since the previous snapshot. Every feature is
+    a grouped aggregate or a window over one security's dates, so no snapshot is sorted
+    as a whole.
     """
     seq = snapshot_sequence(h)
     nxt = seq.withColumn("next_date", F.lead("date_of_pull").over(Window.partitionBy("etf_code").orderBy("date_of_pull")))
@@ -150,7 +152,7 @@ def exit_examples(h: DataFrame) -> DataFrame:
         .agg(F.sum("weight_pct").alias("weight"), F.avg("ytm_pct").alias("ytm"))
         .join(nxt.select(*SNAPSHOT_KEY, "snap_idx", "next_date", "prev_date"), SNAPSHOT_KEY)
     )
-    by_snapshot = Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.desc_nulls_last("weight"))
+    largest = holdings.groupBy(*SNAPSHOT_KEY).agg(F.max("weight").alias("_max_weight"))
     run = Window.partitionBy("etf_code", "ticker", "name").orderBy("snap_idx")
     later = holdings.select(
         "etf_code", F.col("date_of_pull").alias("next_date"), "ticker", "name", F.lit(1).alias("_seen_next")
@@ -159,9 +161,12 @@ def exit_examples(h: DataFrame) -> DataFrame:
         "etf_code", F.col("date_of_pull").alias("prev_date"), "ticker", "name", F.col("weight").alias("_prev_weight")
     )
     feats = (
-        holdings.withColumns(
+        holdings.join(largest, SNAPSHOT_KEY)
+        .withColumns(
             {
-                "weight_rank_pct": F.percent_rank().over(by_snapshot),
+                "relative_weight": F.coalesce(
+                    F.when(F.col("_max_weight") > 0, F.col("weight") / F.col("_max_weight")), F.lit(0.0)
+                ),
                 "_island": F.col("snap_idx") - F.row_number().over(run),
             }
         )
@@ -177,7 +182,7 @@ def exit_examples(h: DataFrame) -> DataFrame:
         "ticker",
         "name",
         "next_date",
-        "weight_rank_pct",
+        "relative_weight",
         F.coalesce("weight", F.lit(0.0)).alias("weight_pct_f"),
         F.coalesce("ytm", F.lit(0.0)).alias("ytm_pct_f"),
         "held_snapshots",
