@@ -136,23 +136,34 @@ def fund_security_weights(h: DataFrame) -> DataFrame:
     )
 
 
-def fund_overlap(h: DataFrame) -> DataFrame:
+# Largest number of one security's holders that one task pairs with all the others; a
+# security held by more funds is split into chunks of this size (see fund_overlap).
+OVERLAP_CHUNK = 64
+
+
+def fund_overlap(h: DataFrame, chunk: int = OVERLAP_CHUNK) -> DataFrame:
     """For every date and pair of funds holding a common security that day: how many
     securities they share and the summed smaller weight over them.
 
     Rows are first reduced to one per fund and security, so the self-join on
-    ``(date, ticker, name)`` meets at most one row per fund: a security held by k funds
-    gives k(k-1)/2 pairs, bounded by the number of funds, however many lines the funds
-    carry.
+    ``(date, ticker, name)`` meets one row per fund. A security held by k funds still
+    yields k(k-1)/2 pairs, all in one join group; for a widely held security that group
+    is split: its holders are spread over ceil(k / ``chunk``) salts on one side, and the
+    other side is copied once per salt, so no task pairs more than ``chunk`` holders with
+    the rest. Pairs are summed per fund pair in each task before the shuffle.
     """
     w = fund_security_weights(h)
-    a = w.alias("a")
-    b = w.alias("b")
+    group = ["date_of_pull", "ticker", "name"]
+    holders = w.groupBy(*group).agg(F.count(F.lit(1)).alias("_k"))
+    sized = w.join(holders, group).withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(chunk))))
+    a = sized.withColumn("_salt", F.pmod(F.xxhash64("etf_code"), F.col("_salts"))).alias("a")
+    b = sized.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))).alias("b")
     pairs = a.join(
         b,
         (F.col("a.date_of_pull") == F.col("b.date_of_pull"))
         & (F.col("a.ticker") == F.col("b.ticker"))
         & (F.col("a.name") == F.col("b.name"))
+        & (F.col("a._salt") == F.col("b._salt"))
         & (F.col("a.etf_code") < F.col("b.etf_code")),
     )
     return pairs.groupBy(

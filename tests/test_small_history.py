@@ -137,3 +137,16 @@ def test_overlap_and_breadth(h, spark):
     assert overlap == [(D1, "EMBI", "GBI", 1, 1.0)]
     breadth = {(r.ticker, r.date_of_pull): r.funds for r in exposure.security_breadth(both).collect()}
     assert breadth[("MEX1", D1)] == 2 and breadth[("MEX1", D2)] == 1
+
+
+def test_overlap_salting_keeps_results(h, spark):
+    # Made-up wide holding: twelve funds hold the same two bonds on one date.
+    rows = []
+    for f in range(12):
+        for j, name in enumerate(["WIDE 2030", "WIDE 2040"]):
+            rows.append((1000 + f * 2 + j, f"F{f:02d}", D1, f"W{j}", name, "Mexico", None, None, 1.0 + f, 5.0, None, None, None, None, T))
+    wide = spark.createDataFrame(rows, HOLDINGS_SCHEMA).unionByName(h)
+    plain = sorted(tuple(r) for r in exposure.fund_overlap(wide, chunk=1000).collect())
+    for chunk in (1, 2, 5):
+        assert sorted(tuple(r) for r in exposure.fund_overlap(wide, chunk=chunk).collect()) == plain
+    assert len([p for p in plain if p[1].startswith("F")]) == 12 * 11 // 2
