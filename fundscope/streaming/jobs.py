@@ -8,6 +8,8 @@ is read but never modified.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +97,13 @@ def stream_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     emitted = spark.read.schema(
         "window_start timestamp, etf_code string, files bigint, chars bigint, late_files bigint"
     ).parquet(f"{run}/counts")
-    still_open = landing_counts(read_table(spark, tables_dir, "feed_files")).join(
+    # Only days after the last emitted one can still be open; the filter on landing time
+    # lets the Parquet reader skip everything older.
+    last = emitted.agg(F.max("window_start")).first()[0]
+    tail = read_table(spark, tables_dir, "feed_files")
+    if last is not None:
+        tail = tail.filter(F.col("landed_at") >= F.lit(last + dt.timedelta(days=1)))
+    still_open = landing_counts(tail).join(
         emitted.select("window_start", "etf_code"), ["window_start", "etf_code"], "left_anti"
     )
     return emitted.unionByName(still_open)

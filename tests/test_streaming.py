@@ -115,3 +115,12 @@ def test_landing_counts_match_batch_grouping(spark):
         n, c, late = expected.get(k, (0, 0, 0))
         expected[k] = (n + 1, c + len(f.content), late + ((day.date() - f.date_of_pull).days > 1))
     assert got == {(k[0], k[1], *v) for k, v in expected.items()}
+
+
+def test_drained_landing_count_stream_has_every_day(spark):
+    from fundscope.streaming import jobs as stream_jobs
+
+    folder = tables("sf0.01")
+    got = {tuple(r) for r in stream_jobs.stream_landing_counts(spark, folder).collect()}
+    expected = {tuple(r) for r in landing_counts(read_table(spark, folder, "feed_files")).collect()}
+    assert got == expected
