@@ -219,6 +219,61 @@ def price_yield_correlation(h: DataFrame, min_pairs: int = 3) -> DataFrame:
     )
 
 
+def position_changes(h: DataFrame) -> DataFrame:
+    """Per fund and bond on consecutive stored snapshots: did the fund trade it, or did
+    only its weight move?
+
+    A bond (non-null ticker and name) counts on a date when it has exactly one line in
+    the snapshot. For each such bond on a date and on the fund's previous stored date:
+    old and new weight and shares, the weight change, the price return (NULL without a
+    positive old price) and ``action``: 'bought' or 'sold' when shares rose or fell,
+    'unchanged' when equal, NULL when either share count is missing.
+    """
+    single = (
+        h.filter(F.col("ticker").isNotNull() & F.col("name").isNotNull())
+        .groupBy("etf_code", "date_of_pull", "ticker", "name")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.first("weight_pct").alias("weight"),
+            F.first("shares").alias("shares"),
+            F.first("price").alias("price"),
+        )
+        .filter(F.col("_n") == 1)
+        .drop("_n")
+    )
+    seq = snapshot_sequence(h).filter(F.col("prev_date").isNotNull()).select(*SNAPSHOT_KEY, "prev_date")
+    new = single.join(seq, SNAPSHOT_KEY)
+    old = single.select(
+        "etf_code",
+        F.col("date_of_pull").alias("prev_date"),
+        "ticker",
+        "name",
+        F.col("weight").alias("weight_old"),
+        F.col("shares").alias("shares_old"),
+        F.col("price").alias("price_old"),
+    )
+    both = new.join(old, ["etf_code", "prev_date", "ticker", "name"])
+    action = (
+        F.when(F.col("shares") > F.col("shares_old"), "bought")
+        .when(F.col("shares") < F.col("shares_old"), "sold")
+        .when(F.col("shares") == F.col("shares_old"), "unchanged")
+    )
+    return both.select(
+        "etf_code",
+        "date_of_pull",
+        "prev_date",
+        "ticker",
+        "name",
+        "weight_old",
+        F.col("weight").alias("weight_new"),
+        (F.col("weight") - F.col("weight_old")).alias("weight_change"),
+        "shares_old",
+        F.col("shares").alias("shares_new"),
+        F.when(F.col("price_old") > 0, F.col("price") / F.col("price_old") - 1).alias("price_return"),
+        action.alias("action"),
+    )
+
+
 # ---- The same results stated in SQL (DuckDB, over the tables registered as views) ----
 
 _DIFF_SELECT = """
@@ -312,3 +367,21 @@ SELECT etf_code, ticker, name, CAST(count(*) AS BIGINT) AS n_pairs, avg(dp) AS a
        CASE WHEN var_pop(dp) = 0 OR var_pop(dy) = 0 THEN NULL ELSE corr(dp, dy) END AS correlation
 FROM ch GROUP BY etf_code, ticker, name HAVING count(*) >= {min_pairs}
 """
+
+POSITION_CHANGES_SQL = """
+WITH single AS (
+  SELECT etf_code, date_of_pull, ticker, name, any_value(weight_pct) AS weight, any_value(shares) AS shares,
+         any_value(price) AS price
+  FROM fund_holdings WHERE ticker IS NOT NULL AND name IS NOT NULL
+  GROUP BY etf_code, date_of_pull, ticker, name HAVING count(*) = 1),
+s AS (SELECT DISTINCT etf_code, date_of_pull FROM fund_holdings),
+p AS (SELECT etf_code, date_of_pull,
+             lag(date_of_pull) OVER (PARTITION BY etf_code ORDER BY date_of_pull) AS prev_date FROM s)
+SELECT n.etf_code, n.date_of_pull, p.prev_date, n.ticker, n.name, o.weight AS weight_old, n.weight AS weight_new,
+       n.weight - o.weight AS weight_change, o.shares AS shares_old, n.shares AS shares_new,
+       CASE WHEN o.price > 0 THEN n.price / o.price - 1 END AS price_return,
+       CASE WHEN n.shares > o.shares THEN 'bought' WHEN n.shares < o.shares THEN 'sold'
+            WHEN n.shares = o.shares THEN 'unchanged' END AS action
+FROM single n JOIN p ON n.etf_code = p.etf_code AND n.date_of_pull = p.date_of_pull
+JOIN single o ON o.etf_code = n.etf_code AND o.date_of_pull = p.prev_date AND o.ticker = n.ticker AND o.name = n.name
+"""

@@ -387,3 +387,7 @@ def exit_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def maturity_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.maturity_ladder(_h(spark, tables_dir))
+
+
+def position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diff.position_changes(_h(spark, tables_dir))

@@ -66,6 +66,7 @@ CASES = {
     "feed_freshness": (jobs.feed_freshness, landing.FEED_FRESHNESS_SQL, False),
     "late_files": (jobs.late_files, landing.LATE_FILES_SQL.format(max_days=1), False),
     "maturity_ladder": (jobs.maturity_ladder, history.MATURITY_LADDER_SQL, False),
+    "position_changes": (jobs.position_changes, diff.POSITION_CHANGES_SQL, False),
 }
 
 
