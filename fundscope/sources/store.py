@@ -154,7 +154,7 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", None)
+        .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -164,6 +164,11 @@ def export_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Read-side spelling of NULL. An unquoted empty field is handed over as this value and so
+# read as NULL, while a quoted empty field stays an empty string.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`export_csv` back with the given schema."""
     return (
@@ -172,6 +177,7 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
