@@ -30,6 +30,7 @@ from fundscope.operators.exposure import country_exposure_all
 from fundscope.operators.snapshots import latest_holdings_all
 from fundscope.plans.ingest import REPORT_COLUMNS, append_decided, decide_files, file_outcomes
 from fundscope.schema import DEFAULT_MAX_ROWS, FEED_FILES_SCHEMA, HOLDINGS_COLUMNS, SNAPSHOT_KEY
+from fundscope.session import materialize
 from fundscope.sources.store import HoldingsStore
 
 LATEST_COLUMNS = [c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at")]
@@ -166,7 +167,7 @@ class IngestBatch:
             newest = newest.join(current_dates, "etf_code", "left").filter(
                 F.col("_current").isNull() | (F.col("date_of_pull") > F.col("_current"))
             ).drop("_current")
-        newest = newest.checkpoint(eager=True)
+        newest = materialize(newest, "latest-update")
         if newest.limit(1).count() > 0:
             _overwrite_partitions(newest, self.tables.latest_holdings, "etf_code")
 
