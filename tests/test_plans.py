@@ -75,3 +75,19 @@ def test_landing_reports_have_no_python(spark):
     files = read_table(spark, folder, "feed_files")
     registry = read_table(spark, folder, "fund_registry")
     assert "Python" not in plan(landing.feed_schema_report(files, registry))
+
+
+def test_ingest_reads_only_the_wanted_snapshot_folders(spark, tmp_path_factory):
+    from pyspark.sql import functions as F
+
+    from fundscope.plans import ingest
+    from fundscope.schema import FEED_FILES_SCHEMA
+
+    folder = tables("sf0.001")
+    path = str(tmp_path_factory.mktemp("landed") / "feed_files")
+    read_table(spark, folder, "feed_files").write.partitionBy("etf_code", "date_of_pull").parquet(path)
+    files = spark.read.schema(FEED_FILES_SCHEMA).parquet(path)
+    registry = read_table(spark, folder, "fund_registry")
+    wanted = files.select("file_path", "etf_code", "date_of_pull").filter(F.col("etf_code") == "EMSV")
+    p = plan(ingest.file_outcomes(files, registry, wanted, 1000, None))
+    assert "dynamicpruningexpression(etf_code" in p
