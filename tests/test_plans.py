@@ -89,5 +89,10 @@ def test_ingest_reads_only_the_wanted_snapshot_folders(spark, tmp_path_factory):
     files = spark.read.schema(FEED_FILES_SCHEMA).parquet(path)
     registry = read_table(spark, folder, "fund_registry")
     wanted = files.select("file_path", "etf_code", "date_of_pull").filter(F.col("etf_code") == "EMSV")
-    p = plan(ingest.file_outcomes(files, registry, wanted, 1000, None))
-    assert "dynamicpruningexpression(etf_code" in p
+    outcomes = ingest.file_outcomes(files, registry, wanted, 1000, None)
+    outcomes.collect()
+    scans = [line for line in plan(outcomes).split("\n") if "FileScan" in line and "content" in line]
+    assert scans
+    # Either a pruning filter found at run time or one inferred from the wanted side.
+    filters = [s.split("PartitionFilters")[1].split("PushedFilters")[0] for s in scans]
+    assert all("= EMSV)" in f or "dynamicpruningexpression" in f for f in filters)
