@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions.columns import null_token_to_null, unquote_csv_field
-from fundscope.schema import FEED_FILES_SCHEMA, KNOWN_HEADERS, RAW_COLUMNS
+from fundscope.schema import FEED_FILES_SCHEMA, RAW_COLUMNS
 
 # One CSV field: an optional double-quoted part (which may hold commas, doubled quotes and
 # line breaks), then any text up to the next comma or line end.
