@@ -118,8 +118,15 @@ class IngestBatch:
         return mine if mine.limit(1).count() > 0 else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files = batch.select(*[f.name for f in FEED_FILES_SCHEMA.fields])
+        # The batch is read several times (deciding, parsing, reporting); keep it once.
+        files = batch.select(*[f.name for f in FEED_FILES_SCHEMA.fields]).persist()
+        try:
+            self._run(files, batch_id)
+        finally:
+            files.unpersist()
+
+    def _run(self, files: DataFrame, batch_id: int) -> None:
+        spark = files.sparkSession
         previous = self._previous_report(spark, batch_id)
         if previous is None:
             # Files decided by an earlier batch keep their outcome.
