@@ -1,11 +1,12 @@
 """Connected components over holdings data: securities that denote the same bond, and
 funds linked by a large overlap of holdings.
 
-Components are found by minimum-label propagation on DataFrames: every vertex starts with
-a label, and each round every vertex takes the smallest label among itself and its
-neighbours, until no label changes. The number of rounds is bounded by the graph's
-diameter. Each round's labels are written to the shared working folder, which cuts the
-lineage so a lost executor re-reads one round instead of recomputing them all.
+Components are found on DataFrames by minimum propagation with pointer jumping (each
+vertex takes the smallest root among itself, its neighbours and its root's root), so the
+number of rounds grows with the logarithm of a component's depth. The smallest wanted
+label of each component is then one grouped aggregate. Each round is written to the
+shared working folder, which cuts the lineage so a lost executor re-reads one round
+instead of recomputing them all.
 
 Groups that would otherwise link every member to every other (all securities sharing a
 name) are linked through one hub vertex per group, so the edge count grows with the
@@ -24,35 +25,52 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
-def min_label_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex with the smallest label in its connected component.
+def connected_components(vids: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``vid, root`` for every vertex: ``root`` is the smallest vertex id of its component.
 
-    ``vertices``: ``vid, label`` (``label`` may be NULL for vertices that only connect,
-    such as hubs). ``edges``: ``src, dst``, read as undirected. Returns ``vid, label``.
+    Minimum propagation with pointer jumping: each round a vertex takes the smallest of
+    its own root, its neighbours' roots and its root's root. The jump halves chains of
+    roots, so the rounds grow with the logarithm of the component's depth rather than with
+    its diameter. Each round is written to the working folder.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct(), "graph-edges")
-    # Every edge end is a vertex; those not given start without a label.
-    ends = both.select(F.col("src").alias("vid")).distinct()
-    start = vertices.select("vid", "label").join(ends, "vid", "full")
-    labels = materialize(start, "graph-labels")
+    both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "graph-edges")
+    every = vids.select("vid").unionByName(both.select(F.col("src").alias("vid"))).distinct()
+    roots = materialize(every.withColumn("root", F.col("vid")), "graph-roots")
     for _ in range(max_rounds):
         offered = (
-            both.join(labels.withColumnRenamed("vid", "src"), "src")
+            both.join(roots.withColumnRenamed("vid", "src"), "src")
             .groupBy("dst")
-            .agg(F.min("label").alias("_offer"))
+            .agg(F.min("root").alias("_offer"))
             .withColumnRenamed("dst", "vid")
         )
-        lower = F.coalesce(F.col("_offer") < F.col("label"), F.col("label").isNull() & F.col("_offer").isNotNull())
-        updated = labels.join(offered, "vid", "left").select(
-            "vid", F.least("label", "_offer").alias("label"), lower.alias("_changed")
+        jumped = roots.select(F.col("vid").alias("root"), F.col("root").alias("_jump"))
+        updated = (
+            roots.join(offered, "vid", "left")
+            .join(jumped, "root", "left")
+            .select("vid", F.least("root", "_offer", "_jump").alias("_new"), "root")
         )
-        updated = materialize(updated, "graph-labels")
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+        updated = materialize(
+            updated.select("vid", F.col("_new").alias("root"), (F.col("_new") != F.col("root")).alias("_changed")),
+            "graph-roots",
+        )
+        roots = updated.drop("_changed")
+        if updated.filter("_changed").limit(1).count() == 0:
+            return roots
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def min_label_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Label every vertex with the smallest label in its connected component.
+
+    ``vertices``: ``vid, label`` (``label`` may be NULL for vertices that only connect,
+    such as hubs). ``edges``: ``src, dst``, read as undirected; their ends need not be
+    listed in ``vertices``. Returns ``vid, label``.
+    """
+    roots = connected_components(vertices, edges, max_rounds)
+    labelled = roots.join(vertices.select("vid", "label"), "vid", "left")
+    smallest = labelled.groupBy("root").agg(F.min("label").alias("label"))
+    return roots.join(smallest, "root").select("vid", "label")
 
 
 def _norm_name(c):

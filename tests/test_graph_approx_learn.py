@@ -229,3 +229,14 @@ def test_exit_model_is_calibrated_on_later_snapshots(spark):
     assert brier <= constant * 1.02
     latest = learn.exit_prediction(h).collect()
     assert latest and all(0.0 <= r.exit_probability <= 1.0 for r in latest)
+
+
+def test_components_of_a_long_chain_settle_quickly(spark):
+    # A made-up path of 256 vertices: plain propagation would need 255 rounds.
+    n = 256
+    vids = spark.range(n).select(F.col("id").alias("vid"), F.col("id").cast("string").alias("label"))
+    edges = spark.range(n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    roots = graph.connected_components(vids, edges, max_rounds=16).collect()
+    assert len(roots) == n and {r.root for r in roots} == {0}
+    labels = {r.label for r in graph.min_label_components(vids, edges, max_rounds=16).collect()}
+    assert labels == {"0"}
