@@ -154,8 +154,10 @@ def fund_overlap(h: DataFrame, chunk: int = OVERLAP_CHUNK) -> DataFrame:
     """
     w = fund_security_weights(h)
     group = ["date_of_pull", "ticker", "name"]
-    holders = w.groupBy(*group).agg(F.count(F.lit(1)).alias("_k"))
-    sized = w.join(holders, group).withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(chunk))))
+    # One row per fund in each group, so counting holders in a window is bounded by the
+    # number of funds.
+    holders = F.count(F.lit(1)).over(Window.partitionBy(*group))
+    sized = w.withColumn("_salts", F.greatest(F.lit(1), F.ceil(holders / F.lit(chunk))))
     a = sized.withColumn("_salt", F.pmod(F.xxhash64("etf_code"), F.col("_salts"))).alias("a")
     b = sized.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))).alias("b")
     pairs = a.join(
