@@ -233,7 +233,8 @@ def clean_feed_files(
     Input: :func:`fundscope.sources.feeds.parse_feed_files`. Output, one row per file:
     ``file_path, etf_code, date_of_pull, landed_at, problem, n_rows, rows``, where
     ``rows`` is the array of surviving store rows (``row_pos``, ``id`` and the eleven value
-    columns) and ``problem`` is NULL for a loadable file, else why it cannot load:
+    columns; present for loadable files and for files rejected only for a repeated key)
+    and ``problem`` is NULL for a loadable file, else why it cannot load:
     ``unreadable``, ``missing_weight_column``, ``empty`` (no row survives) or
     ``duplicate_key`` (two rows share a non-null ticker and name).
     """
@@ -279,5 +280,15 @@ def clean_feed_files(
         "landed_at",
         problem.alias("problem"),
         F.when(problem.isNull(), F.size("_rows")).otherwise(0).cast("bigint").alias("n_rows"),
-        F.when(problem.isNull(), rows).alias("rows"),
+        F.when(problem.isNull() | (problem == FILE_STATUS_DUPLICATE), rows).alias("rows"),
     )
+
+
+def cleaned_rows(parsed: DataFrame, max_rows: int | None = DEFAULT_MAX_ROWS, thousands: str | None = None) -> DataFrame:
+    """Every surviving record of every weighted file as a store row, from the fused
+    per-file cleaning: the rows of :func:`clean_holdings` plus ``id``, without a
+    shuffle."""
+    return clean_feed_files(parsed, max_rows, thousands).select(
+        "file_path", "etf_code", "date_of_pull", F.inline("rows")
+    )
+

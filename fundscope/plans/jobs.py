@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundscope.operators import approx, cleaning, diff, exposure, graph, history, landing, learn, quality, snapshots
 from fundscope.plans import ingest
@@ -285,13 +286,21 @@ def drop_sparse_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _cleaned(spark: SparkSession, tables_dir: str, max_rows: int | None = 1000) -> DataFrame:
+    """Cleaned rows from the fused per-file path (no shuffle beyond spreading files)."""
+    parsed = feeds.parse_feed_files(_t(spark, tables_dir, "feed_files"), _t(spark, tables_dir, "fund_registry"))
+    return cleaning.cleaned_rows(parsed, max_rows)
+
+
 def clean_holdings(spark: SparkSession, tables_dir: str, max_rows: int | None = 1000) -> DataFrame:
-    return cleaning.clean_holdings(_records(spark, tables_dir), max_rows)
+    return _cleaned(spark, tables_dir, max_rows).select(
+        "file_path", "row_pos", "etf_code", "date_of_pull", *cleaning.CLEAN_VALUE_COLUMNS
+    )
 
 
 def add_row_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.add_row_metadata(cleaning.clean_holdings(_records(spark, tables_dir))).select(
-        "file_path", "row_pos", "id", "created_at"
+    return _cleaned(spark, tables_dir).select(
+        "file_path", "row_pos", "id", F.current_timestamp().alias("created_at")
     )
 
 

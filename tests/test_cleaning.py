@@ -147,17 +147,8 @@ def test_fused_cleaning_equals_row_operators(spark, scale):
     registry = read_table(spark, folder, "fund_registry")
     records = scan_feed_files(files, registry)
     row_level = cleaning.add_row_metadata(cleaning.clean_holdings(records)).drop("created_at", "etf_code", "date_of_pull")
-    fused = (
-        cleaning.clean_feed_files(parse_feed_files(files, registry))
-        .filter(F.col("problem").isNull() | (F.col("problem") == "duplicate_key"))
-        .select("file_path", F.inline("rows"))
-    )
-    # Files judged duplicate carry no rows in the fused output; compare the others.
-    dup_files = [
-        r.file_path
-        for r in cleaning.clean_feed_files(parse_feed_files(files, registry)).filter("problem = 'duplicate_key'").collect()
-    ]
-    a = sorted(tuple(r) for r in row_level.filter(~F.col("file_path").isin(dup_files)).select(*fused.columns).collect())
+    fused = cleaning.cleaned_rows(parse_feed_files(files, registry)).drop("etf_code", "date_of_pull")
+    a = sorted(tuple(r) for r in row_level.select(*fused.columns).collect())
     b = sorted(tuple(r) for r in fused.collect())
     assert a == b
     # Every weighted record is either kept or rejected, exactly once.

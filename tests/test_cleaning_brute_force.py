@@ -61,11 +61,11 @@ def both(request, spark):
         k, r = python_clean(*parsed)
         kept.update({(f.file_path, pos): v for pos, v in k.items()})
         rejected.update({(f.file_path, pos): v for pos, v in r.items()})
-    return scan_feed_files(files, registry), kept, rejected
+    return scan_feed_files(files, registry), kept, rejected, folder
 
 
 def test_clean_holdings_and_ids(both):
-    records, kept, _ = both
+    records, kept, _, _ = both
     got = {
         (r.file_path, r.row_pos): (r.id, {c: r[c] for c in cleaning.CLEAN_VALUE_COLUMNS})
         for r in cleaning.add_row_metadata(cleaning.clean_holdings(records)).collect()
@@ -74,13 +74,13 @@ def test_clean_holdings_and_ids(both):
 
 
 def test_rejected_records(both):
-    records, _, rejected = both
+    records, _, rejected, _ = both
     got = {(r.file_path, r.row_pos): r.reason for r in cleaning.rejected_feed_records(records).collect()}
     assert got == rejected
 
 
 def test_zero_weight_and_cap_steps(both):
-    records, kept, rejected = both
+    records, kept, rejected, _ = both
     weighted = cleaning.with_weight_header(records)
     not_zero = {(r.file_path, r.row_pos) for r in cleaning.drop_zero_weight(weighted).collect()}
     zero = {k for k, v in rejected.items() if v == "zero_weight"}
@@ -90,8 +90,21 @@ def test_zero_weight_and_cap_steps(both):
 
 
 def test_sparse_step_counts(both):
-    records, kept, _ = both
+    records, kept, _, _ = both
     weighted = cleaning.with_weight_header(records)
     capped = cleaning.cap_rows(cleaning.drop_zero_weight(weighted))
     got = {(r.file_path, r.row_pos) for r in cleaning.drop_sparse_rows(cleaning.conform_schema(capped)).collect()}
     assert got == set(kept)
+
+
+def test_fused_rows_and_ids(spark, both):
+    from fundscope.sources.feeds import parse_feed_files
+
+    _, kept, _, folder = both
+    files = read_table(spark, folder, "feed_files")
+    registry = read_table(spark, folder, "fund_registry")
+    got = {
+        (r.file_path, r.row_pos): (r.id, {c: r[c] for c in cleaning.CLEAN_VALUE_COLUMNS})
+        for r in cleaning.cleaned_rows(parse_feed_files(files, registry)).collect()
+    }
+    assert got == kept
