@@ -1,9 +1,10 @@
 """Point-in-time lookups over the stored history: one snapshot, the latest snapshot, top
 holdings, bond history and the inventory of stored dates.
 
-Every lookup filters on ``etf_code`` and ``date_of_pull``, the store's partition columns,
-so on a partitioned store the filter prunes whole folders before any file is opened.
-Arguments are plain values turned into literals, never pasted into SQL text.
+Every lookup filters on ``etf_code`` and ``date_of_pull``. On the store, the date prunes
+to one partition folder and the fund code is pushed to the Parquet reader, which skips
+row groups of other funds (files are sorted by fund). Arguments are plain values turned
+into literals, never pasted into SQL text.
 """
 
 from __future__ import annotations

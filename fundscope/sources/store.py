@@ -1,9 +1,14 @@
-"""The holdings store: an append-only Parquet table with one partition per snapshot.
+"""The holdings store: an append-only Parquet table partitioned by pull date.
 
-Layout: ``<root>/etf_code=<code>/date_of_pull=<YYYY-MM-DD>/part-*.parquet``. A snapshot is
-written whole in one job and is never rewritten afterwards; appends replace only
-partitions that did not exist before (dynamic partition overwrite), so a snapshot either
-appears complete or not at all.
+Layout: ``<root>/date_of_pull=<YYYY-MM-DD>/part-*.parquet``, rows sorted by fund code
+within each file. The time span is fixed, so the number of folders stays bounded however
+many funds there are; within a date, Parquet's min/max statistics on the sorted
+``etf_code`` let a fund's lookup skip the other funds' row groups. (A folder per fund and
+date would mean one tiny file per snapshot and billions of folders at scale.)
+
+A snapshot is written whole by one append job and never rewritten: an append adds new
+files only (the job's commit makes them visible together), and snapshots already stored
+are left out of it, so a snapshot either appears complete or not at all.
 
 A store may also name read-only *base* tables holding earlier history (for example a
 one-file export of the table). They are read together with the root and are never
@@ -44,7 +49,8 @@ def load_holdings(spark: SparkSession, path: str) -> DataFrame:
 
 
 class HoldingsStore:
-    """Append-only store of holdings snapshots partitioned by ``(etf_code, date_of_pull)``."""
+    """Append-only store of holdings snapshots, partitioned by ``date_of_pull`` and sorted
+    by ``etf_code`` within each file."""
 
     def __init__(self, spark: SparkSession, root: str, base: Sequence[str] = ()):
         self.spark = spark
@@ -131,12 +137,14 @@ class HoldingsStore:
             *[c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at")],
             stamp.alias("created_at"),
         )
-        # No repartition: callers hand over each snapshot within one task (a snapshot comes
-        # from one feed file), so every partition folder gets a single file.
+        # Range-partition by date and fund: each task writes a contiguous run of funds of
+        # one or a few dates, sorted by fund, so files stay few and fund lookups can skip
+        # row groups. Adaptive execution sizes the ranges from the data.
         (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*SNAPSHOT_KEY)
+            rows.repartitionByRange("date_of_pull", "etf_code")
+            .sortWithinPartitions("date_of_pull", "etf_code", "id")
+            .write.mode("append")
+            .partitionBy("date_of_pull")
             .parquet(self.root)
         )
         return counts

@@ -91,6 +91,10 @@ class StreamTables:
     country_exposure: str | None = None
     latest_holdings: str | None = None
     outcome_counts: str | None = None
+    # The latest-holdings table is partitioned by a hash bucket of the fund code, so an
+    # update rewrites only the buckets of funds that moved on, and the folder count stays
+    # fixed however many funds there are.
+    latest_buckets: int = 16
 
 
 class IngestBatch:
@@ -167,16 +171,31 @@ class IngestBatch:
 
     def _update_latest(self, spark: SparkSession, appended: DataFrame) -> None:
         """Replace a fund's rows when a strictly later snapshot of it was appended."""
-        current = _read_or_none(spark, self.tables.latest_holdings)
+        path = self.tables.latest_holdings
+        current = _read_or_none(spark, path)
         newest = latest_holdings_all(appended).select(*LATEST_COLUMNS)
         if current is not None:
             current_dates = current.groupBy("etf_code").agg(F.max("date_of_pull").alias("_current"))
             newest = newest.join(current_dates, "etf_code", "left").filter(
                 F.col("_current").isNull() | (F.col("date_of_pull") > F.col("_current"))
             ).drop("_current")
-        newest = materialize(newest, "latest-update")
-        if newest.limit(1).count() > 0:
-            _overwrite_partitions(newest, self.tables.latest_holdings, "etf_code")
+        newest = materialize(fund_bucket(newest, self.tables.latest_buckets), "latest-update")
+        if newest.limit(1).count() == 0:
+            return
+        replacement = newest
+        if current is not None:
+            touched = newest.select("fund_bucket").distinct()
+            kept = current.join(touched, "fund_bucket", "left_semi").join(
+                newest.select("etf_code").distinct(), "etf_code", "left_anti"
+            )
+            # Staged first: a folder is never overwritten while it is being read.
+            replacement = materialize(kept.unionByName(newest), "latest-buckets")
+        _overwrite_partitions(replacement, path, "fund_bucket")
+
+
+def fund_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Add ``fund_bucket``, a stable hash bucket of ``etf_code``."""
+    return df.withColumn("fund_bucket", F.pmod(F.xxhash64("etf_code"), F.lit(buckets)).cast("int"))
 
 
 def start_ingest_stream(
@@ -197,7 +216,8 @@ def start_ingest_stream(
     """
     spark = files_stream.sparkSession
     if tables.latest_holdings and _read_or_none(spark, tables.latest_holdings) is None:
-        _overwrite_partitions(latest_holdings_all(store.read()).select(*LATEST_COLUMNS), tables.latest_holdings, "etf_code")
+        initial = fund_bucket(latest_holdings_all(store.read()).select(*LATEST_COLUMNS), tables.latest_buckets)
+        _overwrite_partitions(initial, tables.latest_holdings, "fund_bucket")
     writer = (
         files_stream.writeStream.foreachBatch(IngestBatch(registry, store, tables, max_rows, thousands))
         .option("checkpointLocation", checkpoint)

@@ -17,14 +17,22 @@ def plan(df) -> str:
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("store") / "holdings")
-    read_table(spark, tables("sf0.001"), "fund_holdings").write.partitionBy("etf_code", "date_of_pull").parquet(path)
+    # The store's own layout: partitioned by date, sorted by fund within files.
+    (
+        read_table(spark, tables("sf0.001"), "fund_holdings")
+        .repartitionByRange("date_of_pull", "etf_code")
+        .sortWithinPartitions("date_of_pull", "etf_code", "id")
+        .write.partitionBy("date_of_pull")
+        .parquet(path)
+    )
     return load_holdings(spark, path)
 
 
-def test_latest_snapshot_prunes_partitions_with_the_subquery(store):
+def test_latest_snapshot_prunes_dates_and_skips_other_funds(store):
     p = plan(snapshots.latest_holdings(store, "EMSV"))
-    assert "PartitionFilters: [isnotnull(etf_code" in p
-    assert "date_of_pull" in p and "Subquery" in p
+    scans = [line for line in p.split("\n") if "FileScan" in line and "weight_pct" in line]
+    assert scans and all("PartitionFilters: [isnotnull(date_of_pull" in s and "Subquery" in s for s in scans)
+    assert all("EqualTo(etf_code,EMSV)" in s for s in scans)
 
 
 def test_as_of_uses_dynamic_partition_pruning(store):
