@@ -136,7 +136,7 @@ def _append_winners(store: HoldingsStore, decided: DataFrame, outcomes: DataFram
 
 
 def _stored_flags(candidates: DataFrame, store: HoldingsStore) -> DataFrame:
-    stored = store.snapshot_keys().withColumn("stored", F.lit(True))
+    stored = store.snapshot_keys(candidates).withColumn("stored", F.lit(True))
     return candidates.join(stored, SNAPSHOT_KEY, "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
 
 
@@ -263,7 +263,7 @@ def append_snapshots(
         .groupBy(*SNAPSHOT_KEY)
         .agg(F.min(F.struct("landed_at", "file_path")).getField("file_path").alias("file_path"))
     )
-    pending = first.join(store.snapshot_keys(), SNAPSHOT_KEY, "left_anti")
+    pending = first.join(store.snapshot_keys(first), SNAPSHOT_KEY, "left_anti")
     outcomes = file_outcomes(files, registry, pending, max_rows, thousands).filter(F.col("problem").isNull())
     rows = outcomes.select(*SNAPSHOT_KEY, F.inline("rows")).withColumnRenamed("id", "position")
     return store.append(

@@ -65,9 +65,18 @@ class HoldingsStore:
             out = out.unionByName(p)
         return out
 
-    def snapshot_keys(self) -> DataFrame:
-        """Distinct ``(etf_code, date_of_pull)`` of the store."""
-        return self.read().select(*SNAPSHOT_KEY).distinct()
+    def snapshot_keys(self, dates: DataFrame | None = None) -> DataFrame:
+        """Distinct ``(etf_code, date_of_pull)`` of the store, optionally only for the pull
+        dates in ``dates``.
+
+        The dates are broadcast: there is at most one row per calendar day, a bound that
+        does not grow with funds or holdings. Spark then prunes the store to those date
+        folders at run time, so a daily check reads one folder, not the whole history.
+        """
+        rows = self.read().select(*SNAPSHOT_KEY)
+        if dates is not None:
+            rows = rows.join(F.broadcast(dates.select("date_of_pull").distinct()), "date_of_pull", "left_semi")
+        return rows.distinct()
 
     def max_id(self) -> int:
         """Largest stored id, 0 for an empty store (a scan of the id column)."""
@@ -118,7 +127,7 @@ class HoldingsStore:
         in the shared working folder, so both reads see the same rows and nothing is
         computed twice.
         """
-        pending = snapshots.join(self.snapshot_keys(), SNAPSHOT_KEY, "left_anti")
+        pending = snapshots.join(self.snapshot_keys(snapshots), SNAPSHOT_KEY, "left_anti")
         if not staged:
             pending = materialize(pending, "append-staging")
         counts = pending.groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("rows_written"))

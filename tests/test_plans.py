@@ -104,3 +104,14 @@ def test_ingest_reads_only_the_wanted_snapshot_folders(spark, tmp_path_factory):
     # Either a pruning filter found at run time or one inferred from the wanted side.
     filters = [s.split("PartitionFilters")[1].split("PushedFilters")[0] for s in scans]
     assert all("= EMSV)" in f or "dynamicpruningexpression" in f for f in filters)
+
+
+def test_stored_snapshot_check_reads_only_candidate_dates(spark, store):
+    from fundscope.sources.store import HoldingsStore
+
+    holdings = HoldingsStore(spark, "unused-root")
+    holdings.read = lambda: store
+    dates = read_table(spark, tables("sf0.001"), "fund_holdings").filter("etf_code = 'EMSV'").select("date_of_pull")
+    keys = holdings.snapshot_keys(dates)
+    keys.collect()
+    assert "dynamicpruningexpression(date_of_pull" in plan(keys)
