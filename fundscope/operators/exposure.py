@@ -38,14 +38,17 @@ def sector_exposure(h: DataFrame) -> DataFrame:
 def issuer_exposure(h: DataFrame) -> DataFrame:
     """Total weight, line count and distinct names per issuer ticker in every snapshot,
     with ``weight_rank`` (heaviest first, NULL totals last, ties by ticker)."""
-    per_issuer = (
+    # Two stacked aggregations (per name, then per ticker) count distinct names without
+    # a distinct-count expansion; both combine in each task before their shuffle.
+    per_name = (
         h.filter(F.col("ticker").isNotNull())
-        .groupBy(*SNAPSHOT_KEY, "ticker")
-        .agg(
-            F.sum("weight_pct").alias("total_weight"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("name").alias("distinct_names"),
-        )
+        .groupBy(*SNAPSHOT_KEY, "ticker", "name")
+        .agg(F.sum("weight_pct").alias("_w"), F.count(F.lit(1)).alias("_n"))
+    )
+    per_issuer = per_name.groupBy(*SNAPSHOT_KEY, "ticker").agg(
+        F.sum("_w").alias("total_weight"),
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.count("name").alias("distinct_names"),
     )
     rank = F.row_number().over(
         Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.desc_nulls_last("total_weight"), F.asc("ticker"))
@@ -115,14 +118,15 @@ def _keyed(h: DataFrame) -> DataFrame:
 def security_breadth(h: DataFrame) -> DataFrame:
     """Per pull date and security (non-null ticker and name): how many funds hold it, their
     total weight and the largest single weight."""
-    return (
+    per_fund = (
         _keyed(h)
-        .groupBy("date_of_pull", "ticker", "name")
-        .agg(
-            F.count_distinct("etf_code").alias("funds"),
-            F.sum("weight_pct").alias("total_weight"),
-            F.max("weight_pct").alias("max_weight"),
-        )
+        .groupBy("date_of_pull", "ticker", "name", "etf_code")
+        .agg(F.sum("weight_pct").alias("_w"), F.max("weight_pct").alias("_max"))
+    )
+    return per_fund.groupBy("date_of_pull", "ticker", "name").agg(
+        F.count(F.lit(1)).alias("funds"),
+        F.sum("_w").alias("total_weight"),
+        F.max("_max").alias("max_weight"),
     )
 
 

@@ -32,13 +32,25 @@ def holding_spells(h: DataFrame) -> DataFrame:
 
 def security_first_last_seen(h: DataFrame) -> DataFrame:
     """Per security across all funds: first and last pull date, the funds and snapshots
-    that held it, and its row count."""
-    return h.groupBy("ticker", "name").agg(
-        F.min("date_of_pull").alias("first_date"),
-        F.max("date_of_pull").alias("last_date"),
-        F.count_distinct("etf_code").alias("funds"),
-        F.count_distinct("etf_code", "date_of_pull").alias("snapshots"),
-        F.count(F.lit(1)).alias("rows"),
+    that held it, and its row count.
+
+    Three stacked aggregations (per snapshot, per fund, per security), each combined in
+    its task before its shuffle, count the distinct funds and snapshots without expanding
+    rows for a distinct count.
+    """
+    per_snapshot = h.groupBy("ticker", "name", "etf_code", "date_of_pull").agg(F.count(F.lit(1)).alias("_rows"))
+    per_fund = per_snapshot.groupBy("ticker", "name", "etf_code").agg(
+        F.min("date_of_pull").alias("_first"),
+        F.max("date_of_pull").alias("_last"),
+        F.count(F.lit(1)).alias("_snapshots"),
+        F.sum("_rows").alias("_rows"),
+    )
+    return per_fund.groupBy("ticker", "name").agg(
+        F.min("_first").alias("first_date"),
+        F.max("_last").alias("last_date"),
+        F.count(F.lit(1)).alias("funds"),
+        F.sum("_snapshots").cast("bigint").alias("snapshots"),
+        F.sum("_rows").cast("bigint").alias("rows"),
     )
 
 
