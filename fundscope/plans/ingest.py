@@ -52,18 +52,24 @@ def resolve_feeds(requests: DataFrame, registry: DataFrame) -> DataFrame:
     ``known`` tells whether the code is registered. One row per ``(run_id, etf_code)``
     with the run's ``pull_date`` and ``requested_at``.
 
-    The list of registered codes is a scalar subquery over the registry, one entry per
-    configured fund, so expanding a NULL request needs no join.
+    The runs that ask for every fund are gathered into one scalar list (at most a few per
+    pull date, so bounded by the calendar), and every registry row is exploded over it.
+    The registry itself, which grows with the number of funds, is never collected or
+    broadcast, and no cross join is formed.
     """
-    all_codes = registry.select(F.array_sort(F.collect_set("etf_code"))).scalar()
-    expanded = requests.select(
-        "run_id",
-        "pull_date",
-        "requested_at",
-        F.explode(F.when(F.col("etf_code").isNull(), all_codes).otherwise(F.array("etf_code"))).alias("etf_code"),
+    run = ["run_id", "pull_date", "requested_at"]
+    every_fund_runs = (
+        requests.filter(F.col("etf_code").isNull())
+        .select(*run)
+        .agg(F.collect_set(F.struct(*run)).alias("_runs"))
+        .scalar()
     )
-    per_code = expanded.groupBy("run_id", "etf_code").agg(
-        F.min("pull_date").alias("pull_date"), F.min("requested_at").alias("requested_at")
+    expanded = registry.select("etf_code", F.explode(every_fund_runs).alias("_run")).select("etf_code", "_run.*")
+    named = requests.filter(F.col("etf_code").isNotNull()).select(*run, "etf_code")
+    per_code = (
+        named.unionByName(expanded)
+        .groupBy("run_id", "etf_code")
+        .agg(F.min("pull_date").alias("pull_date"), F.min("requested_at").alias("requested_at"))
     )
     settings = registry.select(
         "etf_code", F.col("name").alias("fund_name"), "url", "header_row", F.lit(True).alias("known")
