@@ -130,13 +130,22 @@ class HoldingsStore:
         pending = snapshots.join(self.snapshot_keys(snapshots), SNAPSHOT_KEY, "left_anti")
         if not staged:
             pending = materialize(pending, "append-staging")
-        counts = pending.groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("rows_written"))
-        # Id offsets per snapshot: a running total over the table of written snapshots, one
-        # row per snapshot, which is small enough for the single task an unpartitioned
-        # window uses.
+        # Written before the append, so the returned counts describe this append even when
+        # read after the store has changed (one row per snapshot).
+        spans = materialize(
+            pending.groupBy(*SNAPSHOT_KEY).agg(
+                F.count(F.lit(1)).alias("rows_written"), F.max("position").cast("bigint").alias("_span")
+            ),
+            "append-spans",
+        )
+        counts = spans.select(*SNAPSHOT_KEY, "rows_written")
+        # Id ranges per snapshot, sized by its largest position (so ids stay unique even
+        # if positions have gaps): a running total over the table of written snapshots,
+        # one row per snapshot, small enough for the single task an unpartitioned window
+        # uses.
         order = Window.orderBy(*SNAPSHOT_KEY).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.withColumn("_offset", F.coalesce(F.sum("rows_written").over(order), F.lit(0)))
-        total = counts.agg(F.sum("rows_written")).first()[0]
+        offsets = spans.withColumn("_offset", F.coalesce(F.sum("_span").over(order), F.lit(0)))
+        total = spans.agg(F.sum("_span")).first()[0]
         if not total:
             return counts
         base_id = self.reserve_ids(int(total)) - 1

@@ -60,3 +60,20 @@ def test_numeric_looking_codes_stay_text_through_the_store(spark, scratch):
     back = load_holdings(spark, store.root)
     assert back.columns == HOLDINGS_COLUMNS and {r.etf_code for r in back.collect()} == {"007"}
     assert store.append(rows).count() == 0 and load_holdings(spark, store.root).count() == 5
+
+
+def test_append_counts_stay_valid_after_the_write_and_ids_survive_gaps(spark, scratch):
+    t = dt.datetime(2025, 10, 2)
+    # Made-up rows of two snapshots whose positions have gaps.
+    rows = [
+        ("A", dt.date(2025, 9, 1), p, f"T{p}", f"N{p}", "X", None, None, 1.0, None, None, None, None, None)
+        for p in (1, 5, 9)
+    ] + [("B", dt.date(2025, 9, 1), p, f"T{p}", f"N{p}", "X", None, None, 1.0, None, None, None, None, None) for p in (2, 3)]
+    schema = "etf_code string, date_of_pull date, position bigint, ticker string, name string, location string, sector string, maturity string, weight_pct double, ytm_pct double, market_value double, notional_value double, shares double, price double"
+    df = spark.createDataFrame(rows, schema)
+    store = HoldingsStore(spark, f"{scratch}/store")
+    counts = store.append(df, staged=True)
+    assert sorted((r.etf_code, r.rows_written) for r in counts.collect()) == [("A", 3), ("B", 2)]
+    ids = [r.id for r in store.read().collect()]
+    assert len(ids) == len(set(ids)) == 5
+    assert all(r.created_at == t or r.created_at is not None for r in store.read().collect())
