@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundscope.llm.benchmark_overlap import benchmark_passages
 from fundscope.llm.bpe_texts import token_digests
 from fundscope.llm.main_text import extract_main_text
+from fundscope.llm.ngram_jaccard import similar_components
 from fundscope.llm.secret_scan import scan_secrets
 from fundscope.llm.sharding import shard_by_size
 from fundscope.llm.threshold_search import top_k
@@ -111,3 +112,8 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity_chain(documents, read_table(spark, tables_dir, "labels"))
     low, toxic = F.col("probabilities")[0], F.col("probabilities")[1]
     return scored.select("doc_id", low.alias("low_quality"), toxic.alias("toxicity"), (toxic >= TOXIC_FROM).alias("toxic"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the component of documents that share most of their word runs."""
+    return similar_components(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
