@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundscope.llm.benchmark_overlap import benchmark_passages
 from fundscope.llm.bpe_texts import token_digests
+from fundscope.llm.katz import score_texts
 from fundscope.llm.main_text import extract_main_text
 from fundscope.llm.ngram_jaccard import similar_components
 from fundscope.llm.secret_scan import scan_secrets
@@ -117,3 +118,11 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the component of documents that share most of their word runs."""
     return similar_components(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's score under a model of six sevenths of the documents."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    scored = score_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ~held_out)
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", (~F.col("learns")).alias("held_out"), *columns)

@@ -14,7 +14,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from fundscope.session import materialize
 
 RULES_VERSION = "1"
 
@@ -31,7 +32,7 @@ RULES = [
 ]
 
 FINDING = "struct<kind:string,start:int,end:int,secret_start:int>"
-LEDGER_SCHEMA = f"blob string, rules string, findings array<{FINDING}>"
+LEDGER_SCHEMA = f"blob string, rules string, findings array<{FINDING}>, secrets array<struct<start:int,end:int>>"
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
@@ -46,9 +47,22 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     return [(kind, start, end, secret) for start, _, kind, end, secret in sorted(found)]
 
 
+def secret_parts(findings: list[tuple[str, int, int, int]]) -> list[tuple[int, int]]:
+    """Where the secrets themselves stand, overlapping ones as one; an assigned secret's name is no part of it."""
+    parts: list[tuple[int, int]] = []
+    for start, end in sorted((secret, end) for _, _, end, secret in findings):
+        if parts and start <= parts[-1][1]:
+            parts[-1] = parts[-1][0], max(end, parts[-1][1])
+        else:
+            parts.append((start, end))
+    return parts
+
+
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"blob": batch["blob"], "rules": RULES_VERSION, "findings": [find_secrets(t) for t in batch["text"]]})
+        found = [find_secrets(t) for t in batch["text"]]
+        parts = [secret_parts(f) for f in found]
+        yield pd.DataFrame({"blob": batch["blob"], "rules": RULES_VERSION, "findings": found, "secrets": parts})
 
 
 def _addressed(versions: DataFrame, text: str) -> DataFrame:
@@ -86,18 +100,16 @@ def scan_secrets(versions: DataFrame, ledger_path: str, text: str = "text") -> D
     return _addressed(versions.select(*kept), text).join(ledger, "blob").select(*kept, "findings")
 
 
-def redact(text: str | None, findings, mark: str = "[SECRET]") -> str | None:
-    """``text`` with every secret replaced by ``mark``; the name before an assigned secret stays."""
-    if text is None or not len(findings):
-        return text
-    out, at = [], 0
-    for start, end in sorted((f["secret_start"], f["end"]) for f in findings):
-        if start >= at:
-            out += [text[at:start], mark]
-        at = max(at, end)
-    return "".join([*out, text[at:]])
-
-
-@F.udf(T.StringType())
-def redacted(text, findings):
-    return redact(text, findings)
+def redact_secrets(documents: DataFrame, ledger_path: str, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
+    """``documents`` with every secret in their texts replaced by ``mark``. A null text stays null."""
+    ledger = update_ledger(documents, ledger_path, text)
+    # Few texts hold secrets; as a table of its own, their size is known to the join.
+    found = materialize(ledger.filter(F.size("secrets") > 0).select("blob", F.col("secrets").alias("_secrets")), "secret-findings")
+    cut = F.aggregate(
+        F.reverse("_secrets"),  # from the end, so that earlier positions stay right
+        F.col(text),
+        lambda t, part: F.overlay(t, F.lit(mark), part["start"] + 1, part["end"] - part["start"]),
+    )
+    joined = _addressed(documents.drop("blob") if "blob" in documents.columns else documents, text).join(found, "blob", "left")
+    whole = F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(cut)
+    return joined.select(*[whole.alias(c) if c == text else c for c in documents.columns if c != "blob"])
