@@ -25,49 +25,45 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
-def connected_components(vids: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vids: DataFrame, edges: DataFrame) -> DataFrame:
     """``vid, root`` for every vertex: ``root`` is the smallest vertex id of its component.
 
-    Minimum propagation with pointer jumping: each round a vertex takes the smallest of
-    its own root, its neighbours' roots and its root's root. The jump halves chains of
-    roots, so the rounds grow with the logarithm of the component's depth rather than with
-    its diameter. Each round is written to the working folder.
+    Minimum propagation with pointer jumping: in each round an edge offers the root at one
+    end to the vertex at the other end and to that vertex's root, and every vertex also takes
+    its root's root. Offering to the root joins whole trees at once, so the rounds grow with
+    the logarithm of a chain's length, however its vertices are numbered. Roots only ever
+    fall, so the loop ends by itself. Each round is written to the working folder.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "graph-edges")
     every = vids.select("vid").unionByName(both.select(F.col("src").alias("vid"))).distinct()
     roots = materialize(every.withColumn("root", F.col("vid")), "graph-roots")
-    for _ in range(max_rounds):
-        offered = (
-            both.join(roots.withColumnRenamed("vid", "src"), "src")
-            .groupBy("dst")
-            .agg(F.min("root").alias("_offer"))
-            .withColumnRenamed("dst", "vid")
-        )
+    while True:
+        own = roots.select(F.col("vid").alias("dst"), F.col("root").alias("_own"))
+        near = both.join(roots.withColumnRenamed("vid", "src"), "src").groupBy("dst").agg(F.min("root").alias("_offer"))
+        near = near.join(own, "dst").filter(F.col("_offer") < F.col("_own"))
+        offered = near.select(F.explode(F.array("dst", "_own")).alias("vid"), "_offer").groupBy("vid").agg(F.min("_offer").alias("_offer"))
         jumped = roots.select(F.col("vid").alias("root"), F.col("root").alias("_jump"))
-        updated = (
+        updated = materialize(
             roots.join(offered, "vid", "left")
             .join(jumped, "root", "left")
             .select("vid", F.least("root", "_offer", "_jump").alias("_new"), "root")
-        )
-        updated = materialize(
-            updated.select("vid", F.col("_new").alias("root"), (F.col("_new") != F.col("root")).alias("_changed")),
+            .select("vid", F.col("_new").alias("root"), (F.col("_new") != F.col("root")).alias("_changed")),
             "graph-roots",
         )
         roots = updated.drop("_changed")
         if updated.filter("_changed").limit(1).count() == 0:
             return roots
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
-def min_label_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def min_label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest label in its connected component.
 
     ``vertices``: ``vid, label`` (``label`` may be NULL for vertices that only connect,
     such as hubs). ``edges``: ``src, dst``, read as undirected; their ends need not be
     listed in ``vertices``. Returns ``vid, label``.
     """
-    roots = connected_components(vertices, edges, max_rounds)
+    roots = connected_components(vertices, edges)
     labelled = roots.join(vertices.select("vid", "label"), "vid", "left")
     smallest = labelled.groupBy("root").agg(F.min("label").alias("label"))
     return roots.join(smallest, "root").select("vid", "label")

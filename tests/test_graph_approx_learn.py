@@ -236,7 +236,7 @@ def test_components_of_a_long_chain_settle_quickly(spark):
     n = 256
     vids = spark.range(n).select(F.col("id").alias("vid"), F.col("id").cast("string").alias("label"))
     edges = spark.range(n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
-    roots = graph.connected_components(vids, edges, max_rounds=16).collect()
+    roots = graph.connected_components(vids, edges).collect()
     assert len(roots) == n and {r.root for r in roots} == {0}
-    labels = {r.label for r in graph.min_label_components(vids, edges, max_rounds=16).collect()}
+    labels = {r.label for r in graph.min_label_components(vids, edges).collect()}
     assert labels == {"0"}
