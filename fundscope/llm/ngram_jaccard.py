@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscope.llm.packed import PACKED_SUMS, pack_sums, packed_rows, unpack_sums
 from fundscope.llm.words import SPACE_SEPARATED, mix, split_words, windows
 from fundscope.operators.graph import connected_components
 from fundscope.session import materialize
@@ -34,8 +35,10 @@ from fundscope.session import materialize
 SHINGLE_WORDS = 5
 # A link needs SIMILARITY[1] * intersection >= SIMILARITY[0] * union.
 SIMILARITY = (75, 100)
-BAND_RATIO = 1.08  # sizes within a band differ by this factor at most
-NEAR_BANDS = 4  # a link joins bands that are no further apart
+# Sizes within a band differ by this factor at most; narrow bands bound better, wide ones cost less.
+WIDE, NARROW = 1.08, 1.015
+BAND_BITS = 12
+FILTER_BITS = 1 << 25  # a fixed size, whatever the number of candidates
 BUCKET_TEXT_BYTES = 24 << 20  # text whose tokens one partition of the matrix holds, about
 BLOCK_TOKENS = 100_000  # tokens of the members that are compared with a query at a time
 PACKED = "bucket int, nodes binary, groups binary, sizes binary, ranks binary, counts binary, tokens binary"
@@ -47,12 +50,17 @@ def needed(a, b):
     return -(-part * (a + b) // (whole + part))
 
 
-def band(size: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(np.maximum(size, 1)) / np.log(BAND_RATIO)).astype(np.int64) + NEAR_BANDS
+def near(ratio: float) -> int:
+    """How many bands apart two linked sets can be."""
+    return int(np.log(SIMILARITY[1] / SIMILARITY[0]) / np.log(ratio)) + 1
 
 
-def smallest_in_band(number: np.ndarray) -> np.ndarray:
-    return np.floor(BAND_RATIO ** np.maximum(number - NEAR_BANDS, 0) + 1e-9).astype(np.int64)
+def band(size: np.ndarray, ratio: float) -> np.ndarray:
+    return np.floor(np.log(np.maximum(size, 1)) / np.log(ratio)).astype(np.int64) + near(ratio)
+
+
+def smallest_in_band(number: np.ndarray, ratio: float) -> np.ndarray:
+    return np.floor(ratio ** np.maximum(number - near(ratio), 0.0) + 1e-9).astype(np.int64)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -108,7 +116,9 @@ def _deal(nodes, groups, ranks, counts, tokens, n_buckets: int) -> pa.RecordBatc
 class Bucket:
     """One partition of the matrix: the tokens that more than one node has, in order."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, ratio: float = WIDE):
+        self.near = near(ratio)
+
         def column(name, kind, default=None):
             parts = table[name].to_pylist()
             return default if parts[0] is None else np.concatenate([np.frombuffer(p, kind) for p in parts])
@@ -121,10 +131,10 @@ class Bucket:
         self.groups = column("groups", np.int64, nodes)[once]
         self.ranks = column("ranks", np.float64, np.zeros(len(nodes)))[once]
         owner = np.repeat(np.arange(len(once), dtype=np.int64), counts[once])
-        key = tokens.astype(np.int64) << 9 | band(self.sizes)[owner]
+        key = tokens.astype(np.int64) << BAND_BITS | band(self.sizes, ratio)[owner]
         order = np.argsort(key)
         key = key[order]
-        token = key >> 9
+        token = key >> BAND_BITS
         again = np.zeros(len(key), dtype=bool)
         same = token[1:] == token[:-1]
         again[1:] |= same
@@ -134,53 +144,45 @@ class Bucket:
     def elsewhere(self) -> np.ndarray:
         """For each node and each nearby band of sizes: how many of the node's tokens other groups
         have in nodes of that band."""
-        out = np.zeros((len(self.nodes), 2 * NEAR_BANDS + 1), np.int64)
+        out = np.zeros((len(self.nodes), 2 * self.near + 1), np.int64)
         if len(self.key):
             group = self.groups[self.owner]
             rows, starts = np.unique(self.key, return_index=True)
             low, high = np.minimum.reduceat(group, starts), np.maximum.reduceat(group, starts)
             for i in range(out.shape[1]):
-                wanted = self.key + (i - NEAR_BANDS)
+                wanted = self.key + (i - self.near)
                 at = np.minimum(np.searchsorted(rows, wanted), len(rows) - 1)
                 other = (rows[at] == wanted) & ((low[at] != group) | (high[at] != group))
                 out[:, i] = np.bincount(self.owner[other], minlength=len(out))
         return out
 
 
-def _candidates(matrix: DataFrame) -> DataFrame:
+def _candidates(matrix: DataFrame, n_buckets: int, ratio: float) -> DataFrame:
     """``node`` and ``rank`` of the nodes that share enough tokens with other groups' nodes of some size.
     The rank is the share of the node's tokens that other nodes have."""
+    apart = near(ratio)
+    parts = n_buckets // 4 + 1
 
     def count(table: pa.Table) -> pa.Table:
-        bucket = Bucket(table)
+        bucket = Bucket(table, ratio)
         found = bucket.elsewhere()
-        any_ = np.bincount(bucket.owner, minlength=len(found))
+        shared = np.bincount(bucket.owner, minlength=len(found))
+        values = np.column_stack([found, shared, bucket.sizes, np.ones(len(found), np.int64)])
         some = np.flatnonzero(found.any(axis=1))
-        return pa.table(
-            {"node": bucket.nodes[some], "size": bucket.sizes[some], "shared": any_[some]}
-            | {f"n{i}": found[some, i] for i in range(found.shape[1])}
-        )
-
-    bands = range(2 * NEAR_BANDS + 1)
-    counts = matrix.groupBy("bucket").applyInArrow(
-        count, "node bigint, size bigint, shared bigint, " + ", ".join(f"n{i} bigint" for i in bands)
-    )
-    sums = counts.groupBy("node").agg(
-        F.max("size").alias("size"), F.sum("shared").alias("shared"), *[F.sum(f"n{i}").alias(f"n{i}") for i in bands]
-    )
+        return pa.Table.from_batches([pack_sums(bucket.nodes[some], values[some], parts)])
 
-    def qualify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = batch["size"].to_numpy()
-            own = band(size)
-            ok = np.zeros(len(size), dtype=bool)
-            for i in bands:
-                least = np.maximum(smallest_in_band(own + i - NEAR_BANDS), -(-SIMILARITY[0] * size // SIMILARITY[1]))
-                ok |= batch[f"n{i}"].to_numpy() >= needed(size, least)
-            rank = batch["shared"].to_numpy() / size
-            yield pa.RecordBatch.from_arrays([batch["node"].filter(pa.array(ok)), pa.array(rank[ok])], names=["node", "rank"])
+    def qualify(table: pa.Table) -> pa.Table:
+        nodes, sums = unpack_sums(packed_rows(table), 2 * apart + 4)
+        shared, size = sums[:, -3], (sums[:, -2] / sums[:, -1]).astype(np.int64)  # every partition sent the size
+        own = band(size, ratio)
+        ok = np.zeros(len(nodes), dtype=bool)
+        for i in range(2 * apart + 1):
+            least = np.maximum(smallest_in_band(own + i - apart, ratio), -(-SIMILARITY[0] * size // SIMILARITY[1]))
+            ok |= sums[:, i] >= needed(size, least)
+        return pa.table({"node": nodes[ok], "rank": (shared / size)[ok]})
 
-    return sums.mapInArrow(qualify, "node bigint, rank double")
+    counts = matrix.groupBy("bucket").applyInArrow(count, PACKED_SUMS)
+    return counts.groupBy("part").applyInArrow(qualify, "node bigint, rank double")
 
 
 def _matrix(sets: DataFrame, n_buckets: int) -> DataFrame:
@@ -198,8 +200,24 @@ def _matrix(sets: DataFrame, n_buckets: int) -> DataFrame:
     return sets.select("node", "group", "rank", "tokens").mapInArrow(deal, PACKED)
 
 
-def _leaders(matrix: DataFrame, most: int = 2) -> DataFrame:
-    """``node, leader``: for each node the leaders of most of its shared tokens. A token's leader is
+def _node_filter(nodes: DataFrame) -> np.ndarray:
+    """A bit for each of ``FILTER_BITS`` values that a node's id can hash to. It lets every given node
+    pass and few others, so that few texts move in vain."""
+    place = F.shiftrightunsigned("node", 9).bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = nodes.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, CAST(node >> 9 & 63 AS INT))").alias("bit"))
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()  # FILTER_BITS / 64 rows at most
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return out
+
+
+def _passes(nodes: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    place = nodes.view(np.uint64) >> np.uint64(9) & np.uint64(FILTER_BITS - 1)
+    return (flags.view(np.uint64)[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _leaders(matrix: DataFrame, most: int = 1) -> DataFrame:
+    """``node, leader``: for each node the leader of most of its shared tokens. A token's leader is
     the node with the fewest tokens of its own among those that have the token."""
 
     def lead(table: pa.Table) -> pa.Table:
@@ -207,7 +225,7 @@ def _leaders(matrix: DataFrame, most: int = 2) -> DataFrame:
         place = np.empty(len(bucket.nodes), np.int64)
         by_rank = np.lexsort((bucket.nodes, -bucket.ranks))
         place[by_rank] = np.arange(len(by_rank))
-        token = bucket.key >> 9
+        token = bucket.key >> BAND_BITS
         starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.empty(0, np.int64)
         leader = by_rank[np.minimum.reduceat(place[bucket.owner], starts)] if len(starts) else starts
         leader = np.repeat(leader, np.diff(np.append(starts, len(token))))
@@ -251,7 +269,7 @@ def _open_groups(matrix: DataFrame, sets: DataFrame) -> DataFrame:
         place[np.lexsort((numbers, members))] = np.arange(len(numbers))
         by_place = np.argsort(place)
         # The distinct groups of each token, and each node's larger ones among them.
-        token = bucket.key >> 9
+        token = bucket.key >> BAND_BITS
         cells = np.unique(token * len(numbers) + place[group[bucket.owner]])
         own = token * len(numbers) + place[group[bucket.owner]]
         first = np.searchsorted(cells, own, side="right")
@@ -346,12 +364,14 @@ def similar_components(documents: DataFrame, key: str = "doc_id") -> DataFrame:
                 once = _once(nodes, counts)
                 yield _deal(nodes[once], None, None, counts[once], _take(shingles, counts, once), n_buckets)
 
-    candidates = materialize(_candidates(texts.select("text").mapInArrow(deal, PACKED)), "shingle-candidates")
+    candidates = materialize(_candidates(texts.select("text").mapInArrow(deal, PACKED), n_buckets, WIDE), "shingle-candidates")
+    flags = documents.sparkSession.sparkContext.broadcast(_node_filter(candidates))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, counts, nodes, _ in shingle_sets(batch["text"]):
                 once = _once(nodes, counts)
+                once = once[_passes(nodes[once], flags.value)]
                 part = batch["text"].slice(first, len(counts)).take(pa.array(once))
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[once]), part], names=["node", "text"])
 
@@ -373,7 +393,7 @@ def similar_components(documents: DataFrame, key: str = "doc_id") -> DataFrame:
 
     # Only nodes that still share enough with other groups can have a link that is missing.
     grouped = sets.join(roots.select(F.col("vid").alias("node"), F.col("root").alias("group")), "node")
-    left = _candidates(_matrix(grouped, n_buckets)).select("node")
+    left = _candidates(_matrix(grouped, n_buckets), n_buckets, NARROW).select("node")
     grouped = materialize(grouped.join(left, "node", "left_semi"), "shingle-groups")
     members = grouped.groupBy("group").agg(F.count(F.lit(1)).cast("double").alias("members"))
     ranked = grouped.drop("rank").join(members, "group").withColumnRenamed("members", "rank")
