@@ -20,21 +20,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.llm.packed import PACKED_SUMS, pack_sums, packed_rows, unpack, unpack_sums
 from fundscope.llm.words import SPACE_SEPARATED, split_words
 from fundscope.session import materialize
 
 DISCOUNTED = 5  # counts up to this are discounted
-BUCKET_TEXT_BYTES = 20 << 20  # text whose words one partition holds, about
+BUCKET_TEXT_BYTES = 5 << 20  # text whose words one partition holds, about
 HOT_SAMPLE = 0.01
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _CONTEXT = np.uint64((1 << 48) - 1)
 
 PACKED = "bucket int, learns boolean, first bigint, words binary, counts binary, contexts binary, texts binary"
-_SMALL = [f"{kind}{r}" for kind in ("pair", "word") for r in range(1, DISCOUNTED + 2)]
-SUMS = "kind string, id bigint, text bigint, n bigint, a double, b double, unseen bigint, unknown bigint, " + ", ".join(f"{c} int" for c in _SMALL)
+# What a partition of the model sends on, by kind, each as packed sums.
+SUMS = "kind string, " + PACKED_SUMS
+TEXT_SUMS = 5 + 2 * (DISCOUNTED + 1)  # known tokens, base logarithms, logarithms, backed off, unknown; small counts
+CONTEXT_SUMS = 2 + 2 * (DISCOUNTED + 1)  # tokens that follow, counts of the frequent ones; small counts
 
 
 def tokens(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,12 +145,12 @@ def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[order][new], number
 
 
-def _small_counts(group: np.ndarray, counts: np.ndarray, n: int) -> list[np.ndarray]:
+def _small_counts(group: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
     """For each of ``n`` groups, how many of ``counts`` are 1, 2, ... up to one more than is discounted."""
-    return [np.bincount(group[counts == r], minlength=n) for r in range(1, DISCOUNTED + 2)]
+    return np.column_stack([np.bincount(group[counts == r], minlength=n) for r in range(1, DISCOUNTED + 2)])
 
 
-def _sums(table: pa.Table, often: np.ndarray, often_counts: np.ndarray) -> pa.Table:
+def _evaluate(table: pa.Table, often: np.ndarray, often_counts: np.ndarray, parts: int) -> pa.Table:
     """Evaluate a partition of the model."""
     word, context, text, learns = _unpacked(table)
     words, of_word = _grouped(word)
@@ -156,46 +160,35 @@ def _sums(table: pa.Table, often: np.ndarray, often_counts: np.ndarray) -> pa.Ta
     pairs, of_pair = _grouped(word * np.uint64(0x9E3779B97F4A7C15) + context)
     seen = np.bincount(of_pair[learns], minlength=len(pairs))
     c, r = in_training[of_word], seen[of_pair]
-    names = ["id", "text", "n", "a", "b", "unseen", "unknown", *_SMALL]
     out = []
 
-    def add(kind, size, **columns):
-        values = [np.broadcast_to(np.asarray(columns.get(name, 0)), size) for name in names]
-        types = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.int64()] * 2 + [pa.int32()] * len(_SMALL)
-        out.append(pa.table([pa.array([kind] * size), *[pa.array(v).cast(t) for v, t in zip(values, types)]], names=["kind", *names]))
+    def send(kind, ids, *values, to=parts):
+        rows = pack_sums(np.ascontiguousarray(ids).view(np.int64), np.column_stack(values), to)
+        out.append(pa.table([pa.array([kind] * rows.num_rows, pa.string()), *rows.columns], names=["kind", *rows.schema.names]))
 
-    def small(kind, counts):
-        return {f"{kind}{i + 1}": x for i, x in enumerate(counts)}
-
-    # Documents: the base score's sum, and the logarithms of the counts in the model's fractions.
+    # Texts: the base score's sum, and the logarithms of the counts in the model's fractions.
     texts, of_text = _grouped(text)
     size = len(texts)
     known, novel = c > 0, r == 0
     backed = novel & known
-    logs = np.where(novel, np.log10(np.maximum(c, 1)), np.log10(np.maximum(r, 1))) - np.where(known & (word != END), np.log10(c + 1), 0)
-    add(
-        "text", size, id=texts, n=np.bincount(of_text[known], minlength=size), a=np.bincount(of_text, np.log10(c + 1), size),
-        b=np.bincount(of_text, logs, size), unseen=np.bincount(of_text[backed], minlength=size),
-        unknown=np.bincount(of_text[~known], minlength=size),
-        **small("pair", _small_counts(of_text, r, size)), **small("word", _small_counts(of_text[backed], c[backed], size)),
-    )
+    logs = np.log10(np.maximum(np.where(novel, c, r), 1)) - np.where(known & (word != END), np.log10(c + 1), 0)
+    tallies = [np.bincount(of_text[known], minlength=size), np.bincount(of_text, np.log10(c + 1), size), np.bincount(of_text, logs, size)]
+    tallies += [np.bincount(of_text[backed], minlength=size), np.bincount(of_text[~known], minlength=size)]
+    send("text", texts, *tallies, _small_counts(of_text, r, size), _small_counts(of_text[backed], c[backed], size))
     # Contexts: how often their words follow, and how frequent these words are themselves.
     first = np.full(len(pairs), -1)
     first[of_pair] = np.arange(len(of_pair))
     first = first[seen > 0]
     contexts, of_context = _grouped(context[first])
     size, follow, frequent = len(contexts), r[first], c[first]
-    add(
-        "context", size, id=contexts.astype(np.int64), n=np.bincount(of_context, follow, size).astype(np.int64),
-        a=np.bincount(of_context, np.where(frequent > DISCOUNTED, frequent, 0), size),
-        **small("pair", _small_counts(of_context, follow, size)), **small("word", _small_counts(of_context, frequent, size)),
-    )
+    tallies = [np.bincount(of_context, follow, size), np.bincount(of_context, np.where(frequent > DISCOUNTED, frequent, 0), size)]
+    send("context", contexts, *tallies, _small_counts(of_context, follow, size), _small_counts(of_context, frequent, size))
     # Tokens that back off, to be completed with their context's weight.
-    add("backoff", int(novel.sum()), id=context[novel].astype(np.int64), text=text[novel], n=1)
+    send("backoff", context[novel], text[novel])
     # Counts of counts. Frequent words are counted once, elsewhere.
-    once = np.zeros(len(words), np.int64)
     own = np.where(at >= 0, 0, in_training)
-    add("all", 1, n=int((own > 0).sum()), **small("pair", _small_counts(once[:1].repeat(len(seen)), seen, 1)), **small("word", _small_counts(once, own, 1)))
+    zero = np.zeros(len(own), np.int64)
+    send("all", zero[:1], [(own > 0).sum()], _small_counts(np.zeros(len(seen), np.int64), seen, 1), _small_counts(zero, own, 1), to=1)
     return pa.concat_tables(out)
 
 
@@ -233,39 +226,53 @@ def score_texts(documents: DataFrame, learns: Column, key: str = "doc_id") -> Da
     often = np.sort(np.array(list(frequent), np.int64).view(np.uint64))
     often_counts = np.array([frequent[w] for w in often.view(np.int64).tolist()], np.int64)
 
-    sums = _dealt(texts, n_buckets, often).groupBy("bucket").applyInArrow(lambda table: _sums(table, often, often_counts), SUMS)
+    parts = n_buckets // 4 + 1
+    sums = _dealt(texts, n_buckets, often).groupBy("bucket").applyInArrow(lambda table: _evaluate(table, often, often_counts, parts), SUMS)
     sums = materialize(sums, "katz-sums")
-    whole = sums.filter("kind = 'all'").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in _SMALL]).first()
-    size = (whole["n"] or 0) + int((often_counts > 0).sum())
-    of_words = [whole[f"word{r}"] or 0 for r in range(1, DISCOUNTED + 2)]
-    pair, word = (discounts([whole[f"{kind}{r}"] or 0 for r in range(1, DISCOUNTED + 2)]) for kind in ("pair", "word"))
+    small = DISCOUNTED + 1
+
+    def add_up(table: pa.Table) -> pa.Table:
+        return pa.table({"n": unpack_sums(packed_rows(table), 1 + 2 * small)[1].tolist()})
+
+    whole = sums.filter("kind = 'all'").groupBy("part").applyInArrow(add_up, "n array<double>").first()
+    whole = [int(x) for x in whole["n"]] if whole else [0] * (1 + 2 * small)
+    size = whole[0] + int((often_counts > 0).sum())
+    pair, word = discounts(whole[1 : 1 + small]), discounts(whole[1 + small :])
     n_texts = texts.filter("learns").count()
 
     # What the discounts leave is for unknown words, and never nothing.
-    freed = sum((1 - d) * r * m for r, (d, m) in enumerate(zip(word, of_words), 1)) / n if n else 1.0
+    freed = sum((1 - d) * r * m for r, (d, m) in enumerate(zip(word, whole[1 + small :]), 1)) / n if n else 1.0
     unknown = max(freed, 1 / (n + 1))
     scale = (1 - unknown) / (1 - freed) / n if freed < 1 else 1.0
-
-    def summed(kind, factors):
-        return sum((F.col(f"{kind}{r}") * x for r, x in enumerate(factors, 1)), F.lit(0.0))
-
-    logs = F.col("b") + summed("pair", map(math.log10, pair)) + summed("word", map(math.log10, word))
-    logs = logs + F.col("unseen") * math.log10(scale) + F.col("unknown") * math.log10(unknown)
-    parts = sums.filter("kind = 'text'").select("id", F.col("n").alias("known"), F.col("a").alias("base"), logs.alias("score"))
-
-    small = range(1, DISCOUNTED + 1)
-    contexts = sums.filter("kind = 'context'").groupBy("id").agg(
-        F.sum("n").alias("count"),
-        F.sum(F.col("n") - summed("pair", [(1 - d) * r for r, d in zip(small, pair)])).alias("kept"),
-        F.sum((F.col("a") + summed("word", [d * r for r, d in zip(small, word)])) * scale).alias("covered"),
-    )
-    weight = (1 - F.col("kept") / (F.col("count") + 1)) / (1 - F.col("covered"))
-    weights = contexts.select("id", (F.log10(weight) + F.log10(F.col("count") + 1)).alias("weight"))
-    backed = sums.filter("kind = 'backoff'").groupBy("id", "text").agg(F.sum("n").alias("n")).join(weights, "id")
-    parts = parts.unionByName(
-        backed.select(F.col("text").alias("id"), F.lit(0).cast("bigint").alias("known"), F.lit(0.0).alias("base"), (F.col("n") * F.col("weight")).alias("score"))
-    )
-    scores = parts.groupBy("id").agg(F.sum("known").alias("n_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
+    counts = np.arange(1, DISCOUNTED + 1)
+    pair_factors, word_factors = np.array(pair), np.array(word)
+
+    def weigh(table: pa.Table) -> pa.Table:
+        """Contexts' backoff weights, summed up for the texts whose tokens back off."""
+        kinds = table["kind"].combine_chunks()
+        contexts, tally = unpack_sums(packed_rows(table.filter(pc.equal(kinds, "context"))), CONTEXT_SUMS)
+        asked, text = unpack(packed_rows(table.filter(pc.equal(kinds, "backoff"))), 1)
+        total = tally[:, 0]
+        kept = total - tally[:, 2 : 2 + DISCOUNTED] @ ((1 - pair_factors) * counts)
+        covered = (tally[:, 1] + tally[:, 2 + small : 2 + small + DISCOUNTED] @ (word_factors * counts)) * scale
+        weight = np.log10((1 - kept / (total + 1)) / (1 - covered)) + np.log10(total + 1)
+        at = _sorted_in(asked, contexts)  # a context without training tokens leaves the word's own probability
+        texts_, of_text = _grouped(text[at >= 0, 0].astype(np.int64))
+        rows = pack_sums(texts_, np.bincount(of_text, weight[at[at >= 0]], len(texts_))[:, None], parts)
+        return pa.table([pa.array(["weight"] * rows.num_rows, pa.string()), *rows.columns], names=["kind", *rows.schema.names])
+
+    def finish(table: pa.Table) -> pa.Table:
+        kinds = table["kind"].combine_chunks()
+        ids, tally = unpack_sums(packed_rows(table.filter(pc.equal(kinds, "text"))), TEXT_SUMS)
+        backed, weight = unpack_sums(packed_rows(table.filter(pc.equal(kinds, "weight"))), 1)
+        score = tally[:, 2] + tally[:, 3] * math.log10(scale) + tally[:, 4] * math.log10(unknown)
+        score += tally[:, 5 : 5 + DISCOUNTED] @ np.log10(pair_factors) + tally[:, 5 + small : 5 + small + DISCOUNTED] @ np.log10(word_factors)
+        score[np.searchsorted(ids, backed)] += weight[:, 0]
+        return pa.table({"id": ids, "n_known": tally[:, 0].astype(np.int64), "_base": tally[:, 1], "_score": score})
+
+    weights = sums.filter("kind IN ('context', 'backoff')").groupBy("part").applyInArrow(weigh, SUMS)
+    scores = sums.filter("kind = 'text'").unionByName(weights).groupBy("part")
+    scores = scores.applyInArrow(finish, "id bigint, n_known bigint, _base double, _score double")
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
