@@ -159,7 +159,7 @@ class Bucket:
 
 def _candidates(matrix: DataFrame, n_buckets: int, ratio: float) -> DataFrame:
     """``node`` and ``rank`` of the nodes that share enough tokens with other groups' nodes of some size.
-    The rank is the share of the node's tokens that other nodes have."""
+    The rank is the share of the node's tokens that other nodes have, to two digits."""
     apart = near(ratio)
     parts = n_buckets // 4 + 1
 
@@ -179,7 +179,7 @@ def _candidates(matrix: DataFrame, n_buckets: int, ratio: float) -> DataFrame:
         for i in range(2 * apart + 1):
             least = np.maximum(smallest_in_band(own + i - apart, ratio), -(-SIMILARITY[0] * size // SIMILARITY[1]))
             ok |= sums[:, i] >= needed(size, least)
-        return pa.table({"node": nodes[ok], "rank": (shared / size)[ok]})
+        return pa.table({"node": nodes[ok], "rank": np.round(shared / size, 2)[ok]})
 
     counts = matrix.groupBy("bucket").applyInArrow(count, PACKED_SUMS)
     return counts.groupBy("part").applyInArrow(qualify, "node bigint, rank double")
@@ -216,14 +216,16 @@ def _passes(nodes: np.ndarray, flags: np.ndarray) -> np.ndarray:
     return (flags.view(np.uint64)[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _leaders(matrix: DataFrame, most: int = 1) -> DataFrame:
-    """``node, leader``: for each node the leader of most of its shared tokens. A token's leader is
-    the node with the fewest tokens of its own among those that have the token."""
+def _leaders(matrix: DataFrame, most: int = 2) -> DataFrame:
+    """``node, leader``: for each node the leaders of most of its shared tokens. A token's leader is
+    the node of the highest rank among those that have the token."""
 
     def lead(table: pa.Table) -> pa.Table:
         bucket = Bucket(table)
         place = np.empty(len(bucket.nodes), np.int64)
-        by_rank = np.lexsort((bucket.nodes, -bucket.ranks))
+        # Ties fall differently in each partition, so that a node gets several leaders to try.
+        salt = np.uint64(table["bucket"][0].as_py())
+        by_rank = np.lexsort((mix(bucket.nodes.view(np.uint64) ^ salt), -bucket.ranks))
         place[by_rank] = np.arange(len(by_rank))
         token = bucket.key >> BAND_BITS
         starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.empty(0, np.int64)
@@ -395,8 +397,8 @@ def similar_components(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     grouped = sets.join(roots.select(F.col("vid").alias("node"), F.col("root").alias("group")), "node")
     left = _candidates(_matrix(grouped, n_buckets), n_buckets, NARROW).select("node")
     grouped = materialize(grouped.join(left, "node", "left_semi"), "shingle-groups")
-    members = grouped.groupBy("group").agg(F.count(F.lit(1)).cast("double").alias("members"))
-    ranked = grouped.drop("rank").join(members, "group").withColumnRenamed("members", "rank")
+    members = grouped.groupBy("group").agg(F.count(F.lit(1)).cast("double").alias("rank"))
+    ranked = grouped.drop("rank").join(members, "group")
     more = materialize(_open_groups(_matrix(ranked, n_buckets), grouped), "shingle-links")
     if more.limit(1).count():
         edges = edges.unionByName(more.select(F.col("node").alias("src"), F.col("leader").alias("dst")))

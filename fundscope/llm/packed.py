@@ -29,21 +29,24 @@ def pack_sums(ids: np.ndarray, values: np.ndarray, n_parts: int) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["part", "n", "packed"])
 
 
-def unpack_sums(rows: Iterable[tuple[int, bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of packed rows, in order, and the sums of their values."""
+def unpack(rows: Iterable[tuple[int, bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and values of packed rows, as they were sent."""
     zstd = pa.Codec("zstd", 1)
     ids, values = [np.empty(0, np.int64)], [np.empty((0, width))]
     for n, packed in rows:
         raw = zstd.decompress(packed, 8 * n * (width + 1), asbytes=True)
         ids.append(np.frombuffer(raw, np.int64, n))
         values.append(np.frombuffer(raw, np.float64, n * width, 8 * n).reshape(width, n).T)
-    id_ = np.concatenate(ids)
-    order = np.argsort(id_)
-    id_ = id_[order]
-    starts = np.flatnonzero(np.concatenate([[True], id_[1:] != id_[:-1]])) if len(id_) else np.empty(0, np.int64)
-    if not len(starts):
-        return id_, values[0]
-    return id_[starts], np.add.reduceat(np.concatenate(values)[order], starts, axis=0)
+    return np.concatenate(ids), np.concatenate(values)
+
+
+def unpack_sums(rows: Iterable[tuple[int, bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of packed rows, in order, and the sums of their values."""
+    ids, values = unpack(rows, width)
+    order = np.argsort(ids)
+    ids = ids[order]
+    starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.empty(0, np.int64)
+    return ids[starts], np.add.reduceat(values[order], starts, axis=0) if len(starts) else values
 
 
 def packed_rows(table: pa.Table) -> Iterator[tuple[int, bytes]]:
