@@ -12,11 +12,11 @@ from fundscope.schema import NULL_TOKENS
 
 # A plain decimal number: optional spaces and sign, digits with an optional fraction (or a
 # point and digits), an optional exponent; or inf / infinity in any case.
-NUMBER_PATTERN = r"^ *[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity)) *$"
+NUMBER_PATTERN = r"^ *[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity)) *\z"
 # Commas that sit between two digits, as in "1,234.50".
 THOUSANDS_COMMA = r"(?<=[0-9]),(?=[0-9])"
-# A whole CSV field wrapped in double quotes; group 1 is the text inside.
-QUOTED_FIELD = r'(?s)^"(.*)"$'
+# A CSV field that opens with a quoted part; group 1 is the text inside, group 2 what follows it.
+QUOTED_FIELD = r'(?s)^"((?:[^"]|"")*+)"(.*)\z'
 
 
 def _col(c: Column | str) -> Column:
@@ -45,16 +45,21 @@ def null_token_to_null(c: Column | str) -> Column:
 
 
 def unquote_csv_field(c: Column) -> Column:
-    """Strip the quotes of a double-quoted CSV field and undouble its inner quotes."""
+    """Strip the quotes of a field's quoted part and undouble its inner quotes."""
     quoted = c.rlike(QUOTED_FIELD)
     inner = F.regexp_extract(c, QUOTED_FIELD, 1)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
+    return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), F.regexp_extract(c, QUOTED_FIELD, 2))).otherwise(c)
 
 
 _UPPER = string.ascii_uppercase
 _LOWER = string.ascii_lowercase
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def ascii_lower(c: Column | str) -> Column:
     """Lower-case the ASCII letters A-Z only; accented letters are left as they are."""
     return F.translate(_col(c), _UPPER, _LOWER)

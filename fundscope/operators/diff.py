@@ -213,7 +213,10 @@ def price_yield_correlation(h: DataFrame, min_pairs: int = 3) -> DataFrame:
             F.count(F.lit(1)).alias("n_pairs"),
             F.avg("price_change").alias("avg_price_change"),
             F.avg("ytm_change").alias("avg_ytm_change"),
-            F.corr("price_change", "ytm_change").alias("correlation"),
+            # Spark's corr() fails where one side never varies.
+            F.try_divide(
+                F.covar_pop("price_change", "ytm_change"), F.stddev_pop("price_change") * F.stddev_pop("ytm_change")
+            ).alias("correlation"),
         )
         .filter(F.col("n_pairs") >= min_pairs)
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscope.functions.columns import utc_date
 from fundscope.operators.diff import snapshot_sequence
 from fundscope.schema import SNAPSHOT_KEY
 
@@ -90,7 +91,7 @@ def load_latency(h: DataFrame) -> DataFrame:
         *SNAPSHOT_KEY,
         "loaded_at",
         "distinct_loads",
-        F.date_diff(F.to_date("loaded_at"), "date_of_pull").cast("int").alias("days_late"),
+        F.date_diff(utc_date("loaded_at"), "date_of_pull").cast("int").alias("days_late"),
         # One row per snapshot; the global order runs in one task over that small table.
         F.row_number().over(order).cast("bigint").alias("load_order"),
     )

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.functions.columns import utc_date
 from fundscope.schema import KNOWN_HEADER_ORDER, SNAPSHOT_KEY, WEIGHT_HEADER
 from fundscope.sources.feeds import parse_feed_files
 
@@ -83,7 +84,7 @@ def feed_freshness(registry: DataFrame, files: DataFrame, h: DataFrame) -> DataF
 def late_files(files: DataFrame, max_days: int = 1) -> DataFrame:
     """Landed files that arrived more than ``max_days`` after their pull date (UTC calendar
     days), registered or not."""
-    days_late = F.date_diff(F.to_date("landed_at"), "date_of_pull").cast("int")
+    days_late = F.date_diff(utc_date("landed_at"), "date_of_pull").cast("int")
     return files.select("file_path", "etf_code", "date_of_pull", "landed_at", days_late.alias("days_late")).filter(
         F.col("days_late") > max_days
     )

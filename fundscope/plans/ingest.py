@@ -299,19 +299,19 @@ def ingest_pull_date(
     files: DataFrame,
     store: HoldingsStore,
     report_path: str,
-    pull_date: dt.date | str,
+    pull_date: dt.date | str | None = None,
     etf_codes: list[str] | None = None,
     run_id: int = 0,
     requested_at: dt.datetime | None = None,
     max_rows: int | None = DEFAULT_MAX_ROWS,
     thousands: str | None = None,
 ) -> DataFrame:
-    """One ingest run for one pull date: every registered fund, or only ``etf_codes``
+    """One ingest run for one pull date (default: today, UTC): every registered fund, or only ``etf_codes``
     (an empty list asks for none). Files landed after ``requested_at`` (default: now, UTC)
     are not seen. Returns the run's report, as :func:`daily_ingest`."""
     spark = registry.sparkSession
-    when = requested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    day = dt.date.fromisoformat(pull_date) if isinstance(pull_date, str) else pull_date
+    when = requested_at or dt.datetime.now(dt.timezone.utc)
+    day = dt.date.fromisoformat(pull_date) if isinstance(pull_date, str) else pull_date or dt.datetime.now(dt.timezone.utc).date()
     codes = [None] if etf_codes is None else list(etf_codes)
     requests = spark.createDataFrame(
         [(i, run_id, day, code, when) for i, code in enumerate(codes)],

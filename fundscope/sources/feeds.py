@@ -22,12 +22,12 @@ from fundscope.schema import FEED_FILES_SCHEMA, RAW_COLUMNS
 
 # One CSV field: an optional double-quoted part (which may hold commas, doubled quotes and
 # line breaks), then any text up to the next comma or line end.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]|\r(?!\n))*+'
 # One CSV record: fields joined by commas. Matches are taken one after another, so LF and
 # CRLF both end a record, and blank lines give empty matches that are dropped.
 RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*+"
-# A comma outside double quotes: an even number of quotes follows it to the record end.
-FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field with the comma before it; group 1 is the field. Only a quote that opens a field counts.
+NEXT_FIELD = f",({_FIELD})"
 BOM = "﻿"
 
 RAW_RECORD_COLUMNS = list(RAW_COLUMNS.values())
@@ -52,7 +52,7 @@ def landed_files_from_dir(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _split_fields(record: Column) -> Column:
-    return F.transform(F.split(record, FIELD_SEPARATOR, -1), unquote_csv_field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(NEXT_FIELD), 1), unquote_csv_field)
 
 
 def once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundscope.schema import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA, SNAPSHOT_KEY
 from fundscope.session import materialize
@@ -37,7 +38,7 @@ def load_holdings(spark: SparkSession, path: str) -> DataFrame:
 
     Works for a single Parquet file and for a folder partitioned by fund and date. The
     schema is always given, never inferred, so a code such as ``007`` stays text. A path
-    that was never written, or a store without rows, gives an empty typed result.
+    that was never written, or a store without rows, gives an empty typed result. A stored NaN is NULL.
     """
     try:
         df = spark.read.schema(HOLDINGS_SCHEMA).parquet(path)
@@ -45,7 +46,8 @@ def load_holdings(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc.getCondition() or exc):
             return empty_holdings(spark)
         raise
-    return df.select(*HOLDINGS_COLUMNS)
+    doubles = {f.name for f in HOLDINGS_SCHEMA if isinstance(f.dataType, T.DoubleType)}
+    return df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in doubles else c for c in HOLDINGS_COLUMNS])
 
 
 class HoldingsStore:
@@ -149,7 +151,7 @@ class HoldingsStore:
         if not total:
             return counts
         base_id = self.reserve_ids(int(total)) - 1
-        stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+        stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         rows = pending.join(offsets.select(*SNAPSHOT_KEY, "_offset"), SNAPSHOT_KEY).select(
             (F.lit(base_id) + F.col("_offset") + F.col("position")).cast("bigint").alias("id"),
             *[c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at")],

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fundscope.functions.columns import utc_date
 from fundscope.operators.exposure import country_exposure_all
 from fundscope.operators.snapshots import latest_holdings_all
 from fundscope.plans.ingest import REPORT_COLUMNS, append_decided, decide_files, file_outcomes
@@ -233,7 +234,7 @@ def landing_counts(files_stream: DataFrame, watermark: str = "2 days", late_afte
     ``late_files`` counts files whose pull date lies more than ``late_after_days`` before
     the window's day.
     """
-    late = F.date_diff(F.to_date(F.col("window.start")), F.col("date_of_pull")) > late_after_days
+    late = F.date_diff(utc_date(F.col("window.start")), F.col("date_of_pull")) > late_after_days
     return (
         files_stream.withWatermark("landed_at", watermark)
         .withColumn("window", F.window("landed_at", "1 day"))

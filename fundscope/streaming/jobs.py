@@ -26,7 +26,8 @@ from fundscope.streaming.ingest import (
     start_ingest_stream,
 )
 
-FEED_FILES_GLOB = "feed_files.parquet"
+# As a pattern, this reads the table both as a single file and as a folder of part files.
+FEED_FILES = "feed_files.parque[t]"
 
 
 def run_ingest_stream(spark: SparkSession, tables_dir: str) -> StreamTables:
@@ -41,7 +42,7 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str) -> StreamTables:
     )
     store = HoldingsStore(spark, f"{run}/store", base=[holdings_table_path(tables_dir)])
     query = start_ingest_stream(
-        feed_table_stream(spark, tables_dir, FEED_FILES_GLOB),
+        feed_table_stream(spark, f"{tables_dir.rstrip('/')}/{FEED_FILES}"),
         read_table(spark, tables_dir, "fund_registry"),
         store,
         f"{run}/checkpoint",
@@ -85,7 +86,7 @@ def stream_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "landing-counts")
     query = (
-        landing_counts(feed_table_stream(spark, tables_dir, FEED_FILES_GLOB))
+        landing_counts(feed_table_stream(spark, f"{tables_dir.rstrip('/')}/{FEED_FILES}"))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{run}/counts")
