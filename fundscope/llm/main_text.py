@@ -81,10 +81,10 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
             seen: dict[str, list[int]] = {}
             for page in batch["html"]:
                 for tag, kind, text, article, out in tokens(page):
-                    if tag or not text.isspace():
+                    if not out and (tag or not text.isspace()):
                         n = seen.setdefault(kind, [0, 0])
                         n[0] += 1
-                        n[1] += article and not out
+                        n[1] += article
             yield pd.DataFrame([(k, *n) for k, n in seen.items()], columns=["kind", "n", "inside"])
 
     rows = sample.select("html").mapInPandas(count, "kind string, n bigint, inside bigint").groupBy("kind")
@@ -100,7 +100,7 @@ def main_text(page: str | None, inside: dict[str, float]) -> str:
     for tag, kind, text, _, out in tokens(page):
         share = inside.get(kind, inside.get(kind.partition(".")[0], 0.5))
         if tag:
-            scores.append(-0.05 if tag in INLINE or tag == "br" else -0.1 - 30 * (1 - share) ** 2)
+            scores.append(-0.05 if out or tag in INLINE or tag == "br" else -0.1 - 30 * (1 - share) ** 2)
         elif out:
             scores.append(0.0)
         else:

@@ -145,7 +145,7 @@ def fit_chain(sample: DataFrame, n_categories: int) -> list[Link]:
 
 def _fit_links(features: list, y: np.ndarray, chosen: list[np.ndarray]) -> list[Link]:
     n = len(y)
-    fold = np.arange(n) % FOLDS
+    fold = np.random.default_rng(0).permutation(n) % FOLDS
     flat = np.concatenate([np.asarray(f, dtype=np.int64) for f in features]) if n else np.empty(0, np.int64)
     row = np.repeat(np.arange(n), [len(f) for f in features]) if n else np.empty(0, np.int64)
     earlier, chain = np.zeros((n, 0)), []
