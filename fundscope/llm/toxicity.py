@@ -121,7 +121,7 @@ def fit_chain(sample: DataFrame, n_categories: int) -> list[Link]:
     n, positives = len(labels), np.array(labels.tolist(), dtype=int).reshape(len(labels), n_categories).sum(axis=0)
     feature = rows["feature"].to_numpy()
     chosen = [
-        feature[informative(rows[f"n{c + 1}"].to_numpy(), rows["n0"].to_numpy(), positives[c], n, KEPT_FEATURES)]
+        np.sort(feature[informative(rows[f"n{c + 1}"].to_numpy(), rows["n0"].to_numpy(), positives[c], n, KEPT_FEATURES)])
         for c in range(n_categories)
     ]
     wanted = np.unique(np.concatenate(chosen)) if chosen else np.empty(0, np.int64)
