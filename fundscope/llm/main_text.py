@@ -74,7 +74,10 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
     """For each kind of element, the share of its tokens that lie in articles, from a bounded
     sample of the pages that name their article. Chosen by a hash of the address."""
     labelled = pages.filter(F.lower("html").rlike(r"<(article|main)\b")).select("url", "html")
-    sample = labelled.orderBy(F.xxhash64("url", "html")).limit(SAMPLE_PAGES)
+    number = F.xxhash64("url", "html")
+    # Only the hashes are ranked, so no task gathers pages.
+    last = labelled.select(number.alias("number")).orderBy("number").limit(SAMPLE_PAGES).agg(F.max("number")).first()[0]
+    sample = labelled.filter(number <= F.lit(last).cast("bigint"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
