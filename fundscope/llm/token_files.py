@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.llm.word_bpe import Library, share_vocabulary, text_encoder, text_slices
+from fundscope.llm.words import text_bytes
 from fundscope.session import materialize
 
 # By control byte: the lengths of its four numbers.
@@ -26,23 +27,45 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.ui
 TARGET_FILE_TOKENS = 50_000_000
 
 
-def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit numbers."""
+def _places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each number's control bits stand if every document starts a new control byte, and
+    where each document's control bytes end."""
+    ends = np.cumsum(-(-counts // 4))
+    before = 4 * (ends - -(-counts // 4)) - (np.cumsum(counts) - counts)
+    return np.arange(counts.sum()) + np.repeat(before, counts), ends
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A column of the parts of ``data`` that end at ``ends``."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    column = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+    return column.cast(pa.binary())
+
+
+def _flat(column: pa.Array) -> np.ndarray:
+    """The bytes of all values of a binary column, one after the other."""
+    starts, data = text_bytes(column)
+    return data[starts[0] : starts[-1]]
+
+
+def pack(numbers: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control and data bytes of documents with so many unsigned 32-bit numbers each."""
     numbers = np.ascontiguousarray(numbers, dtype="<u4")
     lengths = 1 + (numbers >= 1 << 8).astype(np.uint8) + (numbers >= 1 << 16) + (numbers >= 1 << 24)
-    padded = np.zeros(-(-len(numbers) // 4) * 4, dtype=np.uint8)
-    padded[: len(numbers)] = lengths - 1
-    quads = padded.reshape(-1, 4)
+    places, control_ends = _places(counts)
+    quads = np.zeros((int(control_ends[-1]) if len(counts) else 0, 4), dtype=np.uint8)
+    quads.reshape(-1)[places] = lengths - 1
     control = quads[:, 0] | quads[:, 1] << 2 | quads[:, 2] << 4 | quads[:, 3] << 6
     data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
-    return control.tobytes(), data.tobytes()
+    data_ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[np.cumsum(counts)]
+    return _binary(control, control_ends), _binary(data, data_ends)
 
 
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
+def unpack(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.ndarray:
     """The numbers that ``pack`` was given."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    out = np.zeros((count, 4), dtype=np.uint8)
-    out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
+    lengths = LENGTHS[_flat(control)].reshape(-1)[_places(counts)[0]]
+    out = np.zeros((len(lengths), 4), dtype=np.uint8)
+    out[np.arange(4) < lengths[:, None]] = _flat(data)
     return out.view("<u4").reshape(-1)
 
 
@@ -57,19 +80,17 @@ def _token_ids(documents: DataFrame, vocabulary_path: str, end_id: int) -> DataF
                 ids, counts = encoder.encode(part["text"].to_pylist())
                 ends = np.cumsum(counts)
                 ids = np.insert(ids, ends, end_id).astype("<u2" if small else "<u4")
-                counts, ends = counts + 1, ends + np.arange(1, len(ends) + 1)
-                blobs = [ids[e - n : e].tobytes() for e, n in zip(ends, counts)]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(counts, pa.int64()), pa.array(blobs, pa.binary())],
-                    names=["doc_id", "n_tokens", "ids"],
-                )
+                blobs = _binary(ids.view(np.uint8), (ends + np.arange(1, len(ends) + 1)) * ids.itemsize)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts + 1, pa.int64()), blobs], names=["doc_id", "n_tokens", "ids"])
 
     key = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {key}, n_tokens bigint, ids binary")
 
 
-def _raw(blob, count: int) -> np.ndarray:
-    return np.frombuffer(blob, f"<u{len(blob) // count}")
+def _raw(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows and each row's number of ids."""
+    counts, data = rows["n_tokens"].to_numpy(), _flat(rows["ids"])
+    return data.view(f"<u{len(data) // counts.sum()}"), counts
 
 
 def id_ranks(tokens: DataFrame) -> np.ndarray:
@@ -78,11 +99,10 @@ def id_ranks(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for n, blob in zip(batch["n_tokens"].to_pylist(), batch["ids"]):
-                seen = np.bincount(_raw(blob.as_buffer(), n))
-                if len(seen) > len(total):
-                    total = np.pad(total, (0, len(seen) - len(total)))
-                total[: len(seen)] += seen
+            for rows in text_slices(batch, "ids"):
+                seen = np.bincount(_raw(rows)[0], minlength=len(total))
+                seen[: len(total)] += total
+                total = seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], names=["id", "n"])
 
@@ -91,16 +111,6 @@ def id_ranks(tokens: DataFrame) -> np.ndarray:
     return np.array([r["id"] for r in rows], dtype=np.uint32)
 
 
-def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the number of ids that stand before each document in its file."""
-    before = 0
-    for batch in batches:
-        counts = batch["n_tokens"].to_numpy()
-        ends = before + np.cumsum(counts)
-        yield batch.append_column("offset", pa.array(ends - counts, pa.int64()))
-        before = int(ends[-1]) if len(ends) else before
-
-
 def write_token_files(documents: DataFrame, vocabulary_path: str, path: str, end_id: int) -> None:
     """Encode every text of ``documents`` (``doc_id``, ``text``), append ``end_id`` to each and
     write the files under ``path``: ``tokens`` in ascending ``doc_id`` order and ``ranks``.
@@ -116,29 +126,24 @@ def write_token_files(documents: DataFrame, vocabulary_path: str, path: str, end
     shared = spark.sparkContext.broadcast(rank_of)  # as long as the vocabulary
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0  # ids of the file's earlier documents
         for batch in batches:
-            packed = [pack(shared.value[_raw(b.as_buffer(), n)]) for n, b in zip(batch["n_tokens"].to_pylist(), batch["ids"])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"],
-                    batch["tie"],
-                    batch["n_tokens"],
-                    pa.array([c for c, _ in packed], pa.binary()),
-                    pa.array([d for _, d in packed], pa.binary()),
-                ],
-                names=["doc_id", "tie", "n_tokens", "control", "data"],
-            )
+            for rows in text_slices(batch, "ids"):
+                ids, counts = _raw(rows)
+                ends = before + np.cumsum(counts)
+                columns = [rows["doc_id"], rows["n_tokens"], *pack(shared.value[ids], counts), pa.array(ends - counts, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "control", "data", "offset"])
+                before = int(ends[-1])
 
     total = tokens.agg(F.sum("n_tokens")).first()[0] or 0
     key = tokens.schema["doc_id"].dataType.simpleString()
     files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TARGET_FILE_TOKENS + 1)
-    numbered = tokens.withColumn("tie", F.monotonically_increasing_id())  # spreads documents that share an id
     (
-        numbered.mapInArrow(encode, f"doc_id {key}, tie bigint, n_tokens bigint, control binary, data binary")
+        tokens.withColumn("tie", F.monotonically_increasing_id())  # spreads documents that share an id
         .repartitionByRange(files, "doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
-        .drop("tie")
-        .mapInArrow(_with_offsets, f"doc_id {key}, n_tokens bigint, control binary, data binary, offset bigint")
+        .select("doc_id", "n_tokens", "ids")
+        .mapInArrow(encode, f"doc_id {key}, n_tokens bigint, control binary, data binary, offset bigint")
         .withColumn("file", F.spark_partition_id())
         .write.parquet(f"{path}/tokens")
     )
@@ -166,14 +171,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blobs = [
-                shared.value[unpack(c.as_buffer(), d.as_buffer(), n)].tobytes()
-                for c, d, n in zip(batch["control"], batch["data"], batch["n_tokens"].to_pylist())
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["start"], batch["n_tokens"], pa.array(blobs, pa.binary())],
-                names=["doc_id", "start", "n_tokens", "ids"],
-            )
+            for rows in text_slices(batch, "data"):
+                counts = rows["n_tokens"].to_numpy()
+                ids = shared.value[unpack(rows["control"], rows["data"], counts)]
+                columns = [rows["doc_id"], rows["start"], rows["n_tokens"], _binary(ids.view(np.uint8), 4 * np.cumsum(counts))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
     key = files.schema["doc_id"].dataType.simpleString()
     return files.select("doc_id", "start", "n_tokens", "control", "data").mapInArrow(decode, f"doc_id {key}, start bigint, n_tokens bigint, ids binary")

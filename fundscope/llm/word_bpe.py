@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -185,15 +186,14 @@ class Speculative:
 
 
 class Library:
-    """Encodes words with the tokenizers library."""
+    """Encodes words with the tokenizers library's own merges."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
-        self.ends = np.array([t.endswith(vocabulary.suffix) for t in vocabulary.tokens])
 
-    def encode(self, words: list[str]) -> list[np.ndarray]:
-        ids = np.array(self.v.library.encode(" ".join(words), add_special_tokens=False).ids, dtype=np.int64)
-        return np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1) if len(words) else []
+    def encode(self, words: list[str]) -> list[list[int]]:
+        tokenize, symbols = self.v.library.model.tokenize, self.v.symbols
+        return [[token.id for token in tokenize(symbols(w))] for w in words]
 
 
 class TextEncoder:
@@ -229,7 +229,8 @@ class TextEncoder:
             made = iter(self.encoder.encode(plain))
             ids = [[self.v.special[w]] if w in self.v.special else next(made) for w in self.new]
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.flat = np.concatenate([self.flat, *(np.asarray(x, dtype=np.uint32) for x in ids)])
+            made = np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum()))
+            self.flat = np.concatenate([self.flat, made])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
             self.new = []
         words = np.concatenate(numbers) if numbers else np.empty(0, np.int64)
