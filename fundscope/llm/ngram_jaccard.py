@@ -9,7 +9,8 @@ link needs.
 1. All nodes of about one size form a group. The matrix tells how many of a node's tokens occur
    in other nodes of each size, which rules out nearly all nodes that have no link at all.
 2. The rest are partitioned by similarity: each joins the node that shares most with it and has
-   the fewest tokens of its own, if the two link. A group is connected by these links.
+   the fewest tokens of its own, if the two link. A group is connected by these links. Nodes that
+   may still have links elsewhere then try members of other groups, small groups first.
 3. Queries from smaller groups are bounded against the larger ones, and only qualifying groups
    are opened: every member of a fitting size is compared exactly.
 
@@ -40,6 +41,8 @@ WIDE, NARROW = 1.08, 1.015
 BAND_BITS = 12
 FILTER_BITS = 1 << 25  # a fixed size, whatever the number of candidates
 BUCKET_TEXT_BYTES = 24 << 20  # text whose tokens one partition of the matrix holds, about
+BUCKET_TOKENS = 1 << 19  # the same for candidates, whose tokens are counted
+ORDERS = 8  # orders in which nodes of equal rank are tried as leaders
 BLOCK_TOKENS = 100_000  # tokens of the members that are compared with a query at a time
 PACKED = "bucket int, nodes binary, groups binary, sizes binary, ranks binary, counts binary, tokens binary"
 
@@ -216,24 +219,23 @@ def _passes(nodes: np.ndarray, flags: np.ndarray) -> np.ndarray:
     return (flags.view(np.uint64)[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _leaders(matrix: DataFrame, most: int = 2) -> DataFrame:
-    """``node, leader``: for each node the leaders of most of its shared tokens. A token's leader is
-    the node of the highest rank among those that have the token."""
+def _leaders(matrix: DataFrame, most: int) -> DataFrame:
+    """``node, leader``: for each node the leaders of most of its shared tokens, if of another group.
+    A token's leader is the node of the highest rank among those that have the token."""
 
     def lead(table: pa.Table) -> pa.Table:
         bucket = Bucket(table)
-        place = np.empty(len(bucket.nodes), np.int64)
-        # Ties fall differently in each partition, so that a node gets several leaders to try.
-        salt = np.uint64(table["bucket"][0].as_py())
-        by_rank = np.lexsort((mix(bucket.nodes.view(np.uint64) ^ salt), -bucket.ranks))
-        place[by_rank] = np.arange(len(by_rank))
+        # Ties fall differently for each class of tokens, so that a node gets several leaders to try.
+        by_rank = np.array([np.lexsort((mix(bucket.nodes.view(np.uint64) ^ np.uint64(i)), -bucket.ranks)) for i in range(ORDERS)])
+        place = np.argsort(by_rank, axis=1)
         token = bucket.key >> BAND_BITS
         starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.empty(0, np.int64)
-        leader = by_rank[np.minimum.reduceat(place[bucket.owner], starts)] if len(starts) else starts
+        order = token % ORDERS
+        leader = by_rank[order[starts], np.minimum.reduceat(place[order, bucket.owner], starts)] if len(starts) else starts
         leader = np.repeat(leader, np.diff(np.append(starts, len(token))))
-        other = leader != bucket.owner
-        pairs, n = np.unique(bucket.owner[other] * len(place) + leader[other], return_counts=True)
-        return pa.table({"node": bucket.nodes[pairs // len(place)], "leader": bucket.nodes[pairs % len(place)], "n": n})
+        other = bucket.groups[leader] != bucket.groups[bucket.owner]
+        pairs, n = np.unique(bucket.owner[other] * len(bucket.nodes) + leader[other], return_counts=True)
+        return pa.table({"node": bucket.nodes[pairs // len(bucket.nodes)], "leader": bucket.nodes[pairs % len(bucket.nodes)], "n": n})
 
     votes = matrix.groupBy("bucket").applyInArrow(lead, "node bigint, leader bigint, n bigint")
     votes = votes.groupBy("node", "leader").agg(F.sum("n").alias("n"))
@@ -388,21 +390,30 @@ def similar_components(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     sets = materialize(
         chosen.select("node", "rank", "text").mapInArrow(tokens, "node bigint, rank double, n bigint, tokens binary"), "shingle-sets"
     )
+    n_buckets = int((sets.agg(F.sum("n")).first()[0] or 0) // BUCKET_TOKENS + 1)
+    vertices = sets.select(F.col("node").alias("vid"))
+
+    def connect(links: DataFrame) -> DataFrame:
+        return connected_components(vertices, links.select(F.col("node").alias("src"), F.col("leader").alias("dst")))
+
+    def unsettled(roots: DataFrame) -> DataFrame:
+        """The nodes that still share enough with other groups; only they can have a link that is
+        missing. Their rank is their group's number of members."""
+        grouped = sets.drop("rank").join(roots.select(F.col("vid").alias("node"), F.col("root").alias("group")), "node")
+        left = _candidates(_matrix(grouped.withColumn("rank", F.lit(0.0)), n_buckets), n_buckets, NARROW).select("node")
+        grouped = materialize(grouped.join(left, "node", "left_semi"), "shingle-groups")
+        return grouped.join(grouped.groupBy("group").agg(F.count(F.lit(1)).cast("double").alias("rank")), "group")
+
     alone = sets.withColumn("group", F.col("node"))
-    links = materialize(_linked(_leaders(_matrix(alone, n_buckets)), sets), "shingle-links")
-    edges = links.select(F.col("node").alias("src"), F.col("leader").alias("dst"))
-    roots = connected_components(sets.select(F.col("node").alias("vid")), edges)
-
-    # Only nodes that still share enough with other groups can have a link that is missing.
-    grouped = sets.join(roots.select(F.col("vid").alias("node"), F.col("root").alias("group")), "node")
-    left = _candidates(_matrix(grouped, n_buckets), n_buckets, NARROW).select("node")
-    grouped = materialize(grouped.join(left, "node", "left_semi"), "shingle-groups")
-    members = grouped.groupBy("group").agg(F.count(F.lit(1)).cast("double").alias("rank"))
-    ranked = grouped.drop("rank").join(members, "group")
-    more = materialize(_open_groups(_matrix(ranked, n_buckets), grouped), "shingle-links")
+    links = materialize(_linked(_leaders(_matrix(alone, n_buckets), 2), sets), "shingle-links")
+    rest = unsettled(connect(links))
+    small_first = _matrix(rest.withColumn("rank", -F.col("rank")), n_buckets)
+    links = links.unionByName(materialize(_linked(_leaders(small_first, ORDERS), rest), "shingle-links"))
+    roots = connect(links)
+    rest = unsettled(roots)
+    more = materialize(_open_groups(_matrix(rest, n_buckets), rest), "shingle-links")
     if more.limit(1).count():
-        edges = edges.unionByName(more.select(F.col("node").alias("src"), F.col("leader").alias("dst")))
-        roots = connected_components(sets.select(F.col("node").alias("vid")), edges)
+        roots = connect(links.unionByName(more))
 
     smallest = rows.filter("n_shingles > 0").groupBy("node").agg(F.min(key).alias("_least"))
     labelled = smallest.join(roots.withColumnRenamed("vid", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
