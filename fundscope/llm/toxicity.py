@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.words import ALPHANUMERIC, split_words
@@ -57,30 +57,38 @@ def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, rounds: int = 12) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression by Newton's method; the last column of
-    ``x`` is the constant and is not penalised."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray, penalty: float = 0.3, rounds: int = 12) -> np.ndarray:
+    """Weights of a ridge-penalised logistic regression on some ``rows`` by Newton's method; the
+    last column of ``x`` is the constant and is not penalised."""
     w = np.zeros(x.shape[1])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
     for _ in range(rounds):
-        p = sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        curvature, slope = np.diag(ridge), -ridge * w
+        for at in np.array_split(rows, len(rows) // 1000 + 1):  # few rows at a time, to need little memory
+            part = x[at].astype(np.float64)
+            p = sigmoid(part @ w)
+            curvature += (part * (p * (1 - p) + 1e-6)[:, None]).T @ part
+            slope += part.T @ (y[at] - p)
+        step = np.linalg.solve(curvature, slope)
         w += step
         if np.abs(step).max() < 1e-4:
             break
     return w
 
 
-def informative(present: np.ndarray, total: np.ndarray, positives: int, rows: int, keep: int) -> np.ndarray:
-    """The features whose presence tells most about a category, by the likelihood-ratio statistic."""
-    rate = np.clip(positives / max(rows, 1), 1e-9, 1 - 1e-9)
-    a, n = present.astype(float), np.maximum(total, 1).astype(float)
-    share = np.clip(a / n, 1e-9, 1 - 1e-9)
-    gain = a * np.log(share / rate) + (n - a) * np.log((1 - share) / (1 - rate))
-    gain[total < 2] = 0
-    best = np.argsort(-gain, kind="stable")[:keep]
-    return np.sort(best[gain[best] > 0])
+def informative(counts: DataFrame, rates: list[float], keep: int) -> list[np.ndarray]:
+    """For each category, the features whose presence tells most about it, by the likelihood-ratio
+    statistic. ``counts`` has each ``feature``'s texts as ``n0`` and those of category i as ``n{i}``."""
+    gains = []
+    for c, rate in enumerate(rates, 1):
+        held, others = F.col(f"n{c}"), F.col("n0") - F.col(f"n{c}")
+        share = F.least(F.greatest(held / F.col("n0"), F.lit(1e-9)), F.lit(1 - 1e-9))
+        gains.append(held * F.log(share / rate) + others * F.log((1 - share) / (1 - rate)))
+    scored = counts.filter("n0 > 1").select("feature", F.posexplode(F.array(*gains)).alias("category", "gain")).filter("gain > 0")
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("gain"), "feature"))
+    best = scored.withColumn("rank", rank).filter(F.col("rank") <= keep).select("category", "feature").collect()
+    return [np.sort(np.array([r["feature"] for r in best if r["category"] == c], dtype=np.int64)) for c in range(len(rates))]
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, categories: list[str], most: int) -> DataFrame:
@@ -115,15 +123,10 @@ def fit_chain(sample: DataFrame, n_categories: int) -> list[Link]:
         )
 
     sums = [F.sum(F.col("n")[i]).alias(f"n{i}") for i in range(n_categories + 1)]
-    rows = sample.select("text", "y").mapInArrow(count, "feature bigint, n array<bigint>").groupBy("feature").agg(*sums)
-    rows = rows.filter("n0 > 1").toPandas()  # as many rows as there are features, at most
-    labels = sample.select("y").toPandas()["y"]
-    n, positives = len(labels), np.array(labels.tolist(), dtype=int).reshape(len(labels), n_categories).sum(axis=0)
-    feature = rows["feature"].to_numpy()
-    chosen = [
-        np.sort(feature[informative(rows[f"n{c + 1}"].to_numpy(), rows["n0"].to_numpy(), positives[c], n, KEPT_FEATURES)])
-        for c in range(n_categories)
-    ]
+    counts = sample.select("text", "y").mapInArrow(count, "feature bigint, n array<bigint>").groupBy("feature").agg(*sums)
+    n, *positives = sample.agg(F.count(F.lit(1)), *[F.sum(F.col("y")[c]) for c in range(n_categories)]).first()
+    rates = [min(max((k or 0) / max(n, 1), 1e-9), 1 - 1e-9) for k in positives]
+    chosen = informative(counts, rates, KEPT_FEATURES)
     wanted = np.unique(np.concatenate(chosen)) if chosen else np.empty(0, np.int64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,8 +163,8 @@ def _fit_links(features: list, y: np.ndarray, chosen: list[np.ndarray]) -> list[
         out_of_fold = np.zeros(n)
         for k in range(FOLDS):
             if (fold == k).any():
-                out_of_fold[fold == k] = sigmoid(x[fold == k] @ fit_logistic(x[fold != k], y[fold != k, c]))
-        w = fit_logistic(x, y[:, c])
+                out_of_fold[fold == k] = sigmoid(x[fold == k] @ fit_logistic(x, y[:, c], np.flatnonzero(fold != k)))
+        w = fit_logistic(x, y[:, c], np.arange(n))
         chain.append(Link(kept, w[: len(kept)], w[len(kept) : -1], float(w[-1])))
         earlier = np.column_stack([earlier, out_of_fold])
     return chain

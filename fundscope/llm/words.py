@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,12 @@ def _powers(n: int, base: np.uint64) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWERS = _powers(SLICE_BYTES + (1 << 16), _BASE)
-_INVERSES = _powers(SLICE_BYTES + (1 << 16), np.uint64(pow(int(_BASE), -1, 1 << 64)))
+def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse."""
+    return _powers(n, _BASE), _powers(n, np.uint64(pow(int(_BASE), -1, 1 << 64)))
+
+
+_usual_tables = cache(_power_tables)  # made where texts are split, not on import
 
 
 @dataclass
@@ -85,17 +90,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def split_words(column: pa.Array, classes: np.ndarray, stem_bytes: int = 0) -> Iterator[Words]:
     """The words of every text of ``column``, in slices of consecutive texts; with
     ``stem_bytes``, also hashes of each word's first so many bytes."""
-    global _POWERS, _INVERSES
     starts, data = text_bytes(column)
     row = 0
     while row < len(starts) - 1:
         end = max(row + 1, int(np.searchsorted(starts, starts[row] + SLICE_BYTES, side="right")) - 1)
         values = classes[data[starts[row] : starts[end]]]
         n = len(values)
-        if n > len(_POWERS):
-            powers, inverses = _powers(n, _BASE), _powers(n, _INVERSES[1])
-        else:
-            powers, inverses = _POWERS, _INVERSES
+        powers, inverses = _usual_tables(SLICE_BYTES) if n <= SLICE_BYTES else _power_tables(n)
         inside = np.zeros(n + 2, dtype=np.int8)
         inside[1:-1] = values != 0
         bounds = starts[row : end + 1] - starts[row]
