@@ -34,7 +34,7 @@ HOT_SAMPLE = 0.01
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _CONTEXT = np.uint64((1 << 48) - 1)
 
-PACKED = "bucket int, learns boolean, first bigint, words binary, counts binary, contexts binary, texts binary"
+PACKED = "bucket int, learns boolean, first bigint, n_contexts int, words binary, counts binary, contexts binary, texts binary"
 # What a partition of the model sends on, by kind, each as packed sums.
 SUMS = "kind string, " + PACKED_SUMS
 TEXT_SUMS = 5 + 2 * (DISCOUNTED + 1)  # known tokens, base logarithms, logarithms, backed off, unknown; small counts
@@ -56,6 +56,15 @@ def _sorted_in(values: np.ndarray, of: np.ndarray) -> np.ndarray:
     return np.where(of[at] == values, at, -1)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32 with all lowest bytes first, then the next ones; these compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _frequent_words(texts: DataFrame, n_buckets: int) -> dict[int, int]:
     """Words that are too frequent for one partition, with their exact training counts, and under
     0 the number of training tokens. A sample proposes the words; it has no part in the counts."""
@@ -104,14 +113,14 @@ def _dealt(texts: DataFrame, n_buckets: int, often: np.ndarray) -> DataFrame:
                 for p in np.flatnonzero(np.diff(edges)):
                     at = order[edges[p] : edges[p + 1]]
                     word, n = np.unique(token[at], return_counts=True)
-                    context = before[at] & _CONTEXT
-                    packed = np.concatenate([context.astype("<u4").view(np.uint8), (context >> np.uint64(32)).astype("<u2").view(np.uint8)])
-                    texts_ = text[at].astype("<u4").view(np.uint8).reshape(-1, 4).T.copy()
+                    # The distinct contexts, and each token's place among them.
+                    context, place = np.unique(before[at] & _CONTEXT, return_inverse=True)
+                    packed = context.astype("<u4").tobytes() + (context >> np.uint64(32)).astype("<u2").tobytes() + _planes(place)
                     rows.append(
-                        (int(p) // 2, bool(p % 2), int(ids[words.first_row]), word.tobytes(), n.astype("<u4").tobytes())
-                        + tuple(zstd.compress(x.tobytes(), asbytes=True) for x in (packed, texts_))
+                        (int(p) // 2, bool(p % 2), int(ids[words.first_row]), len(context), word.tobytes(), n.astype("<u4").tobytes())
+                        + tuple(zstd.compress(x, asbytes=True) for x in (packed, _planes(text[at])))
                     )
-                kinds = [pa.int32(), pa.bool_(), pa.int64(), *[pa.binary()] * 4]
+                kinds = [pa.int32(), pa.bool_(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=[f.split()[0] for f in PACKED.split(", ")]
                 )
@@ -124,13 +133,13 @@ def _unpacked(table: pa.Table):
     parts = [[], [], [], []]
     for row in table.to_pylist():
         n = np.frombuffer(row["counts"], "<u4")
-        total = int(n.sum())
-        context = zstd.decompress(row["contexts"], 6 * total, asbytes=True)
-        low, high = np.frombuffer(context, "<u4", total), np.frombuffer(context, "<u2", total, 4 * total)
-        text = np.frombuffer(zstd.decompress(row["texts"], 4 * total, asbytes=True), np.uint8).reshape(4, total).T.copy().view("<u4").ravel()
+        total, distinct = int(n.sum()), row["n_contexts"]
+        packed = zstd.decompress(row["contexts"], 6 * distinct + 4 * total, asbytes=True)
+        low, high = np.frombuffer(packed, "<u4", distinct), np.frombuffer(packed, "<u2", distinct, 4 * distinct)
+        context = low | high.astype(np.uint64) << np.uint64(32)
         parts[0].append(np.repeat(np.frombuffer(row["words"], np.uint64), n))
-        parts[1].append(low | high.astype(np.uint64) << np.uint64(32))
-        parts[2].append(text + np.int64(row["first"]))
+        parts[1].append(context[_from_planes(packed[6 * distinct :])])
+        parts[2].append(_from_planes(zstd.decompress(row["texts"], 4 * total, asbytes=True)) + np.int64(row["first"]))
         parts[3].append(np.full(total, row["learns"]))
     return [np.concatenate(p) for p in parts]
 
