@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.columns import utc_date
+from fundscope.functions.ordering import sum_before
 from fundscope.operators.diff import snapshot_sequence
 from fundscope.schema import SNAPSHOT_KEY
 
@@ -86,14 +87,12 @@ def load_latency(h: DataFrame) -> DataFrame:
         F.min("created_at").alias("loaded_at"),
         F.count_distinct("created_at").alias("distinct_loads"),
     )
-    order = Window.orderBy("loaded_at", "etf_code", "date_of_pull")
-    return per.select(
+    return sum_before(per, ["loaded_at", *SNAPSHOT_KEY], F.lit(1), "_loaded_before").select(
         *SNAPSHOT_KEY,
         "loaded_at",
         "distinct_loads",
         F.date_diff(utc_date("loaded_at"), "date_of_pull").cast("int").alias("days_late"),
-        # One row per snapshot; the global order runs in one task over that small table.
-        F.row_number().over(order).cast("bigint").alias("load_order"),
+        (F.col("_loaded_before") + 1).cast("bigint").alias("load_order"),
     )
 
 

@@ -171,28 +171,20 @@ def fund_stats(h: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_dates(h: DataFrame) -> DataFrame:
-    return h.select(*SNAPSHOT_KEY).distinct()
-
-
 def holdings_as_of(h: DataFrame, as_of: DateLike) -> DataFrame:
     """Every fund's latest snapshot on or before ``as_of``, all fifteen columns.
 
-    The per-fund dates come from the distinct snapshot keys (one row per snapshot), and the
-    join on the partition columns lets dynamic partition pruning skip the other snapshots.
+    The join on the partition columns lets dynamic partition pruning skip the other snapshots.
     """
-    chosen = (
-        _snapshot_dates(h.filter(F.col("date_of_pull") <= _date(as_of)))
-        .groupBy("etf_code")
-        .agg(F.max("date_of_pull").alias("date_of_pull"))
-    )
+    past = h.filter(F.col("date_of_pull") <= _date(as_of))
+    chosen = past.groupBy("etf_code").agg(F.max("date_of_pull").alias("date_of_pull"))
     return h.join(chosen, SNAPSHOT_KEY, "left_semi").select(*HOLDINGS_COLUMNS)
 
 
 def latest_holdings_all(h: DataFrame) -> DataFrame:
-    """The latest stored snapshot of every fund, all fifteen columns."""
-    chosen = _snapshot_dates(h).groupBy("etf_code").agg(F.max("date_of_pull").alias("date_of_pull"))
-    return h.join(chosen, SNAPSHOT_KEY, "left_semi").select(*HOLDINGS_COLUMNS)
+    """The latest stored snapshot of every fund, with the stored columns that ``h`` has."""
+    chosen = h.groupBy("etf_code").agg(F.max("date_of_pull").alias("date_of_pull"))
+    return h.join(chosen, SNAPSHOT_KEY, "left_semi").select(*[c for c in HOLDINGS_COLUMNS if c in h.columns])
 
 
 def top_holdings_all(h: DataFrame, n: int = 10) -> DataFrame:

@@ -42,6 +42,7 @@ from fundscope.session import materialize
 from fundscope.sources.store import HoldingsStore
 
 REPORT_COLUMNS = ["status", "reason", "rows_written"]
+FUND_GROUPS = 64  # groups of funds that a request for every fund is sent to
 
 
 def resolve_feeds(requests: DataFrame, registry: DataFrame) -> DataFrame:
@@ -52,19 +53,16 @@ def resolve_feeds(requests: DataFrame, registry: DataFrame) -> DataFrame:
     ``known`` tells whether the code is registered. One row per ``(run_id, etf_code)``
     with the run's ``pull_date`` and ``requested_at``.
 
-    The runs that ask for every fund are gathered into one scalar list (at most a few per
-    pull date, so bounded by the calendar), and every registry row is exploded over it.
-    The registry itself, which grows with the number of funds, is never collected or
-    broadcast, and no cross join is formed.
+    The registry is dealt into groups of funds, and a run that asks for every fund goes once
+    to each group, so neither side is gathered in one place.
     """
     run = ["run_id", "pull_date", "requested_at"]
+    groups = F.sequence(F.lit(0), F.lit(FUND_GROUPS - 1))
     every_fund_runs = (
-        requests.filter(F.col("etf_code").isNull())
-        .select(*run)
-        .agg(F.collect_set(F.struct(*run)).alias("_runs"))
-        .scalar()
+        requests.filter(F.col("etf_code").isNull()).select(*run).distinct().withColumn("_group", F.explode(groups))
     )
-    expanded = registry.select("etf_code", F.explode(every_fund_runs).alias("_run")).select("etf_code", "_run.*")
+    funds = registry.select("etf_code", F.pmod(F.xxhash64("etf_code"), F.lit(FUND_GROUPS)).cast("int").alias("_group"))
+    expanded = funds.join(every_fund_runs, "_group").select("etf_code", *run)
     named = requests.filter(F.col("etf_code").isNotNull()).select(*run, "etf_code")
     per_code = (
         named.unionByName(expanded)
@@ -130,15 +128,20 @@ def file_outcomes(
     return clean_feed_files(parse_feed_files(chosen, registry), max_rows, thousands)
 
 
-def _append_winners(store: HoldingsStore, decided: DataFrame, outcomes: DataFrame, loaded_at) -> None:
+def winning_rows(decided: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The cleaned rows of the files decided ``success``, as store rows without ``id`` and
+    ``created_at`` but with their ``position`` in the file."""
     winners = decided.filter(F.col("status") == "success").select("file_path", *SNAPSHOT_KEY)
     rows = (
         outcomes.join(winners, ["file_path", *SNAPSHOT_KEY], "left_semi")
         .select(*SNAPSHOT_KEY, F.inline("rows"))
         .withColumnRenamed("id", "position")
     )
-    values = [c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at", *SNAPSHOT_KEY)]
-    store.append(rows.select(*SNAPSHOT_KEY, "position", *values), loaded_at, staged=True)
+    return rows.select("position", *[c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at")])
+
+
+def _append_winners(store: HoldingsStore, decided: DataFrame, outcomes: DataFrame, loaded_at) -> None:
+    store.append(winning_rows(decided, outcomes), loaded_at, staged=True)
 
 
 def _stored_flags(candidates: DataFrame, store: HoldingsStore) -> DataFrame:

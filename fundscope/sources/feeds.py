@@ -8,8 +8,8 @@ Each file carries a preamble above its header, and the header's position differs
 (the registry's ``header_row``, 0-based among non-blank records). Spark's CSV reader can
 neither skip a per-file preamble nor bind a different header per file, so a file is parsed
 inside its own row with built-in string and array functions: split into records, pick
-the header, bind every data cell by header name. Nothing here shuffles; a file never
-leaves the task that read it, so work scales with the number of files.
+the header, bind every data cell by header name. The files are dealt out over all cores once;
+after that a file stays in its task, so work scales with the number of files.
 """
 
 from __future__ import annotations

@@ -21,10 +21,11 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundscope.functions.ordering import sum_before
 from fundscope.schema import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA, SNAPSHOT_KEY
 from fundscope.session import materialize
 
@@ -124,14 +125,14 @@ class HoldingsStore:
 
         Returns one row per written snapshot: ``etf_code, date_of_pull, rows_written``.
 
-        The input is read twice (row counts for the ids, then the rows). Unless it is
-        ``staged`` (already a written table), it is first written once to a working table
-        in the shared working folder, so both reads see the same rows and nothing is
-        computed twice.
+        The input is read several times (its dates, row counts for the ids, then the rows).
+        Unless it is ``staged`` (already a written table), it is first written once to a
+        working table in the shared working folder, so all reads see the same rows and
+        nothing is computed twice.
         """
-        pending = snapshots.join(self.snapshot_keys(snapshots), SNAPSHOT_KEY, "left_anti")
         if not staged:
-            pending = materialize(pending, "append-staging")
+            snapshots = materialize(snapshots, "append-staging")
+        pending = snapshots.join(self.snapshot_keys(snapshots), SNAPSHOT_KEY, "left_anti")
         # Written before the append, so the returned counts describe this append even when
         # read after the store has changed (one row per snapshot).
         spans = materialize(
@@ -141,15 +142,12 @@ class HoldingsStore:
             "append-spans",
         )
         counts = spans.select(*SNAPSHOT_KEY, "rows_written")
-        # Id ranges per snapshot, sized by its largest position (so ids stay unique even
-        # if positions have gaps): a running total over the table of written snapshots,
-        # one row per snapshot, small enough for the single task an unpartitioned window
-        # uses.
-        order = Window.orderBy(*SNAPSHOT_KEY).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = spans.withColumn("_offset", F.coalesce(F.sum("_span").over(order), F.lit(0)))
         total = spans.agg(F.sum("_span")).first()[0]
         if not total:
             return counts
+        # Id ranges per snapshot, sized by its largest position (so ids stay unique even
+        # if positions have gaps).
+        offsets = sum_before(spans, SNAPSHOT_KEY, "_span", "_offset")
         base_id = self.reserve_ids(int(total)) - 1
         stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         rows = pending.join(offsets.select(*SNAPSHOT_KEY, "_offset"), SNAPSHOT_KEY).select(
@@ -188,6 +186,7 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timeZone", "UTC")
         .csv(path)
     )
 
@@ -211,6 +210,7 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timeZone", "UTC")
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -19,22 +19,26 @@ fund, and per-batch outcome counts.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fundscope.functions.columns import utc_date
 from fundscope.operators.exposure import country_exposure_all
 from fundscope.operators.snapshots import latest_holdings_all
-from fundscope.plans.ingest import REPORT_COLUMNS, append_decided, decide_files, file_outcomes
-from fundscope.schema import DEFAULT_MAX_ROWS, FEED_FILES_SCHEMA, HOLDINGS_COLUMNS, SNAPSHOT_KEY
+from fundscope.plans.ingest import REPORT_COLUMNS, append_decided, decide_files, file_outcomes, winning_rows
+from fundscope.schema import DEFAULT_MAX_ROWS, FEED_FILES_SCHEMA, HOLDINGS_COLUMNS, HOLDINGS_SCHEMA, SNAPSHOT_KEY
 from fundscope.session import materialize
 from fundscope.sources.store import HoldingsStore
 
 LATEST_COLUMNS = [c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at")]
+# Which folder holds which version of the latest-holdings buckets.
+VERSION_LOG = "_versions"
 
 
 def feed_table_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -148,50 +152,65 @@ class IngestBatch:
             # Replay: reuse the decisions and re-read only the winning files.
             decided = previous
             winners = previous.filter(F.col("status") == "success").select("file_path")
-            outcomes = file_outcomes(
-                files, self.registry, files.join(winners, "file_path", "left_semi"), self.max_rows, self.thousands
-            )
+            wanted = files.join(winners, "file_path", "left_semi")
+            outcomes = materialize(file_outcomes(files, self.registry, wanted, self.max_rows, self.thousands), "file-outcomes")
         append_decided(self.store, decided, outcomes)
-        self._derived(spark, decided, batch_id)
+        self._derived(spark, decided, winning_rows(decided, outcomes), batch_id)
 
-    def _derived(self, spark: SparkSession, decided: DataFrame, batch_id: int) -> None:
+    def _derived(self, spark: SparkSession, decided: DataFrame, appended: DataFrame, batch_id: int) -> None:
         t = self.tables
-        won = decided.filter(F.col("status") == "success").select(*SNAPSHOT_KEY)
         if t.outcome_counts:
             counts = decided.groupBy("etf_code", "status").agg(
                 F.count(F.lit(1)).alias("files"), F.sum("rows_written").alias("rows_written")
             )
             _overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), t.outcome_counts, "batch_id")
-        if t.country_exposure or t.latest_holdings:
-            appended = self.store.read().join(won, SNAPSHOT_KEY, "left_semi")
-            if t.country_exposure:
-                exposure = country_exposure_all(appended).withColumn("batch_id", F.lit(batch_id))
-                _overwrite_partitions(exposure, t.country_exposure, "batch_id")
-            if t.latest_holdings:
-                self._update_latest(spark, appended)
-
-    def _update_latest(self, spark: SparkSession, appended: DataFrame) -> None:
+        if t.country_exposure:
+            exposure = country_exposure_all(appended).withColumn("batch_id", F.lit(batch_id))
+            _overwrite_partitions(exposure, t.country_exposure, "batch_id")
+        if t.latest_holdings:
+            self._update_latest(spark, appended, batch_id)
+
+    def _update_latest(self, spark: SparkSession, appended: DataFrame, batch_id: int) -> None:
         """Replace a fund's rows when a strictly later snapshot of it was appended."""
         path = self.tables.latest_holdings
-        current = _read_or_none(spark, path)
-        newest = latest_holdings_all(appended).select(*LATEST_COLUMNS)
-        if current is not None:
-            current_dates = current.groupBy("etf_code").agg(F.max("date_of_pull").alias("_current"))
-            newest = newest.join(current_dates, "etf_code", "left").filter(
-                F.col("_current").isNull() | (F.col("date_of_pull") > F.col("_current"))
-            ).drop("_current")
+        log = _read_or_none(spark, f"{path}/{VERSION_LOG}")
+        if log is not None and not log.filter(F.col("version") == batch_id).isEmpty():
+            return  # a replay of a batch whose version is complete
+        current = fund_bucket(read_latest_holdings(spark, path), self.tables.latest_buckets)
+        current_dates = current.groupBy("etf_code").agg(F.max("date_of_pull").alias("_current"))
+        newest = latest_holdings_all(appended).select(*LATEST_COLUMNS).join(current_dates, "etf_code", "left").filter(
+            F.col("_current").isNull() | (F.col("date_of_pull") > F.col("_current"))
+        ).drop("_current")
         newest = materialize(fund_bucket(newest, self.tables.latest_buckets), "latest-update")
-        if newest.limit(1).count() == 0:
+        if newest.isEmpty():
             return
-        replacement = newest
-        if current is not None:
-            touched = newest.select("fund_bucket").distinct()
-            kept = current.join(touched, "fund_bucket", "left_semi").join(
-                newest.select("etf_code").distinct(), "etf_code", "left_anti"
-            )
-            # Staged first: a folder is never overwritten while it is being read.
-            replacement = materialize(kept.unionByName(newest), "latest-buckets")
-        _overwrite_partitions(replacement, path, "fund_bucket")
+        touched = newest.select("fund_bucket").distinct()
+        kept = current.join(touched, "fund_bucket", "left_semi").join(
+            newest.select("etf_code").distinct(), "etf_code", "left_anti"
+        )
+        _add_latest_version(kept.unionByName(newest), path, batch_id)
+
+
+def _add_latest_version(rows: DataFrame, path: str, version: int) -> None:
+    """Write new versions of the buckets in ``rows`` to a folder of their own. The log names them
+    last, so a crash on the way leaves the table as it was."""
+    folder = f"v{version}-{uuid.uuid4().hex[:8]}"
+    rows.write.partitionBy("fund_bucket").parquet(f"{path}/{folder}")
+    buckets = rows.sparkSession.read.schema("fund_bucket int").parquet(f"{path}/{folder}").distinct()
+    entry = buckets.select("fund_bucket", F.lit(version).cast("bigint").alias("version"), F.lit(folder).alias("folder"))
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/{VERSION_LOG}")
+
+
+def read_latest_holdings(spark: SparkSession, path: str) -> DataFrame:
+    """The latest snapshot of every fund, from the newest version of each bucket. Older versions
+    stay in their folders; those that the log no longer needs may be deleted at any time."""
+    schema = T.StructType([HOLDINGS_SCHEMA[c] for c in LATEST_COLUMNS])
+    log = _read_or_none(spark, f"{path}/{VERSION_LOG}")
+    if log is None:
+        return spark.createDataFrame([], schema)
+    newest = log.groupBy("fund_bucket").agg(F.max_by("folder", "version").alias("folder")).collect()  # one row a bucket
+    folders = [f"{path}/{r['folder']}/fund_bucket={r['fund_bucket']}" for r in newest]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def fund_bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -216,9 +235,9 @@ def start_ingest_stream(
     filled with the latest snapshot of every fund already in the store.
     """
     spark = files_stream.sparkSession
-    if tables.latest_holdings and _read_or_none(spark, tables.latest_holdings) is None:
+    if tables.latest_holdings and _read_or_none(spark, f"{tables.latest_holdings}/{VERSION_LOG}") is None:
         initial = fund_bucket(latest_holdings_all(store.read()).select(*LATEST_COLUMNS), tables.latest_buckets)
-        _overwrite_partitions(initial, tables.latest_holdings, "fund_bucket")
+        _add_latest_version(initial, tables.latest_holdings, -1)
     writer = (
         files_stream.writeStream.foreachBatch(IngestBatch(registry, store, tables, max_rows, thousands))
         .option("checkpointLocation", checkpoint)

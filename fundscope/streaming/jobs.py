@@ -19,10 +19,10 @@ from fundscope.session import new_run_dir
 from fundscope.sources.store import HoldingsStore
 from fundscope.sources.tables import holdings_table_path, read_table
 from fundscope.streaming.ingest import (
-    LATEST_COLUMNS,
     StreamTables,
     feed_table_stream,
     landing_counts,
+    read_latest_holdings,
     start_ingest_stream,
 )
 
@@ -60,7 +60,7 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_latest_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = run_ingest_stream(spark, tables_dir)
-    return spark.read.parquet(tables.latest_holdings).select(*LATEST_COLUMNS)
+    return read_latest_holdings(spark, tables.latest_holdings)
 
 
 def stream_country_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,6 +102,8 @@ def stream_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     # lets the Parquet reader skip everything older.
     last = emitted.agg(F.max("window_start")).first()[0]
     tail = read_table(spark, tables_dir, "feed_files")
+    if not any(p.numInputRows for p in query.recentProgress) and not tail.isEmpty():
+        raise RuntimeError(f"the stream read none of the landed files in {tables_dir}")
     if last is not None:
         tail = tail.filter(F.col("landed_at") >= F.lit(last + dt.timedelta(days=1)))
     still_open = landing_counts(tail).join(

@@ -4,6 +4,7 @@ loading after a restart or a replayed batch, and the derived tables."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from fundscope.operators.exposure import country_exposure_all
@@ -17,8 +18,10 @@ from fundscope.streaming.ingest import (
     StreamTables,
     feed_table_stream,
     landing_counts,
+    read_latest_holdings,
     start_ingest_stream,
 )
+from fundscope.streaming import ingest as stream_ingest
 from tests.conftest import tables
 
 
@@ -77,7 +80,7 @@ def test_stream_with_restart_equals_backfill(spark, scratch):
     assert everything.select("id").distinct().count() == everything.count()
 
     # Derived tables: latest snapshot per fund, exposure of appended snapshots, counts.
-    latest = {tuple(r) for r in spark.read.parquet(t.latest_holdings).select(*LATEST_COLUMNS).collect()}
+    latest = {tuple(r) for r in read_latest_holdings(spark, t.latest_holdings).collect()}
     assert latest == {tuple(r) for r in latest_holdings_all(everything).select(*LATEST_COLUMNS).collect()}
     appended = everything.join(spark.read.parquet(t.report).filter("status = 'success'").select("etf_code", "date_of_pull"), ["etf_code", "date_of_pull"], "left_semi")
     exposure = {tuple(r) for r in spark.read.parquet(t.country_exposure).drop("batch_id").collect()}
@@ -104,6 +107,47 @@ def test_replayed_batch_writes_nothing_new(spark, scratch):
     assert any(r[3] == "success" for r in report)
 
 
+def test_latest_holdings_survive_a_crash_before_the_log_entry(spark, scratch, monkeypatch):
+    folder = tables("sf0.001")
+    store = HoldingsStore(spark, f"{scratch}/store", base=[holdings_table_path(folder)])
+    t = StreamTables(report=f"{scratch}/report", latest_holdings=f"{scratch}/latest")
+    body = IngestBatch(read_table(spark, folder, "fund_registry"), store, t)
+    files = read_table(spark, folder, "feed_files")
+
+    def latest():
+        return {tuple(r) for r in read_latest_holdings(spark, t.latest_holdings).collect()}
+
+    history = stream_ingest.fund_bucket(latest_holdings_all(store.read()).select(*LATEST_COLUMNS), t.latest_buckets)
+    stream_ingest._add_latest_version(history, t.latest_holdings, -1)
+    before = latest()
+    whole = stream_ingest._add_latest_version
+
+    def crash(rows, path, version):
+        rows.limit(3).write.partitionBy("fund_bucket").parquet(f"{path}/v{version}-partial")
+        raise OSError("stopped while writing")
+
+    monkeypatch.setattr(stream_ingest, "_add_latest_version", crash)
+    with pytest.raises(OSError):
+        body(files, 0)
+    assert latest() == before
+    monkeypatch.setattr(stream_ingest, "_add_latest_version", whole)
+    for _ in range(2):  # the replay, and a replay after its version was complete
+        body(files, 0)
+        assert latest() == {tuple(r) for r in latest_holdings_all(store.read()).select(*LATEST_COLUMNS).collect()} != before
+
+
+def test_run_report_counts_every_outcome(spark):
+    from fundscope.streaming import jobs as stream_jobs
+
+    folder = tables("sf0.001")
+    found = {(r.etf_code, r.status): (r.files, r.rows_written) for r in stream_jobs.stream_run_report(spark, folder).collect()}
+    expected = {}
+    for r in stream_jobs.ingest_stream(spark, folder).collect():
+        files, rows = expected.get((r.etf_code, r.status), (0, 0))
+        expected[r.etf_code, r.status] = (files + 1, rows + r.rows_written)
+    assert found == expected
+
+
 def test_landing_counts_match_batch_grouping(spark):
     folder = tables("sf0.01")
     files = read_table(spark, folder, "feed_files")
