@@ -30,6 +30,7 @@ from fundscope.session import materialize
 
 DISCOUNTED = 5  # counts up to this are discounted
 BUCKET_TEXT_BYTES = 5 << 20  # text whose words one partition holds, about
+SLICE_BYTES = 4 << 20  # larger slices repeat fewer words, so less is sent
 HOT_SAMPLE = 0.01
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _CONTEXT = np.uint64((1 << 48) - 1)
@@ -71,7 +72,7 @@ def _frequent_words(texts: DataFrame, n_buckets: int) -> dict[int, int]:
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in split_words(batch["text"], SPACE_SEPARATED):
+            for words in split_words(batch["text"], SPACE_SEPARATED, slice_bytes=SLICE_BYTES):
                 found, n = np.unique(tokens(words)[0], return_counts=True)
                 often = n > n.sum() / (8 * n_buckets)
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["word", "n"])
@@ -83,7 +84,7 @@ def _frequent_words(texts: DataFrame, n_buckets: int) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, held = 0, np.zeros(len(often) + 1, np.int64)
         for batch in batches:
-            for words in split_words(batch["text"], SPACE_SEPARATED):
+            for words in split_words(batch["text"], SPACE_SEPARATED, slice_bytes=SLICE_BYTES):
                 token = tokens(words)[0]
                 total += len(token)
                 held += np.bincount(_sorted_in(token, often) + 1, minlength=len(held))
@@ -101,7 +102,7 @@ def _dealt(texts: DataFrame, n_buckets: int, often: np.ndarray) -> DataFrame:
         zstd = pa.Codec("zstd", 1)
         for batch in batches:
             learns, ids = batch["learns"].to_numpy(zero_copy_only=False), batch["text_id"].to_numpy()
-            for words in split_words(batch["text"], SPACE_SEPARATED):
+            for words in split_words(batch["text"], SPACE_SEPARATED, slice_bytes=SLICE_BYTES):
                 token, before, text = tokens(words)
                 own = learns[words.first_row : words.first_row + len(words.counts)][text]
                 # A frequent word's occurrences are spread by the word before.
@@ -285,7 +286,7 @@ def score_texts(documents: DataFrame, learns: Column, key: str = "doc_id") -> Da
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in split_words(batch["text"], SPACE_SEPARATED):
+            for words in split_words(batch["text"], SPACE_SEPARATED, slice_bytes=SLICE_BYTES):
                 part = batch.select([key, "learns", "text_id"]).slice(words.first_row, len(words.counts))
                 yield part.append_column("n_tokens", pa.array(words.counts + 1, pa.int64()))
 

@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20  # texts are processed in slices of about this size; a longer text is a slice of its own
+SLICE_BYTES = 2 << 20  # texts are processed in slices of about this size; a longer text is a slice of its own
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -87,16 +87,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, np.uint8)
 
 
-def split_words(column: pa.Array, classes: np.ndarray, stem_bytes: int = 0) -> Iterator[Words]:
+def split_words(column: pa.Array, classes: np.ndarray, stem_bytes: int = 0, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
     """The words of every text of ``column``, in slices of consecutive texts; with
     ``stem_bytes``, also hashes of each word's first so many bytes."""
     starts, data = text_bytes(column)
     row = 0
     while row < len(starts) - 1:
-        end = max(row + 1, int(np.searchsorted(starts, starts[row] + SLICE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(starts, starts[row] + slice_bytes, side="right")) - 1)
         values = classes[data[starts[row] : starts[end]]]
         n = len(values)
-        powers, inverses = _usual_tables(SLICE_BYTES) if n <= SLICE_BYTES else _power_tables(n)
+        powers, inverses = _usual_tables(slice_bytes) if n <= slice_bytes else _power_tables(n)
         inside = np.zeros(n + 2, dtype=np.int8)
         inside[1:-1] = values != 0
         bounds = starts[row : end + 1] - starts[row]
