@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,12 +26,23 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd labe
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 LEFT_OUT = set(
-    "aside button canvas dialog footer form head iframe menu nav noscript object option script select style svg template textarea title".split()
+    "aside button canvas dialog footer iframe menu nav noscript object option script select style svg template textarea title".split()
 )
+# Elements left out as well, but which may hold the whole page: one form around everything, a head without an end tag.
+MAY_FRAME = {"form", "head"}
 # Words in an element's class or id that mark text around an article.
 AROUND = re.compile(
     r"(?i)(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)($|[\s_-])"
 )
+# Class names that tell of a layout (no-sidebar, with-sidebar), and headers of an article.
+LAYOUT = re.compile(r"(?i)(?<!\S)(no|with|without|has|have)[_-]\S*|\b(entry|post|article|story|content)[_-]+header\b")
+HEADER = re.compile(r"(?i)(?<![^\s_-])header(?![^\s_-])")
+COMMENT = re.compile(r"(?i)(?<![^\s_-])comments?(?![^\s_-])")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Shares of a page's words from which a left-out element is the page's frame, when no element names itself the article.
+FRAME_SHARE, NAMED_FRAME_SHARE = 0.5, 0.9
+# Least size of the page's own article, as a share of the article text at the depth that has most.
+ARTICLE_SHARE = 0.1
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|title|textarea|noscript|template)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)|<[!?][^>]*(?:>|$)|([^<]+|<)",
     re.S | re.I,
@@ -38,36 +50,104 @@ _TOKEN = re.compile(
 _NAMED = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 
+def stands_around(tag: str, named: str, article: bool) -> bool:
+    """Whether an element's class and id mark its text as standing around an article.
+    ``article`` says whether the element lies in one, where a header is the article's own."""
+    if not AROUND.search(named) or tag in ("html", "body"):
+        return False
+    named = LAYOUT.sub(" ", named)
+    if article or tag in HEADINGS:
+        named = HEADER.sub(" ", named)
+    return bool(AROUND.search(named))
+
+
+class Element:
+    """An element of a page, with what decides whether its text is left out."""
+
+    __slots__ = ("tag", "kind", "parent", "article", "never", "around", "comment", "depth", "words", "out")
+
+    def __init__(self, tag: str, named: str = "", parent: "Element | None" = None):
+        up = parent or self
+        if parent is None:
+            self.article = self.never = self.comment = self.out = False
+            self.depth = 0
+        self.tag, self.parent, self.words = tag, parent, 0
+        self.kind = f"{tag}.{named}" if named else tag
+        # Left out unless it frames the article.
+        self.around = tag in MAY_FRAME or stands_around(tag, named, up.article)
+        self.depth = up.depth + self.around
+        self.comment = up.comment or self.around and bool(COMMENT.search(named))
+        # Left out whatever it frames; only the page's main element ends that.
+        self.never = tag in LEFT_OUT or up.never and tag != "main"
+        self.article = up.article or tag in ("article", "main")
+
+
+def _leave_out(elements: list[Element], texts: list[tuple[Element, str]]) -> None:
+    """Set ``out`` of each element; parents come before their children.
+
+    An element that stands around articles by its name, or is a form, is kept if it frames the
+    page's article. That is the article text with the fewest such elements around it, so teasers
+    in a list of related pages do not count beside the article. On a page where no element names
+    itself the article, a frame is an element that holds most of the page's words."""
+    if any(e.around for e in elements):
+        levels: Counter[int] = Counter()
+        for e, text in texts:
+            if not e.never and not e.comment:
+                n = len(text.split())
+                e.words += n
+                if e.article:
+                    levels[e.depth] += n
+        most = max(levels.values(), default=0)
+        if most:
+            level = min(d for d, n in levels.items() if n >= ARTICLE_SHARE * most)
+            for e in elements:
+                if not e.article or e.depth != level:
+                    e.words = 0
+        for e in reversed(elements[1:]):
+            e.parent.words += e.words
+        for e in elements:
+            share = 0 if most else FRAME_SHARE if e.tag in MAY_FRAME else NAMED_FRAME_SHARE
+            if e.words > share * elements[0].words:
+                e.around = False
+    for e in elements[1:]:
+        # What an element of LEFT_OUT leaves out is passed on by ``never``.
+        e.around = e.around or e.parent.around
+        e.out = e.never or e.around
+
+
 def tokens(page: str) -> Iterator[tuple[str | None, str, str, bool, bool]]:
     """The page's tags and texts in order: ``tag, kind of element, text, article, left out``.
 
     A text has no tag; its kind is that of the innermost element which is not inline. The last
     two say whether the token lies in an element that names itself the article, and whether it lies in one
-    whose text is never part of an article."""
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    whose text is not part of an article."""
+    root = Element("")
+    open_, elements = [root], [root]
+    found: list[tuple[str | None, str, str, Element]] = []
     for m in _TOKEN.finditer(page):
         text = m[5]
         if text is not None:
-            _, kind, article, out = open_[-1]
-            yield None, kind, text, article, out
+            found.append((None, open_[-1].kind, text, open_[-1]))
             continue
         tag = (m[3] or "").lower()
         if not tag:
             continue
         if tag in INLINE or tag in VOID:
-            yield tag, tag, "", open_[-1][2], open_[-1][3]
+            found.append((tag, tag, "", open_[-1]))
         elif m[2]:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
+            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), 0)
             if depth:
-                kind = open_[depth][1]
+                kind = open_[depth].kind
                 del open_[depth:]
-                yield tag, kind, "", open_[-1][2], open_[-1][3]
+                found.append((tag, kind, "", open_[-1]))
         else:
-            named = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4]))
-            kind = f"{tag}.{named}" if named else tag
-            _, _, article, out = open_[-1]
-            yield tag, kind, "", article, out
-            open_.append((tag, kind, article or tag in ("article", "main"), out or tag in LEFT_OUT or bool(AROUND.search(named))))
+            element = Element(tag, " ".join(a or b or c for a, b, c in _NAMED.findall(m[4])), open_[-1])
+            found.append((tag, element.kind, "", open_[-1]))
+            open_.append(element)
+            elements.append(element)
+    _leave_out(elements, [(e, text) for tag, _, text, e in found if tag is None])
+    for tag, kind, text, e in found:
+        yield tag, kind, text, e.article, e.out
 
 
 def learn_weights(pages: DataFrame) -> dict[str, float]:
