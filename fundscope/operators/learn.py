@@ -6,6 +6,9 @@ Spark ML), never by pulling the history to one machine.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,34 +100,59 @@ def sector_imputation(h: DataFrame) -> DataFrame:
 
 # ---- yield anomalies ------------------------------------------------------------------
 
-# Modified z-score of Iglewicz and Hoaglin: 0.6745 * (x - median) / MAD, flagged above 3.5.
+# Modified z-score of Iglewicz and Hoaglin, flagged above 3.5: 0.6745 * (x - median) / MAD, or
+# (x - median) / (1.253314 * mean absolute deviation) where the MAD is 0.
 MAD_SCALE = 0.6745
+MEAN_AD_SCALE = 1.253314
 ANOMALY_Z = 3.5
 
+# Peer groups, closest first. A yield is judged by the first one that can judge it.
+PEER_GROUPS = {"country": ["date_of_pull", "location"], "date": ["date_of_pull"], "history": []}
+
+
+def _peer_statistics(rows: DataFrame, cols: list[str], name: str, min_peers: int) -> DataFrame:
+    """One row per peer group that can judge a yield (enough yields, not all equal): its
+    ``cols`` and a struct called ``name``."""
+    medians = rows.groupBy(*cols).agg(
+        F.percentile_approx("ytm_pct", 0.5, 10_000).alias("peer_median"), F.count(F.lit(1)).alias("peers")
+    )
+    dev = F.abs(F.col("ytm_pct") - F.col("peer_median"))
+    both = rows.join(medians, cols) if cols else rows.crossJoin(F.broadcast(medians))
+    spread = both.groupBy(*cols, "peer_median", "peers").agg(
+        F.percentile_approx(dev, 0.5, 10_000).alias("peer_mad"), F.avg(dev).alias("mean_ad")
+    )
+    stats = F.struct("peer_median", "peer_mad", "mean_ad", "peers", F.lit(name).alias("peer_group"))
+    return spread.filter((F.col("peers") >= min_peers) & (F.col("mean_ad") > 0)).select(*cols, stats.alias(name))
+
 
 def yield_anomalies(h: DataFrame, min_peers: int = 5, threshold: float = ANOMALY_Z) -> DataFrame:
-    """Stored yields far from those of comparable bonds on the same date.
+    """Stored yields far from those of comparable bonds.
 
     Peers are the rows of the same pull date and country with a yield, across all funds.
-    Their median and median absolute deviation (both sketch-based percentiles, merged
-    across tasks, so a crowded country costs no more) give each yield a robust z-score;
-    rows scoring above ``threshold`` in groups of at least ``min_peers`` are returned with
-    the peer statistics. A group whose deviation is zero flags nothing.
+    Where these are fewer than ``min_peers`` or all equal, or the row has no country, the
+    peers are all yields of the date, and failing that the whole history; ``peer_group``
+    tells which. The peers' median and median absolute deviation (both sketch-based
+    percentiles, merged across tasks, so a crowded country costs no more) give each yield
+    a robust z-score; where at least half of the peers are equal and that deviation is 0,
+    the mean absolute deviation takes its place. Rows scoring above ``threshold`` are
+    returned with the peer statistics.
     """
-    keyed = h.filter(F.col("ytm_pct").isNotNull() & F.col("location").isNotNull())
-    group = ["date_of_pull", "location"]
-    medians = keyed.groupBy(*group).agg(
-        F.percentile_approx("ytm_pct", 0.5, 10_000).alias("peer_median"), F.count(F.lit(1)).alias("peers")
-    )
-    dev = keyed.join(medians, group).withColumn("_dev", F.abs(F.col("ytm_pct") - F.col("peer_median")))
-    mads = dev.groupBy(*group).agg(F.percentile_approx("_dev", 0.5, 10_000).alias("peer_mad"))
-    scored = dev.join(mads, group).withColumn(
+    rows = h.filter(F.col("ytm_pct").isNotNull())
+    scored = rows
+    for name, cols in PEER_GROUPS.items():
+        known = [F.col(c).isNotNull() for c in cols]
+        stats = _peer_statistics(rows.filter(reduce(and_, known, F.lit(True))), cols, name, min_peers)
+        scored = scored.join(stats, cols, "left") if cols else scored.join(F.broadcast(stats), how="left")
+    off = F.col("ytm_pct") - F.col("peer_median")
+    scored = scored.withColumn("_peers", F.coalesce(*PEER_GROUPS)).select("*", "_peers.*").withColumn(
         "robust_z",
-        F.when(F.col("peer_mad") > 0, F.lit(MAD_SCALE) * (F.col("ytm_pct") - F.col("peer_median")) / F.col("peer_mad")),
+        F.when(F.col("peer_mad") > 0, F.lit(MAD_SCALE) * off / F.col("peer_mad")).otherwise(
+            off / (F.lit(MEAN_AD_SCALE) * F.col("mean_ad"))
+        ),
     )
-    return scored.filter((F.col("peers") >= min_peers) & (F.abs("robust_z") > threshold)).select(
+    return scored.filter(F.abs("robust_z") > threshold).select(
         "id", "etf_code", "date_of_pull", "ticker", "name", "location", "ytm_pct", "peer_median", "peer_mad",
-        "robust_z", "peers",
+        "robust_z", "peers", "peer_group",
     )
 
 

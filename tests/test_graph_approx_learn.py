@@ -144,26 +144,72 @@ def test_sector_imputation_held_out_accuracy(spark):
     assert all(r.predicted_sector in seen and 0.0 <= r.confidence <= 1.0 for r in out)
 
 
-def test_yield_anomalies_agree_with_exact_statistics(spark):
-    h = read_table(spark, tables("sf0.01"), "fund_holdings")
-    groups = defaultdict(list)
-    for r in h.filter("ytm_pct IS NOT NULL AND location IS NOT NULL").collect():
-        groups[(r.date_of_pull, r.location)].append((r.id, r.ytm_pct))
+def _exact_anomalies(rows):
+    """Ids of unusual yields with their peer group, by exact statistics in plain Python."""
 
     def lower_median(values):
         s = sorted(values)
         return s[math.ceil(0.5 * len(s)) - 1]
 
+    keys = {
+        "country": lambda r: (r.date_of_pull, r.location) if r.location is not None else None,
+        "date": lambda r: r.date_of_pull,
+        "history": lambda r: "all",
+    }
+    rows = [r for r in rows if r.ytm_pct is not None]
+    stats = {}
+    for level, key in keys.items():
+        groups = defaultdict(list)
+        for r in rows:
+            if key(r) is not None:
+                groups[key(r)].append(r.ytm_pct)
+        for k, yields in groups.items():
+            med = lower_median(yields)
+            devs = [abs(y - med) for y in yields]
+            if len(yields) >= 5 and any(devs):
+                mad = lower_median(devs)
+                stats[level, k] = med, mad / 0.6745 if mad else 1.253314 * sum(devs) / len(devs)
     expected = set()
-    for members in groups.values():
-        if len(members) < 5:
-            continue
-        med = lower_median([y for _, y in members])
-        mad = lower_median([abs(y - med) for _, y in members])
-        if mad > 0:
-            expected.update(i for i, y in members if abs(0.6745 * (y - med) / mad) > 3.5)
-    got = {r.id for r in learn.yield_anomalies(h).collect()}
-    assert got == expected
+    for r in rows:
+        level = next((lv for lv in keys if (lv, keys[lv](r)) in stats), None)
+        if level:
+            med, scale = stats[level, keys[level](r)]
+            if abs(r.ytm_pct - med) / scale > 3.5:
+                expected.add((r.id, level))
+    return expected
+
+
+def test_yield_anomalies_agree_with_exact_statistics(spark):
+    h = read_table(spark, tables("sf0.01"), "fund_holdings")
+    got = {(r.id, r.peer_group) for r in learn.yield_anomalies(h).collect()}
+    assert got == _exact_anomalies(h.collect())
+
+
+def test_every_yield_is_compared_with_some_peers(spark):
+    # Made-up yields: (date, country, yields).
+    groups = [
+        ("2025-01-01", "Peru", [5.0, 5.1, 5.2, 4.9, 4.8, 5.0, 5.3]),
+        ("2025-01-01", "Chile", [4.0] * 8 + [4.1, 95.0]),  # one bond in many funds, and an outlier
+        ("2025-01-01", "Oman", [5.2, 80.0]),  # few yields
+        ("2025-01-01", "Togo", [70.0] * 5),  # nothing but one bond
+        ("2025-01-01", None, [5.0, 60.0]),
+        ("2025-01-02", "Peru", [90.0, 5.0]),  # few yields on the date
+    ]
+    rows = [(d, c, y) for d, c, yields in groups for y in yields]
+    h = spark.createDataFrame(
+        [(i, "F", d, "T", "N", c, y) for i, (d, c, y) in enumerate(rows)],
+        "id bigint, etf_code string, date_of_pull string, ticker string, name string, location string, ytm_pct double",
+    )
+    found = learn.yield_anomalies(h).collect()
+    assert {(r.location, r.ytm_pct, r.peer_group) for r in found} == {
+        ("Chile", 95.0, "country"),
+        ("Oman", 80.0, "date"),
+        ("Togo", 70.0, "date"),
+        (None, 60.0, "date"),
+        ("Peru", 90.0, "history"),
+    }
+    assert {(r.id, r.peer_group) for r in found} == _exact_anomalies(h.collect())
+    assert learn.yield_anomalies(h.filter("ytm_pct = 70")).count() == 0
 
 
 def _auc(pairs):
