@@ -27,11 +27,13 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
+        self.repeated = len(np.unique(ids)) < len(ids)
         self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()  # ascending, by dimension
         self.sorted = np.sort(vectors, axis=0).T.copy()
 
     def top(self, query: np.ndarray, own: int | None, k: int) -> list[tuple[int, int]]:
-        """The k highest ``(score, id)``, ties to the smaller id, without the vector ``own``."""
+        """The k highest ``(score, id)``, ties to the smaller id, without the id ``own``.
+        An id with several vectors counts once, with its best score."""
         n = len(self.ids)
         dims = np.flatnonzero(query)
         if not len(dims):
@@ -50,13 +52,22 @@ class SortedLists:
             scores = np.concatenate([scores, self.vectors[fresh] @ query])
             at = np.where(up, self.sorted[dims, n - end], self.sorted[dims, end - 1])
             depth, step = end, step * 2
-            # One more than k, as the query's own vector may be among them. A tie could still go to a smaller id.
-            if len(scores) > k and at @ query[dims] < np.partition(scores, -k - 1)[-k - 1]:
+            # One more id than k, as the query's own may be among them. A tie could still go to a smaller id.
+            each = self._by_id(self.ids[met], scores)[1]
+            if len(each) > k and at @ query[dims] < np.partition(each, -k - 1)[-k - 1]:
                 break
         return self._best(met, scores, own, k)
 
+    def _by_id(self, ids, scores):
+        """Each id once, with its best score."""
+        if not self.repeated:
+            return ids, scores
+        order = np.lexsort((-scores, ids))
+        ids, first = np.unique(ids[order], return_index=True)
+        return ids, scores[order][first]
+
     def _best(self, met, scores, own, k):
-        ids = self.ids[met]
+        ids, scores = self._by_id(self.ids[met], scores)
         if own is not None:
             ids, scores = ids[ids != own], scores[ids != own]
         best = np.lexsort((ids, -scores))[:k]
@@ -72,12 +83,13 @@ def quantized(embedding: Column) -> Column:
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
-    """For each row of ``vectors`` (``vec_id``, ``embedding``) where ``is_query`` holds, the
-    ``k`` best other rows by integer inner product: ``query_id, rank, vec_id, score``.
+    """For each id of ``vectors`` (``vec_id``, ``embedding``) with a row where ``is_query`` holds,
+    the ``k`` best other ids by integer inner product: ``query_id, rank, vec_id, score``.
 
     All vectors must have the same length. Vectors that are null or hold a null or non-finite
     component take no part. Ties go to the smaller id. Rows without an id take no part. Fewer
-    than ``k`` other rows give fewer results.
+    than ``k`` other ids give fewer results. Repeated rows count once; if the rows of an id
+    differ, the best score between any row of the query and any row of the other id counts.
     """
     usable = vectors.select("vec_id", quantized(F.col("embedding")).alias("v"), is_query.alias("asks")).filter(
         F.col("v").isNotNull() & F.col("vec_id").isNotNull()
@@ -106,12 +118,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         found = []
         if not asks.all():
             lists = SortedLists(ids[~asks], rows[~asks])
-            for own, query in zip(ids[asks].tolist(), rows[asks]):
+            queries = {(own, query.tobytes()): query for own, query in zip(ids[asks].tolist(), rows[asks])}
+            for (own, _), query in queries.items():
                 found += [(own, vec, score) for score, vec in lists.top(query, own, k)]
         query_id, vec_id, score = (np.array([f[i] for f in found], dtype=np.int64) for i in range(3))
         return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
 
     best = placed.select("cell", "vec_id", "v", "asks").groupBy("cell").applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    # Dealt by query once, for both the best score of each id and the ranking.
+    best = best.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = best.withColumn(
         "rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     )
