@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.columns import parse_number
 from fundscope.schema import (
-    DEFAULT_MAX_ROWS,
     KNOWN_HEADERS,
     MEASURE_HEADERS,
     RAW_COLUMNS,
@@ -108,10 +107,10 @@ def drop_zero_weight(records: DataFrame, thousands: str | None = None) -> DataFr
     return records.filter(~is_zero_weight(thousands=thousands))
 
 
-def cap_rows(records: DataFrame, max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
+def cap_rows(records: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Keep the first ``max_rows`` records of each file in file order; adds ``kept_rank``.
 
-    ``None`` lifts the cap. The rank is a per-file window, so rows of one file meet in one
+    ``None``, the default, keeps all. The rank is a per-file window, so rows of one file meet in one
     task; a file holds at most a few thousand records.
     """
     _check_max_rows(max_rows)
@@ -179,7 +178,7 @@ def add_row_metadata(cleaned: DataFrame, loaded_at: dt.datetime | None = None) -
 
 
 def clean_holdings(
-    records: DataFrame, max_rows: int | None = DEFAULT_MAX_ROWS, thousands: str | None = None
+    records: DataFrame, max_rows: int | None = None, thousands: str | None = None
 ) -> DataFrame:
     """The whole cleaning chain over scanned records: one row per surviving record, named
     as the store's columns, keyed by ``(file_path, row_pos)``."""
@@ -190,7 +189,7 @@ def clean_holdings(
 
 
 def rejected_feed_records(
-    records: DataFrame, max_rows: int | None = DEFAULT_MAX_ROWS, thousands: str | None = None
+    records: DataFrame, max_rows: int | None = None, thousands: str | None = None
 ) -> DataFrame:
     """Every record of a weighted file that cleaning removes, with the first rule that
     removed it: ``zero_weight``, ``over_cap`` or ``sparse``."""
@@ -226,7 +225,7 @@ FILE_STATUS_DUPLICATE = "duplicate_key"
 
 
 def clean_feed_files(
-    parsed: DataFrame, max_rows: int | None = DEFAULT_MAX_ROWS, thousands: str | None = None
+    parsed: DataFrame, max_rows: int | None = None, thousands: str | None = None
 ) -> DataFrame:
     """Clean every parsed file inside its own row and judge it.
 
@@ -284,7 +283,7 @@ def clean_feed_files(
     )
 
 
-def cleaned_rows(parsed: DataFrame, max_rows: int | None = DEFAULT_MAX_ROWS, thousands: str | None = None) -> DataFrame:
+def cleaned_rows(parsed: DataFrame, max_rows: int | None = None, thousands: str | None = None) -> DataFrame:
     """Every surviving record of every weighted file as a store row, from the fused
     per-file cleaning: the rows of :func:`clean_holdings` plus ``id``, without a
     shuffle."""

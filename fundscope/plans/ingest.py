@@ -36,7 +36,7 @@ from fundscope.operators.cleaning import (
     FILE_STATUS_DUPLICATE,
     clean_feed_files,
 )
-from fundscope.schema import DEFAULT_MAX_ROWS, HOLDINGS_COLUMNS, SNAPSHOT_KEY, STATUSES
+from fundscope.schema import HOLDINGS_COLUMNS, SNAPSHOT_KEY, STATUSES
 from fundscope.sources.feeds import parse_feed_files
 from fundscope.session import materialize
 from fundscope.sources.store import HoldingsStore
@@ -155,7 +155,7 @@ def daily_ingest(
     files: DataFrame,
     store: HoldingsStore,
     report_path: str,
-    max_rows: int | None = DEFAULT_MAX_ROWS,
+    max_rows: int | None = None,
     thousands: str | None = None,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
@@ -197,7 +197,7 @@ def decide_files(
     files: DataFrame,
     registry: DataFrame,
     store: HoldingsStore,
-    max_rows: int | None = DEFAULT_MAX_ROWS,
+    max_rows: int | None = None,
     thousands: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Decide landed files against the store, in landing order (then path).
@@ -232,7 +232,7 @@ def backfill_ingest(
     registry: DataFrame,
     store: HoldingsStore,
     report_path: str | None = None,
-    max_rows: int | None = DEFAULT_MAX_ROWS,
+    max_rows: int | None = None,
     thousands: str | None = None,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
@@ -255,7 +255,7 @@ def append_snapshots(
     files: DataFrame,
     registry: DataFrame,
     store: HoldingsStore,
-    max_rows: int | None = DEFAULT_MAX_ROWS,
+    max_rows: int | None = None,
     thousands: str | None = None,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
@@ -306,7 +306,7 @@ def ingest_pull_date(
     etf_codes: list[str] | None = None,
     run_id: int = 0,
     requested_at: dt.datetime | None = None,
-    max_rows: int | None = DEFAULT_MAX_ROWS,
+    max_rows: int | None = None,
     thousands: str | None = None,
 ) -> DataFrame:
     """One ingest run for one pull date (default: today, UTC): every registered fund, or only ``etf_codes``

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundscope.operators import approx, cleaning, diff, exposure, graph, history, landing, learn, quality, snapshots
 from fundscope.plans import ingest
-from fundscope.schema import HOLDINGS_SCHEMA
+from fundscope.schema import HOLDINGS_SCHEMA, JOB_MAX_ROWS
 from fundscope.session import new_run_dir
 from fundscope.sources import feeds
 from fundscope.sources.store import HoldingsStore, export_csv as write_csv, load_holdings as read_store, read_csv_export
@@ -257,7 +257,7 @@ def drop_zero_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def cap_rows(spark: SparkSession, tables_dir: str, max_rows: int | None = 1000) -> DataFrame:
+def cap_rows(spark: SparkSession, tables_dir: str, max_rows: int | None = JOB_MAX_ROWS) -> DataFrame:
     return cleaning.cap_rows(cleaning.drop_zero_weight(_weighted(spark, tables_dir)), max_rows).select(
         "file_path", "row_pos", "kept_rank"
     )
@@ -280,19 +280,19 @@ def stamp_snapshot(spark: SparkSession, tables_dir: str, pull_date=None) -> Data
 
 
 def drop_sparse_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    capped = cleaning.cap_rows(cleaning.drop_zero_weight(_weighted(spark, tables_dir)))
+    capped = cleaning.cap_rows(cleaning.drop_zero_weight(_weighted(spark, tables_dir)), JOB_MAX_ROWS)
     return cleaning.drop_sparse_rows(cleaning.conform_schema(capped)).select(
         "file_path", "row_pos", "non_null", "n_columns"
     )
 
 
-def _cleaned(spark: SparkSession, tables_dir: str, max_rows: int | None = 1000) -> DataFrame:
+def _cleaned(spark: SparkSession, tables_dir: str, max_rows: int | None = JOB_MAX_ROWS) -> DataFrame:
     """Cleaned rows from the fused per-file path (no shuffle beyond spreading files)."""
     parsed = feeds.parse_feed_files(_t(spark, tables_dir, "feed_files"), _t(spark, tables_dir, "fund_registry"))
     return cleaning.cleaned_rows(parsed, max_rows)
 
 
-def clean_holdings(spark: SparkSession, tables_dir: str, max_rows: int | None = 1000) -> DataFrame:
+def clean_holdings(spark: SparkSession, tables_dir: str, max_rows: int | None = JOB_MAX_ROWS) -> DataFrame:
     return _cleaned(spark, tables_dir, max_rows).select(
         "file_path", "row_pos", "etf_code", "date_of_pull", *cleaning.CLEAN_VALUE_COLUMNS
     )
@@ -304,7 +304,7 @@ def add_row_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def rejected_feed_records(spark: SparkSession, tables_dir: str, max_rows: int | None = 1000) -> DataFrame:
+def rejected_feed_records(spark: SparkSession, tables_dir: str, max_rows: int | None = JOB_MAX_ROWS) -> DataFrame:
     return cleaning.rejected_feed_records(_records(spark, tables_dir), max_rows)
 
 
@@ -330,6 +330,7 @@ def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "feed_files"),
         _fresh_store(spark, tables_dir),
         new_run_dir(spark, "daily-report"),
+        max_rows=JOB_MAX_ROWS,
     )
 
 
@@ -343,12 +344,16 @@ def backfill_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "fund_registry"),
         _fresh_store(spark, tables_dir),
         new_run_dir(spark, "backfill-report"),
+        max_rows=JOB_MAX_ROWS,
     )
 
 
 def append_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.append_snapshots(
-        _t(spark, tables_dir, "feed_files"), _t(spark, tables_dir, "fund_registry"), _fresh_store(spark, tables_dir)
+        _t(spark, tables_dir, "feed_files"),
+        _t(spark, tables_dir, "fund_registry"),
+        _fresh_store(spark, tables_dir),
+        max_rows=JOB_MAX_ROWS,
     )
 
 

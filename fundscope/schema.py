@@ -134,8 +134,9 @@ NULL_TOKENS = [
     "-1.#QNAN",
 ]
 
-# Maximum holdings kept per feed file, in file order, after zero weights are removed.
-DEFAULT_MAX_ROWS = 1000
+# Holdings that the ready-made jobs keep per feed file, in file order, after zero weights are
+# removed. Library functions keep all unless told otherwise.
+JOB_MAX_ROWS = 1000
 
 # Outcome vocabulary of the ingest reports.
 STATUSES = ["success", "skipped", "failed"]

@@ -32,7 +32,7 @@ from fundscope.functions.columns import utc_date
 from fundscope.operators.exposure import country_exposure_all
 from fundscope.operators.snapshots import latest_holdings_all
 from fundscope.plans.ingest import REPORT_COLUMNS, append_decided, decide_files, file_outcomes, winning_rows
-from fundscope.schema import DEFAULT_MAX_ROWS, FEED_FILES_SCHEMA, HOLDINGS_COLUMNS, HOLDINGS_SCHEMA, SNAPSHOT_KEY
+from fundscope.schema import FEED_FILES_SCHEMA, HOLDINGS_COLUMNS, HOLDINGS_SCHEMA, SNAPSHOT_KEY
 from fundscope.session import materialize
 from fundscope.sources.store import HoldingsStore
 
@@ -110,7 +110,7 @@ class IngestBatch:
         registry: DataFrame,
         store: HoldingsStore,
         tables: StreamTables,
-        max_rows: int | None = DEFAULT_MAX_ROWS,
+        max_rows: int | None = None,
         thousands: str | None = None,
     ):
         self.registry = registry
@@ -225,7 +225,7 @@ def start_ingest_stream(
     checkpoint: str,
     tables: StreamTables,
     available_now: bool = True,
-    max_rows: int | None = DEFAULT_MAX_ROWS,
+    max_rows: int | None = None,
     thousands: str | None = None,
 ) -> StreamingQuery:
     """Start the checkpointed ingest stream. With ``available_now`` it processes what has

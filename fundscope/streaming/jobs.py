@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.plans.ingest import REPORT_COLUMNS
-from fundscope.schema import SNAPSHOT_KEY
+from fundscope.schema import JOB_MAX_ROWS, SNAPSHOT_KEY
 from fundscope.session import new_run_dir
 from fundscope.sources.store import HoldingsStore
 from fundscope.sources.tables import holdings_table_path, read_table
@@ -47,6 +47,7 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str) -> StreamTables:
         store,
         f"{run}/checkpoint",
         tables,
+        max_rows=JOB_MAX_ROWS,
     )
     query.awaitTermination()
     return tables

@@ -146,14 +146,14 @@ def test_fused_cleaning_equals_row_operators(spark, scale):
     files = read_table(spark, folder, "feed_files")
     registry = read_table(spark, folder, "fund_registry")
     records = scan_feed_files(files, registry)
-    row_level = cleaning.add_row_metadata(cleaning.clean_holdings(records)).drop("created_at", "etf_code", "date_of_pull")
-    fused = cleaning.cleaned_rows(parse_feed_files(files, registry)).drop("etf_code", "date_of_pull")
+    row_level = cleaning.add_row_metadata(cleaning.clean_holdings(records, 1000)).drop("created_at", "etf_code", "date_of_pull")
+    fused = cleaning.cleaned_rows(parse_feed_files(files, registry), 1000).drop("etf_code", "date_of_pull")
     a = sorted(tuple(r) for r in row_level.select(*fused.columns).collect())
     b = sorted(tuple(r) for r in fused.collect())
     assert a == b
     # Every weighted record is either kept or rejected, exactly once.
     weighted = cleaning.with_weight_header(records).select("file_path", "row_pos")
-    kept = cleaning.clean_holdings(records).select("file_path", "row_pos")
-    rejected = cleaning.rejected_feed_records(records).select("file_path", "row_pos")
+    kept = cleaning.clean_holdings(records, 1000).select("file_path", "row_pos")
+    rejected = cleaning.rejected_feed_records(records, 1000).select("file_path", "row_pos")
     assert kept.join(rejected, ["file_path", "row_pos"]).count() == 0
     assert sorted(weighted.collect()) == sorted(kept.union(rejected).collect())

@@ -68,14 +68,14 @@ def test_clean_holdings_and_ids(both):
     records, kept, _, _ = both
     got = {
         (r.file_path, r.row_pos): (r.id, {c: r[c] for c in cleaning.CLEAN_VALUE_COLUMNS})
-        for r in cleaning.add_row_metadata(cleaning.clean_holdings(records)).collect()
+        for r in cleaning.add_row_metadata(cleaning.clean_holdings(records, 1000)).collect()
     }
     assert got == kept
 
 
 def test_rejected_records(both):
     records, _, rejected, _ = both
-    got = {(r.file_path, r.row_pos): r.reason for r in cleaning.rejected_feed_records(records).collect()}
+    got = {(r.file_path, r.row_pos): r.reason for r in cleaning.rejected_feed_records(records, 1000).collect()}
     assert got == rejected
 
 
@@ -85,14 +85,14 @@ def test_zero_weight_and_cap_steps(both):
     not_zero = {(r.file_path, r.row_pos) for r in cleaning.drop_zero_weight(weighted).collect()}
     zero = {k for k, v in rejected.items() if v == "zero_weight"}
     assert not_zero == (set(kept) | set(rejected)) - zero
-    capped = {(r.file_path, r.row_pos) for r in cleaning.cap_rows(cleaning.drop_zero_weight(weighted)).collect()}
+    capped = {(r.file_path, r.row_pos) for r in cleaning.cap_rows(cleaning.drop_zero_weight(weighted), 1000).collect()}
     assert capped == not_zero - {k for k, v in rejected.items() if v == "over_cap"}
 
 
 def test_sparse_step_counts(both):
     records, kept, _, _ = both
     weighted = cleaning.with_weight_header(records)
-    capped = cleaning.cap_rows(cleaning.drop_zero_weight(weighted))
+    capped = cleaning.cap_rows(cleaning.drop_zero_weight(weighted), 1000)
     got = {(r.file_path, r.row_pos) for r in cleaning.drop_sparse_rows(cleaning.conform_schema(capped)).collect()}
     assert got == set(kept)
 
@@ -105,6 +105,6 @@ def test_fused_rows_and_ids(spark, both):
     registry = read_table(spark, folder, "fund_registry")
     got = {
         (r.file_path, r.row_pos): (r.id, {c: r[c] for c in cleaning.CLEAN_VALUE_COLUMNS})
-        for r in cleaning.cleaned_rows(parse_feed_files(files, registry)).collect()
+        for r in cleaning.cleaned_rows(parse_feed_files(files, registry), 1000).collect()
     }
     assert got == kept

@@ -22,7 +22,7 @@ def file_outcomes(spark, folder):
     registry = read_table(spark, folder, "fund_registry")
     header_rows = {r.etf_code: r.header_row for r in registry.collect()}
     clean = defaultdict(list)
-    for r in cleaning.clean_holdings(scan_feed_files(files, registry)).collect():
+    for r in cleaning.clean_holdings(scan_feed_files(files, registry), 1000).collect():
         clean[r.file_path].append(r)
     out = {}
     for f in files.collect():
@@ -118,6 +118,7 @@ def test_daily_ingest_matches_sequential_runs(spark, scale, scratch):
         read_table(spark, folder, "feed_files"),
         store,
         f"{scratch}/report",
+        max_rows=1000,
     )
     got = {(r.run_id, r.etf_code): (r.date_of_pull, r.status, r.reason, r.rows_written) for r in report.collect()}
     expected = simulate_daily(spark, folder)
@@ -138,13 +139,13 @@ def test_backfill_matches_sequential_files_and_reruns_are_noops(spark, scale, sc
     store = new_store(spark, folder, scratch)
     files = read_table(spark, folder, "feed_files")
     registry = read_table(spark, folder, "fund_registry")
-    report = ingest.backfill_ingest(files, registry, store, f"{scratch}/report")
+    report = ingest.backfill_ingest(files, registry, store, f"{scratch}/report", max_rows=1000)
     got = {r.file_path: (r.etf_code, r.date_of_pull, r.status, r.reason, r.rows_written) for r in report.collect()}
     assert got == simulate_backfill(spark, folder)
     written = {(v[0], v[1]): v[4] for v in got.values() if v[2] == "success"}
     check_store(spark, folder, store, written)
     before = store.read().count()
-    again = ingest.backfill_ingest(files, registry, store)
+    again = ingest.backfill_ingest(files, registry, store, max_rows=1000)
     assert again.filter("status = 'success'").count() == 0
     assert store.read().count() == before
 
@@ -154,7 +155,7 @@ def test_append_snapshots_is_idempotent(spark, scratch):
     store = new_store(spark, folder, scratch)
     files = read_table(spark, folder, "feed_files")
     registry = read_table(spark, folder, "fund_registry")
-    first = {(r.etf_code, r.date_of_pull): r.rows_written for r in ingest.append_snapshots(files, registry, store).collect()}
+    first = {(r.etf_code, r.date_of_pull): r.rows_written for r in ingest.append_snapshots(files, registry, store, max_rows=1000).collect()}
     all_files, reg, outcomes = file_outcomes(spark, folder)
     codes = {r.etf_code for r in reg}
     stored = {(r.etf_code, r.date_of_pull) for r in read_table(spark, folder, "fund_holdings").select("etf_code", "date_of_pull").distinct().collect()}
@@ -169,7 +170,7 @@ def test_append_snapshots_is_idempotent(spark, scratch):
             expected[key] = n
     assert first == expected
     check_store(spark, folder, store, first)
-    assert ingest.append_snapshots(files, registry, store).count() == 0
+    assert ingest.append_snapshots(files, registry, store, max_rows=1000).count() == 0
     assert store.read().count() == read_table(spark, folder, "fund_holdings").count() + sum(first.values())
 
 
@@ -212,3 +213,18 @@ def test_one_run_for_a_pull_date(spark, scratch):
         again = {r.etf_code: r.reason for r in everyone}
         assert again["EMSV"] == "already_loaded"
     assert ingest.ingest_pull_date(registry, files, store, f"{scratch}/r3", landed.date_of_pull, []).count() == 0
+
+
+def test_large_files_are_stored_whole_unless_capped(spark, scratch):
+    folder = tables("sf0.001")
+    registry = read_table(spark, folder, "fund_registry")
+    files = read_table(spark, folder, "feed_files")
+    rows = cleaning.clean_holdings(scan_feed_files(files, registry), None).groupBy("file_path").count()
+    large = rows.orderBy(F.desc("count")).first()
+    assert large["count"] > 1000
+    one = files.filter(F.col("file_path") == large.file_path)
+    for max_rows, written in (({}, large["count"]), ({"max_rows": 1000}, 1000)):
+        store = HoldingsStore(spark, f"{scratch}/store-{written}")
+        report = ingest.backfill_ingest(one, registry, store, **max_rows).first()
+        assert (report.status, report.rows_written) == ("success", written)
+        assert store.read().count() == written
