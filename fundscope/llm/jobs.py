@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fundscope.llm.benchmark_overlap import benchmark_passages
 from fundscope.llm.bpe_texts import token_digests
+from fundscope.llm.centroid_tree import cluster_report, cluster_vectors
+from fundscope.llm.harmonic_packing import pack_documents
 from fundscope.llm.katz import score_texts
 from fundscope.llm.main_text import extract_main_text
 from fundscope.llm.ngram_jaccard import similar_components
@@ -22,6 +24,8 @@ from fundscope.sources.tables import read_table
 
 N_SHARDS = 40
 END_ID = 2
+SEQUENCE_IDS, SEQUENCE_END_ID = 2048, 1
+N_CLUSTERS, CLUSTER_ROUNDS = 40, 5
 TOXIC_FROM = 0.3  # probability from which a document counts as toxic
 
 
@@ -126,3 +130,15 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ~held_out)
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return scored.select("doc_id", (~F.col("learns")).alias("held_out"), *columns)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its cluster, how far from the centroid it lies, and how tight the clusters are."""
+    return cluster_report(*cluster_vectors(read_table(spark, tables_dir, "embeddings"), N_CLUSTERS, CLUSTER_ROUNDS))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every part of every document lies in training sequences of 2,048 ids."""
+    documents = read_table(spark, tables_dir, "documents")
+    pieces = pack_documents(documents, vocabulary_path(), SEQUENCE_IDS, SEQUENCE_END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

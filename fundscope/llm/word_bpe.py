@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -28,6 +29,8 @@ NEVER = np.int32(2**31 - 1)
 MAX_WORDS = 400_000  # distinct words that a Python worker remembers between batches
 
 _LETTERS = "".join(c for c in map(chr, range(0x80, 0x250)) if unicodedata.category(c)[0] == "L")
+# Letters that stay below U+0250 in lower case; the others need the library's normaliser.
+_PLAIN = "".join(c for c in map(chr, range(0xA0, 0x250)) if max(c.lower()) < "\u0250")
 _DIGITS = "".join(c for c in map(chr, range(0x80, 0x250)) if unicodedata.category(c)[0] == "N")
 
 
@@ -69,7 +72,7 @@ class Vocabulary:
         self.pair_keys, self.pair_ranks = pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)
         self.longest = max(map(len, self.ids))
         # Texts of these characters need no normaliser but lower case; others go through the library's.
-        self.plain = re.compile(r"[\t-\r\x20-\x7e\xa0-ɏ‐-‧‰-⁞]*")
+        self.plain = re.compile(rf"[\t-\r\x20-\x7e{_PLAIN}‐-‧‰-⁞]*")
         self.special_text = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.word = re.compile(
             rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{_LETTERS}]+|[0-9{_DIGITS}]|[^\sa-z0-9{_LETTERS}{_DIGITS}]+"
@@ -163,13 +166,25 @@ class Speculative:
         """The merges themselves, lowest rank first and from the left."""
         last = symbols[-2:]
         ids = [self.v.ids[s] for s in symbols[:-2]] + [self.v.ids[last[0] + self.v.suffix]]
+        # Neighbours by place; a merged symbol keeps the left one's place, and the right one's holds None.
+        before, after = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), -1]
         merges = self.v.merges
-        while len(ids) > 1:
-            best = min((merges.get(pair, (NEVER, 0)) + (i,) for i, pair in enumerate(zip(ids, ids[1:]))), key=lambda x: (x[0], x[2]))
-            if best[0] == NEVER:
-                break
-            ids[best[2] : best[2] + 2] = [best[1]]
-        return ids
+        pairs = [(i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        waiting = [(merges[a, b][0], i, merges[a, b][1], a, b) for i, a, b in pairs]
+        heapify(waiting)
+        while waiting:
+            _, i, made, a, b = heappop(waiting)
+            j = after[i]
+            if ids[i] != a or j < 0 or ids[j] != b:
+                continue  # one of the two has been merged since
+            ids[i], ids[j], after[i] = made, None, after[j]
+            if after[i] >= 0:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right >= 0 and (ids[left], ids[right]) in merges:
+                    rank, joined = merges[ids[left], ids[right]]
+                    heappush(waiting, (rank, left, joined, ids[left], ids[right]))
+        return [i for i in ids if i is not None]
 
     def encode(self, words: list[str]) -> list[list[int]]:
         spelled = [self.v.symbols(w) + " " for w in words]
