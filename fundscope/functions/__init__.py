@@ -6,7 +6,6 @@ from fundscope.functions.columns import (
     contains_like,
     null_token_to_null,
     parse_number,
-    security_key_eq,
     unquote_csv_field,
 )
 
@@ -15,6 +14,5 @@ __all__ = [
     "contains_like",
     "null_token_to_null",
     "parse_number",
-    "security_key_eq",
     "unquote_csv_field",
 ]

@@ -71,7 +71,3 @@ def contains_like(c: Column | str, pattern: str) -> Column:
     folded = pattern.translate(str.maketrans(_UPPER, _LOWER)).replace("\\", "\\\\")
     return ascii_lower(c).like(f"%{folded}%")
 
-
-def security_key_eq(left: Column, right: Column) -> Column:
-    """Null-safe equality, so that NULL tickers or names match each other."""
-    return left.eqNullSafe(right)

@@ -34,7 +34,7 @@ from fundscope.schema import (
     TEXT_HEADERS,
     WEIGHT_HEADER,
 )
-from fundscope.sources.feeds import once
+from fundscope.sources.feeds import PARSED_FILE, once
 
 Getter = Callable[[str], Column]
 STAMPED_COLUMNS = 2  # etf_code and date_of_pull, always filled
@@ -230,7 +230,7 @@ def clean_feed_files(
     """Clean every parsed file inside its own row and judge it.
 
     Input: :func:`fundscope.sources.feeds.parse_feed_files`. Output, one row per file:
-    ``file_path, etf_code, date_of_pull, landed_at, problem, n_rows, rows``, where
+    ``file_path, etf_code, date_of_pull, landed_at, header_row, problem, n_rows, rows``, where
     ``rows`` is the array of surviving store rows (``row_pos``, ``id`` and the eleven value
     columns; present for loadable files and for files rejected only for a repeated key)
     and ``problem`` is NULL for a loadable file, else why it cannot load:
@@ -238,7 +238,7 @@ def clean_feed_files(
     ``duplicate_key`` (two rows share a non-null ticker and name).
     """
     _check_max_rows(max_rows)
-    keep = ["file_path", "etf_code", "date_of_pull", "landed_at", "readable", "feed_columns"]
+    keep = [*PARSED_FILE, "readable", "feed_columns"]
     cols = F.col("feed_columns")
 
     def field(r: Column) -> Getter:
@@ -262,9 +262,10 @@ def clean_feed_files(
             *[r[c].alias(c) for c in CLEAN_VALUE_COLUMNS],
         ),
     )
+    # One text per key, its first part's length in front: distinct texts are found by hashing, distinct structs by comparing all.
     keys = F.transform(
         F.filter("_rows", lambda r: r["ticker"].isNotNull() & r["name"].isNotNull()),
-        lambda r: F.struct(r["ticker"], r["name"]),
+        lambda r: F.concat_ws(":", F.length(r["ticker"]).cast("string"), r["ticker"], r["name"]),
     )
     problem = (
         F.when(~F.col("readable"), FILE_STATUS_UNREADABLE)
@@ -273,10 +274,7 @@ def clean_feed_files(
         .when(F.size(F.array_distinct(keys)) < F.size(keys), FILE_STATUS_DUPLICATE)
     )
     return kept.select(
-        "file_path",
-        "etf_code",
-        "date_of_pull",
-        "landed_at",
+        *PARSED_FILE,
         problem.alias("problem"),
         F.when(problem.isNull(), F.size("_rows")).otherwise(0).cast("bigint").alias("n_rows"),
         F.when(problem.isNull() | (problem == FILE_STATUS_DUPLICATE), rows).alias("rows"),

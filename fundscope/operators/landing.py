@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.columns import utc_date
-from fundscope.schema import KNOWN_HEADER_ORDER, SNAPSHOT_KEY, WEIGHT_HEADER
+from fundscope.schema import KNOWN_HEADERS, SNAPSHOT_KEY, WEIGHT_HEADER
 from fundscope.sources.feeds import parse_feed_files
 
 
@@ -95,7 +95,7 @@ def feed_schema_report(files: DataFrame, registry: DataFrame) -> DataFrame:
     it lacks (in the standard order), the unknown headers it has (in file order), and
     whether a weight column is present."""
     parsed = parse_feed_files(files, registry).filter("readable")
-    known = F.array(*[F.lit(h) for h in KNOWN_HEADER_ORDER])
+    known = F.array(*[F.lit(h) for h in KNOWN_HEADERS])
     header = F.col("feed_columns")
     return parsed.select(
         "file_path",

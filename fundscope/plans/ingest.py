@@ -29,7 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.operators.cleaning import (
@@ -100,7 +100,7 @@ def _status(known: Column, loaded_before: Column, problem: Column) -> tuple[Colu
     return status, reason
 
 
-def _decide(attempts: DataFrame, order: list[str]) -> DataFrame:
+def decide(attempts: DataFrame, order: list[str]) -> DataFrame:
     """Apply the first-writer-wins rule to attempts carrying ``known``, ``stored``,
     ``problem`` and ``n_rows``: within each snapshot, in ``order``, the first attempt
     whose file is loadable succeeds and later ones are ``already_loaded``."""
@@ -121,11 +121,8 @@ def _decide(attempts: DataFrame, order: list[str]) -> DataFrame:
 def file_outcomes(
     files: DataFrame, registry: DataFrame, wanted: DataFrame, max_rows: int | None, thousands: str | None
 ) -> DataFrame:
-    """Parse and clean only the files named in ``wanted`` (``file_path`` plus its snapshot
-    key); joining on the snapshot key as well lets a landing table partitioned by fund and
-    date prune its folders."""
-    chosen = files.join(wanted.select("file_path", *SNAPSHOT_KEY).distinct(), ["file_path", *SNAPSHOT_KEY], "left_semi")
-    return clean_feed_files(parse_feed_files(chosen, registry), max_rows, thousands)
+    """Parse and clean only the files named in ``wanted`` (``file_path`` plus its snapshot key)."""
+    return clean_feed_files(parse_feed_files(files, registry, wanted), max_rows, thousands)
 
 
 def winning_rows(decided: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -144,7 +141,8 @@ def _append_winners(store: HoldingsStore, decided: DataFrame, outcomes: DataFram
     store.append(winning_rows(decided, outcomes), loaded_at, staged=True)
 
 
-def _stored_flags(candidates: DataFrame, store: HoldingsStore) -> DataFrame:
+def stored_flags(candidates: DataFrame, store: HoldingsStore) -> DataFrame:
+    """Add ``stored``: whether the store has the candidate's snapshot."""
     stored = store.snapshot_keys(candidates).withColumn("stored", F.lit(True))
     return candidates.join(stored, SNAPSHOT_KEY, "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
 
@@ -169,7 +167,7 @@ def daily_ingest(
     written to ``report_path``, then returned from there.
     """
     resolved = resolve_feeds(requests, registry).withColumnRenamed("pull_date", "date_of_pull")
-    attempts = _stored_flags(resolved, store)
+    attempts = stored_flags(resolved, store)
     visible = files.select("file_path", *SNAPSHOT_KEY, "landed_at").join(
         attempts.filter(F.col("known") & ~F.col("stored")).select("run_id", *SNAPSHOT_KEY, "requested_at"),
         SNAPSHOT_KEY,
@@ -185,7 +183,7 @@ def daily_ingest(
     judged = attempts.join(outcomes.select("file_path", "problem", "n_rows"), "file_path", "left").withColumn(
         "problem", F.when(F.col("file_path").isNull(), F.lit("unreadable")).otherwise(F.col("problem"))
     )
-    decided = materialize(_decide(judged, ["requested_at", "run_id"]), "decided-requests")
+    decided = materialize(decide(judged, ["requested_at", "run_id"]), "decided-requests")
     decided.select(
         "run_id", "etf_code", F.col("date_of_pull"), *REPORT_COLUMNS
     ).write.mode("errorifexists").parquet(report_path)
@@ -207,7 +205,7 @@ def decide_files(
     ``outcomes`` holds the cleaned rows of every file that was read.
     """
     registered = registry.select("etf_code").distinct().withColumn("known", F.lit(True))
-    attempts = _stored_flags(
+    attempts = stored_flags(
         files.select("file_path", *SNAPSHOT_KEY, "landed_at")
         .join(registered, "etf_code", "left")
         .withColumn("known", F.coalesce("known", F.lit(False))),
@@ -218,7 +216,7 @@ def decide_files(
         "file-outcomes",
     )
     judged = attempts.join(outcomes.select("file_path", "problem", "n_rows"), "file_path", "left")
-    decided = materialize(_decide(judged, ["landed_at", "file_path"]), "decided-files")
+    decided = materialize(decide(judged, ["landed_at", "file_path"]), "decided-files")
     return decided, outcomes
 
 
@@ -297,6 +295,11 @@ def run_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def today(spark: SparkSession) -> dt.date:
+    """The present date where the session is: an evening run in New York belongs to that day."""
+    return spark.range(1).select(F.current_date()).first()[0]
+
+
 def ingest_pull_date(
     registry: DataFrame,
     files: DataFrame,
@@ -309,12 +312,12 @@ def ingest_pull_date(
     max_rows: int | None = None,
     thousands: str | None = None,
 ) -> DataFrame:
-    """One ingest run for one pull date (default: today, UTC): every registered fund, or only ``etf_codes``
-    (an empty list asks for none). Files landed after ``requested_at`` (default: now, UTC)
+    """One ingest run for one pull date (default: today in the session's time zone): every registered fund,
+    or only ``etf_codes`` (an empty list asks for none). Files landed after ``requested_at`` (default: now, UTC)
     are not seen. Returns the run's report, as :func:`daily_ingest`."""
     spark = registry.sparkSession
     when = requested_at or dt.datetime.now(dt.timezone.utc)
-    day = dt.date.fromisoformat(pull_date) if isinstance(pull_date, str) else pull_date or dt.datetime.now(dt.timezone.utc).date()
+    day = dt.date.fromisoformat(pull_date) if isinstance(pull_date, str) else pull_date or today(spark)
     codes = [None] if etf_codes is None else list(etf_codes)
     requests = spark.createDataFrame(
         [(i, run_id, day, code, when) for i, code in enumerate(codes)],

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import approx, cleaning, diff, exposure, graph, history, landing, learn, quality, snapshots
-from fundscope.plans import ingest
-from fundscope.schema import HOLDINGS_SCHEMA, JOB_MAX_ROWS
+from fundscope.operators import (
+    approx, cleaning, diff, exposure, graph, history, landing, learn, performance, quality, snapshots,
+)
+from fundscope.plans import corrections, ingest
+from fundscope.schema import HOLDINGS_SCHEMA, JOB_MAX_ROWS, SNAPSHOT_KEY
 from fundscope.session import new_run_dir
 from fundscope.sources import feeds
 from fundscope.sources.store import HoldingsStore, export_csv as write_csv, load_holdings as read_store, read_csv_export
@@ -312,7 +314,8 @@ def rejected_feed_records(spark: SparkSession, tables_dir: str, max_rows: int |
 
 
 def _fresh_store(spark: SparkSession, tables_dir: str) -> HoldingsStore:
-    return HoldingsStore(spark, new_run_dir(spark, "store"), base=[holdings_table_path(tables_dir)])
+    # One folder per snapshot, for readers that look a fund and date up by path.
+    return HoldingsStore(spark, new_run_dir(spark, "store"), [holdings_table_path(tables_dir)], partition_by=SNAPSHOT_KEY)
 
 
 def resolve_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,6 +351,22 @@ def backfill_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def recover_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill every landed file, then load those that failed for a moved or respelled header."""
+    files, store = _t(spark, tables_dir, "feed_files"), _fresh_store(spark, tables_dir)
+    report = ingest.backfill_ingest(
+        files, _t(spark, tables_dir, "fund_registry"), store, new_run_dir(spark, "backfill-report"), max_rows=JOB_MAX_ROWS
+    )
+    return corrections.recover_failed_files(files, report, store, new_run_dir(spark, "recovery-report"), JOB_MAX_ROWS)
+
+
+def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill every landed file, then compare those that came too late with what the store kept."""
+    files, registry, store = _t(spark, tables_dir, "feed_files"), _t(spark, tables_dir, "fund_registry"), _fresh_store(spark, tables_dir)
+    report = ingest.backfill_ingest(files, registry, store, new_run_dir(spark, "backfill-report"), max_rows=JOB_MAX_ROWS)
+    return corrections.late_corrections(files, registry, report, store, JOB_MAX_ROWS)
+
+
 def append_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.append_snapshots(
         _t(spark, tables_dir, "feed_files"),
@@ -405,3 +424,25 @@ def maturity_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diff.position_changes(_h(spark, tables_dir))
+
+
+# ---- prices, trades and reports -------------------------------------------------------
+
+
+def fund_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.fund_price_index(_h(spark, tables_dir))
+
+
+def weight_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.weight_attribution(_t(spark, tables_dir, "traded_holdings"))
+
+
+def flow_adjusted_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.flow_adjusted_trades(_t(spark, tables_dir, "traded_holdings"))
+
+
+def monthly_fund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the monthly report of all funds as CSV and return it as its readers find it."""
+    path = new_run_dir(spark, "monthly-report")
+    write_csv(performance.monthly_fund_report(_h(spark, tables_dir)), path)
+    return read_csv_export(spark, path, performance.REPORT_SCHEMA)

@@ -65,6 +65,7 @@ INGEST_REQUESTS_SCHEMA = T.StructType(
 
 TABLE_SCHEMAS = {
     "fund_holdings": HOLDINGS_SCHEMA,
+    "traded_holdings": HOLDINGS_SCHEMA,
     "fund_registry": REGISTRY_SCHEMA,
     "feed_files": FEED_FILES_SCHEMA,
     "ingest_requests": INGEST_REQUESTS_SCHEMA,
@@ -88,20 +89,6 @@ MEASURE_HEADERS = {
     "Price": "price",
 }
 KNOWN_HEADERS = {**TEXT_HEADERS, **MEASURE_HEADERS}
-# The order in which missing known headers are reported.
-KNOWN_HEADER_ORDER = [
-    "Ticker",
-    "Name",
-    "Location",
-    "Sector",
-    "Maturity",
-    "Weight (%)",
-    "YTM (%)",
-    "Market Value",
-    "Notional Value",
-    "Shares",
-    "Price",
-]
 WEIGHT_HEADER = "Weight (%)"
 
 # Raw (all-string) record columns produced by the feed scan, one per known header.

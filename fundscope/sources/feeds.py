@@ -8,8 +8,8 @@ Each file carries a preamble above its header, and the header's position differs
 (the registry's ``header_row``, 0-based among non-blank records). Spark's CSV reader can
 neither skip a per-file preamble nor bind a different header per file, so a file is parsed
 inside its own row with built-in string and array functions: split into records, pick
-the header, bind every data cell by header name. The files are dealt out over all cores once;
-after that a file stays in its task, so work scales with the number of files.
+the header, bind every data cell by header name. The texts are dealt out once, over as many tasks as
+their bytes need; after that a file stays in its task, so work scales with the text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions.columns import null_token_to_null, unquote_csv_field
-from fundscope.schema import FEED_FILES_SCHEMA, RAW_COLUMNS
+from fundscope.schema import FEED_FILES_SCHEMA, KNOWN_HEADERS, RAW_COLUMNS, SNAPSHOT_KEY
+from fundscope.session import materialize
 
 # One CSV field: an optional double-quoted part (which may hold commas, doubled quotes and
 # line breaks), then any text up to the next comma or line end.
@@ -32,6 +33,11 @@ BOM = "﻿"
 
 RAW_RECORD_COLUMNS = list(RAW_COLUMNS.values())
 
+FILE_KEY = ["file_path", *SNAPSHOT_KEY]
+PARSED_FILE = [*FILE_KEY, "landed_at", "header_row"]
+TASK_BYTES = 32 << 20  # text that one task parses, about
+LEAST_HEADERS = 6  # known headers from which a record counts as a file's header
+
 
 def landed_files_from_dir(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed files read straight from a landing folder laid out as
@@ -66,47 +72,88 @@ def once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     return df.select(*keep, packed).select(*keep, *[F.col(f"_once.{n}").alias(n) for n in exprs])
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Spread landed files over as many tasks as the cluster has cores.
+def _text_size() -> Column:
+    return F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("size")
+
+
+def _split_files(files: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFrame:
+    """The non-blank records of the files whose ``keys`` are in the narrow table ``chosen``.
 
-    Parsing is CPU work per file, while the bytes involved are few: a table of file texts
-    often arrives as one Parquet row group, and adaptive execution would merge a small
-    shuffle into one partition. A repartition with an explicit count is kept as asked, so
-    every core parses files. Hashing on the path gives a stable placement for retries.
+    ``chosen`` also has each text's ``size``. It is written first, so that Spark knows how small it is.
+    The texts then move once, dealt out by the very keys of the join. Parsing is CPU work, so even few
+    bytes are spread over all cores; a count that is asked for is one that adaptive execution keeps.
     """
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    # The filter keeps every row. It marks the table as a selection, whose keys Spark then uses to prune folders.
+    chosen = materialize(chosen, "chosen-files").filter("size >= 0")
+    total = chosen.agg(F.sum("size")).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    texts = files.select(*[f.name for f in FEED_FILES_SCHEMA.fields]).repartition(tasks, *keys).join(chosen, keys)
+    text = F.regexp_replace(F.col("content"), f"^{BOM}", "")
+    records = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0), lambda r: r != "")
+    return once(texts, [c for c in PARSED_FILE if c in texts.columns], _records=records)
 
 
-def parse_feed_files(files: DataFrame, registry: DataFrame) -> DataFrame:
+def parse_feed_files(files: DataFrame, registry: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One row per landed file of a registered fund, parsed but not yet exploded.
 
-    Columns: ``file_path, etf_code, date_of_pull, landed_at, readable, feed_columns,
+    Columns: ``file_path, etf_code, date_of_pull, landed_at, header_row, readable, feed_columns,
     records``. ``records`` is an array of structs ``(row_pos, ticker_raw, ..., price_raw)``
     in file order, with NULL tokens already turned into NULL. A file without a header
     record, or with a record longer than its header, is not readable: ``readable`` is false
     and ``feed_columns`` and ``records`` are NULL.
 
-    The registry join is on the fund code; the registry holds one row per configured fund.
+    With ``wanted`` (``file_path`` and its snapshot key), only these files are read; a landing table
+    partitioned by fund and date then prunes its folders. The registry holds one row per configured
+    fund and meets the files' keys, not their texts.
     """
-    keep = ["file_path", "etf_code", "date_of_pull", "landed_at"]
-    settings = registry.select("etf_code", "header_row")
-    text = F.regexp_replace(F.col("content"), f"^{BOM}", "")
-    joined = spread_files(files.select(*[f.name for f in FEED_FILES_SCHEMA.fields])).join(
-        settings, "etf_code", "inner"
-    )
-    split = once(
-        joined,
-        keep + ["header_row"],
-        _records=F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0), lambda r: r != ""),
-    )
+    keys = ["file_path"] if wanted is None else FILE_KEY
+    chosen = files.select(*FILE_KEY, _text_size()).join(registry.select("etf_code", "header_row"), "etf_code")
+    if wanted is not None:
+        chosen = chosen.join(wanted.select(*FILE_KEY), FILE_KEY, "left_semi")
+    split = _split_files(files, chosen.select(*keys, "size", "header_row"), keys)
     header = F.get(F.col("_records"), F.col("header_row"))
     data = F.slice(F.col("_records"), F.col("header_row") + 2, F.greatest(F.size("_records"), F.lit(1)))
     fields = once(
-        split,
-        keep,
-        cols=F.when(header.isNotNull(), _split_fields(header)),
-        cells=F.transform(data, _split_fields),
+        split, PARSED_FILE, cols=F.when(header.isNotNull(), _split_fields(header)), cells=F.transform(data, _split_fields)
     )
+    return _bind_cells(fields)
+
+
+def _plain_header(cell: Column) -> Column:
+    """A header without case and white space, as vendors respell it."""
+    return F.lower(F.regexp_replace(cell, r"(?U)\s", ""))
+
+
+def parse_by_found_header(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """:func:`parse_feed_files` for ``wanted`` files whose header isn't where, or spelled as, the registry
+    says.
+
+    The header is the first non-blank record with at least six known headers, compared without case
+    and white space; ``header_row`` is its place, NULL if there is none. Its matching cells get the
+    known spelling in ``feed_columns``. If two match one header, the first counts.
+    """
+    chosen = files.select(*FILE_KEY, _text_size()).join(wanted.select(*FILE_KEY), FILE_KEY, "left_semi")
+    split = _split_files(files, chosen, FILE_KEY)
+    fields = once(split, [*FILE_KEY, "landed_at"], _fields=F.transform("_records", _split_fields))
+    known = F.create_map(*[part for h in KNOWN_HEADERS for part in (_plain_header(F.lit(h)), F.lit(h))])
+
+    def named(cell: Column) -> Column:
+        return F.try_element_at(known, _plain_header(cell))
+
+    def is_header(record: Column) -> Column:
+        return F.size(F.array_distinct(F.filter(F.transform(record, named), lambda h: h.isNotNull()))) >= LEAST_HEADERS
+
+    at = F.array_position(F.transform("_fields", is_header), True).cast("int")
+    found = once(fields, [*FILE_KEY, "landed_at", "_fields"], header_row=F.when(at > 0, at - 1))
+    header = F.get("_fields", "header_row")
+    data = F.slice("_fields", F.coalesce("header_row", F.lit(0)) + 2, F.greatest(F.size("_fields"), F.lit(1)))
+    cols = F.transform(header, lambda cell: F.coalesce(named(cell), cell))
+    return _bind_cells(once(found, PARSED_FILE, cols=cols, cells=data))
+
+
+def _bind_cells(fields: DataFrame) -> DataFrame:
+    """Bind the ``cells`` of every record to the known headers among ``cols``."""
+    keep = PARSED_FILE
     longest = F.aggregate("cells", F.lit(0), lambda acc, r: F.greatest(acc, F.size(r)))
     readable = F.col("cols").isNotNull() & (F.coalesce(longest, F.lit(0)) <= F.size("cols"))
     located = once(

@@ -1,10 +1,11 @@
-"""The holdings store: an append-only Parquet table partitioned by pull date.
+"""The holdings store: an append-only Parquet table partitioned by pull date, or as its owner chooses.
 
-Layout: ``<root>/date_of_pull=<YYYY-MM-DD>/part-*.parquet``, rows sorted by fund code
+Layout by default: ``<root>/date_of_pull=<YYYY-MM-DD>/part-*.parquet``, rows sorted by fund code
 within each file. The time span is fixed, so the number of folders stays bounded however
 many funds there are; within a date, Parquet's min/max statistics on the sorted
-``etf_code`` let a fund's lookup skip the other funds' row groups. (A folder per fund and
-date would mean one tiny file per snapshot and billions of folders at scale.)
+``etf_code`` let a fund's lookup skip the other funds' row groups. With ``partition_by`` fund and
+date, a snapshot has a folder of its own, which readers outside Spark find by its name; that suits
+some thousands of funds, beyond which the folders become too many and their files too small.
 
 A snapshot is written whole by one append job and never rewritten: an append adds new
 files only (the job's commit makes them visible together), and snapshots already stored
@@ -18,18 +19,24 @@ written, so adopting an existing history costs no copy.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundscope.functions.columns import utc_date
 from fundscope.functions.ordering import sum_before
 from fundscope.schema import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA, SNAPSHOT_KEY
 from fundscope.session import materialize
 
 
+# Text that a CSV field can only hold in quotes.
+NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
+
+
 def empty_holdings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], HOLDINGS_SCHEMA)
 
@@ -52,11 +59,14 @@ def load_holdings(spark: SparkSession, path: str) -> DataFrame:
 
 
 class HoldingsStore:
-    """Append-only store of holdings snapshots, partitioned by ``date_of_pull`` and sorted
-    by ``etf_code`` within each file."""
+    """Append-only store of holdings snapshots, partitioned by ``partition_by`` (columns of the snapshot
+    key) and sorted by ``etf_code`` within each file."""
 
-    def __init__(self, spark: SparkSession, root: str, base: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, base: Sequence[str] = (), partition_by: Sequence[str] = ("date_of_pull",)):
+        if not set(partition_by) <= set(SNAPSHOT_KEY):
+            raise ValueError(f"partition_by takes columns of {SNAPSHOT_KEY}")
         self.spark = spark
+        self.partition_by = list(partition_by)
         self.root = root.rstrip("/")
         self.base = list(base)
 
@@ -160,35 +170,62 @@ class HoldingsStore:
         # row groups. Adaptive execution sizes the ranges from the data.
         (
             rows.repartitionByRange("date_of_pull", "etf_code")
-            .sortWithinPartitions("date_of_pull", "etf_code", "id")
+            .sortWithinPartitions(*self.partition_by, "date_of_pull", "etf_code", "id")
             .write.mode("append")
-            .partitionBy("date_of_pull")
+            .partitionBy(*self.partition_by)
             .parquet(self.root)
         )
         return counts
 
 
+def _csv_field(name: str, kind: T.DataType) -> Column:
+    """A column's value as a CSV field; NULL is an empty one."""
+    value = F.col(f"`{name}`")
+    if isinstance(kind, T.StringType):
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        value = F.when((value == "") | value.rlike(NEEDS_QUOTES), quoted).otherwise(value)
+    elif isinstance(kind, T.TimestampType):
+        seconds = F.pmod(F.unix_seconds(value), F.lit(86400))
+        parts = [F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, F.pmod(F.unix_micros(value), F.lit(1_000_000))]
+        text = F.format_string("%sT%02d:%02d:%02d.%06dZ", utc_date(value).cast("string"), *parts)
+        value = F.when(value.isNotNull(), text)
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as a folder of CSV files, each with one header line and no index.
 
-    Fields holding a comma, quote, line break or surrounding spaces are quoted with inner
+    Fields holding a comma, quote, line break or surrounding white space are quoted with inner
     quotes doubled; spaces are kept; NULL is an empty unquoted field and an empty string is
-    ``""``. Dates are ISO and timestamps ISO in UTC with microseconds.
+    ``""``. Dates are ISO and timestamps ISO in UTC with microseconds. A result without rows is one
+    file with the header. ``path`` must not exist.
+
+    The records are built from column expressions and written as text, because Spark's CSV writer leaves
+    surrounding spaces unquoted.
     """
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .option("timeZone", "UTC")
-        .csv(path)
+    names = [f'"{c.replace(chr(34), chr(34) * 2)}"' if re.search(NEEDS_QUOTES, c) else c for c in df.columns]
+    header = F.lit(",".join(names))
+    record = F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in df.schema])
+    # The lower 33 bits of this id number a partition's rows, and a partition is a file.
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    lines = df.select(record.alias("record"), row.alias("row")).select(
+        F.explode(F.when(F.col("row") == 0, F.array(header, "record")).otherwise(F.array("record"))).alias("line")
     )
+    if df.isEmpty():
+        lines = df.sparkSession.range(0, 1, 1, 1).select(header.alias("line"))
+    lines.write.text(path)
+    _rename_parts(df.sparkSession, path, ".txt", ".csv")
+
+
+def _rename_parts(spark: SparkSession, path: str, ending: str, new_ending: str) -> None:
+    """Give the files just written to ``path`` the ending that their readers look for."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/part-*{ending}")
+    store = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    for part in store.globStatus(pattern):
+        old = part.getPath()
+        new = spark._jvm.org.apache.hadoop.fs.Path(old.getParent(), old.getName().removesuffix(ending) + new_ending)
+        if not store.rename(old, new):
+            raise OSError(f"could not rename {old}")
 
 
 # Read-side spelling of NULL. An unquoted empty field is handed over as this value and so

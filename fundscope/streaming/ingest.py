@@ -14,7 +14,7 @@ per-file report, written per batch, remembers what was decided:
 So every file is decided once and every snapshot appended once, whatever the micro-batch
 boundaries, stops and restarts. Besides the store and the report, each batch maintains
 optional derived tables: per-snapshot country exposure, the latest snapshot of every
-fund, and per-batch outcome counts.
+fund, per-batch outcome counts, and notifications of yields that moved.
 """
 
 from __future__ import annotations
@@ -100,6 +100,8 @@ class StreamTables:
     # update rewrites only the buckets of funds that moved on, and the folder count stays
     # fixed however many funds there are.
     latest_buckets: int = 16
+    notifications: str | None = None
+    least_yield_move: float = 0.1  # percentage points from which a bond's yield counts as moved
 
 
 class IngestBatch:
@@ -127,15 +129,9 @@ class IngestBatch:
         return mine if mine.limit(1).count() > 0 else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is read several times (deciding, parsing, reporting); keep it once.
-        files = batch.select(*[f.name for f in FEED_FILES_SCHEMA.fields]).persist()
-        try:
-            self._run(files, batch_id)
-        finally:
-            files.unpersist()
-
-    def _run(self, files: DataFrame, batch_id: int) -> None:
-        spark = files.sparkSession
+        # The batch is read several times (deciding, parsing, reporting), so it is written once.
+        landed = materialize(batch.select(*[f.name for f in FEED_FILES_SCHEMA.fields]), "stream-batch")
+        spark, files = landed.sparkSession, landed
         previous = self._previous_report(spark, batch_id)
         if previous is None:
             # Files decided by an earlier batch keep their outcome.
@@ -156,6 +152,9 @@ class IngestBatch:
             outcomes = materialize(file_outcomes(files, self.registry, wanted, self.max_rows, self.thousands), "file-outcomes")
         append_decided(self.store, decided, outcomes)
         self._derived(spark, decided, winning_rows(decided, outcomes), batch_id)
+        if self.tables.notifications:
+            notices = yield_notifications(landed, decided, self.store, self.tables.least_yield_move)
+            _overwrite_partitions(notices.withColumn("batch_id", F.lit(batch_id)), self.tables.notifications, "batch_id")
 
     def _derived(self, spark: SparkSession, decided: DataFrame, appended: DataFrame, batch_id: int) -> None:
         t = self.tables
@@ -191,6 +190,63 @@ class IngestBatch:
         _add_latest_version(kept.unionByName(newest), path, batch_id)
 
 
+def previous_dates(landed: DataFrame, decided: DataFrame, store: HoldingsStore) -> DataFrame:
+    """For each snapshot that a batch appended, the fund's latest earlier date in the store at that moment.
+
+    That leaves out snapshots of the same batch that were decided later. The store is taken without the
+    whole batch, so a replay, which finds part of it stored, gives the same dates.
+    """
+    order = F.struct("landed_at", "file_path")
+    appended = decided.filter(F.col("status") == "success").select("file_path", *SNAPSHOT_KEY)
+    appended = appended.join(landed.select("file_path", "landed_at"), "file_path")
+    appended = appended.select(*SNAPSHOT_KEY, order.alias("decided"))
+    funds = appended.select("etf_code").distinct()
+    stored = store.read().select(*SNAPSHOT_KEY).join(funds, "etf_code", "left_semi").distinct().join(appended, SNAPSHOT_KEY, "left_anti")
+    earlier = stored.withColumn("before", F.lit(None).cast(appended.schema["decided"].dataType)).unionByName(
+        appended.withColumnRenamed("decided", "before")
+    )
+    # One row per date on each side, so a fund's rows are bounded by the calendar.
+    pairs = appended.join(earlier.withColumnRenamed("date_of_pull", "prev_date"), "etf_code").filter(
+        (F.col("prev_date") < F.col("date_of_pull")) & (F.col("before").isNull() | (F.col("before") < F.col("decided")))
+    )
+    return pairs.groupBy(*SNAPSHOT_KEY).agg(F.max("prev_date").alias("prev_date"))
+
+
+def yield_notifications(landed: DataFrame, decided: DataFrame, store: HoldingsStore, least_move: float) -> DataFrame:
+    """One row for each snapshot of a batch in which bond yields moved, against :func:`previous_dates`.
+
+    A bond is a non-null ``(ticker, name)`` in exactly one row of each snapshot. It moved if its yield
+    changed by ``least_move`` or more, after rounding to 6 decimals. ``largest_rise`` and ``largest_fall``
+    are NULL where no yield rose or fell so far; ``names`` are the moved bonds' names, in order.
+    """
+    pairs = materialize(previous_dates(landed, decided, store), "previous-dates")
+    sides = pairs.select("etf_code", F.explode(F.array("date_of_pull", "prev_date")).alias("date_of_pull")).distinct()
+    bonds = (
+        store.read()
+        .join(F.broadcast(sides.select("date_of_pull").distinct()), "date_of_pull", "left_semi")  # at most one row per calendar day
+        .join(sides, SNAPSHOT_KEY, "left_semi")
+        .filter(F.col("ticker").isNotNull() & F.col("name").isNotNull())
+        .groupBy(*SNAPSHOT_KEY, "ticker", "name")
+        .agg(F.count(F.lit(1)).alias("lines"), F.max("ytm_pct").alias("ytm"))
+        .filter((F.col("lines") == 1) & F.col("ytm").isNotNull())
+        .drop("lines")
+    )
+    new = bonds.join(pairs, SNAPSHOT_KEY)
+    old = bonds.withColumnsRenamed({"date_of_pull": "prev_date", "ytm": "ytm_old"})
+    change = F.round(F.col("ytm") - F.col("ytm_old"), 6)
+    moved = new.join(old, ["etf_code", "prev_date", "ticker", "name"]).withColumn("change", change)
+    return (
+        moved.filter(F.abs("change") >= least_move)
+        .groupBy(*SNAPSHOT_KEY, "prev_date")
+        .agg(
+            F.count(F.lit(1)).alias("moved_bonds"),
+            F.max(F.when(F.col("change") > 0, F.col("change"))).alias("largest_rise"),
+            F.min(F.when(F.col("change") < 0, F.col("change"))).alias("largest_fall"),
+            F.array_sort(F.collect_list("name")).alias("names"),
+        )
+    )
+
+
 def _add_latest_version(rows: DataFrame, path: str, version: int) -> None:
     """Write new versions of the buckets in ``rows`` to a folder of their own. The log names them
     last, so a crash on the way leaves the table as it was."""

@@ -26,11 +26,15 @@ from fundscope.streaming.ingest import (
     start_ingest_stream,
 )
 
+NOTIFICATION_SCHEMA = (
+    "etf_code string, date_of_pull date, prev_date date, moved_bonds bigint, "
+    "largest_rise double, largest_fall double, names array<string>, batch_id bigint"
+)
 # As a pattern, this reads the table both as a single file and as a folder of part files.
 FEED_FILES = "feed_files.parque[t]"
 
 
-def run_ingest_stream(spark: SparkSession, tables_dir: str) -> StreamTables:
+def run_ingest_stream(spark: SparkSession, tables_dir: str, notify: bool = False) -> StreamTables:
     """Drain the landed-file stream into a fresh store seeded with the folder's history;
     returns where the results were written."""
     run = new_run_dir(spark, "stream")
@@ -39,6 +43,7 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str) -> StreamTables:
         country_exposure=f"{run}/country_exposure",
         latest_holdings=f"{run}/latest_holdings",
         outcome_counts=f"{run}/outcome_counts",
+        notifications=f"{run}/notifications" if notify else None,
     )
     store = HoldingsStore(spark, f"{run}/store", base=[holdings_table_path(tables_dir)])
     query = start_ingest_stream(
@@ -78,6 +83,12 @@ def stream_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def yield_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One notification per streamed snapshot in which bond yields moved significantly."""
+    tables = run_ingest_stream(spark, tables_dir, notify=True)
+    return spark.read.schema(NOTIFICATION_SCHEMA).parquet(tables.notifications).drop("batch_id")
+
+
 def stream_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily landing counts per fund from a watermarked windowed stream.
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["fund_registry", "feed_files", "fund_holdings", "ingest_requests"]
+TABLES = ["fund_registry", "feed_files", "fund_holdings", "traded_holdings", "ingest_requests"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

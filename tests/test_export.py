@@ -34,3 +34,34 @@ def test_round_trip_of_awkward_text(spark, scratch):
     first = sorted(f for f in os.listdir(f"{scratch}/awkward") if f.endswith(".csv"))[0]
     with open(os.path.join(scratch, "awkward", first), encoding="utf-8") as fh:
         assert fh.readline().strip() == ",".join(HOLDINGS_SCHEMA.fieldNames())
+
+
+def test_fields_are_quoted_where_they_must_be(spark, scratch):
+    df = spark.createDataFrame([(" lead",), ("trail ",), ("plain text",), ("",), (None,), ("a,b",), ('"q"',), ("1\r\n\n2\r3",)], "name string").selectExpr("1 AS n", "name")
+    export_csv(df.coalesce(1), f"{scratch}/quoted")
+    (part,) = [f for f in os.listdir(f"{scratch}/quoted") if f.startswith("part")]
+    with open(os.path.join(scratch, "quoted", part), encoding="utf-8", newline="") as fh:
+        text = fh.read()
+    lines = ["n,name", '1," lead"', '1,"trail "', "1,plain text", '1,""', "1,", '1,"a,b"', '1,"""q"""', '1,"1\r\n\n2\r3"']
+    assert text == "".join(f"{line}\n" for line in lines)
+
+
+def test_a_result_without_rows_is_a_header(spark, scratch):
+    df = spark.createDataFrame([], HOLDINGS_SCHEMA)
+    export_csv(df, f"{scratch}/empty")
+    assert read_csv_export(spark, f"{scratch}/empty", HOLDINGS_SCHEMA).count() == 0
+    text = "".join(open(os.path.join(scratch, "empty", f), encoding="utf-8").read() for f in os.listdir(f"{scratch}/empty") if f.startswith("part"))
+    assert text.strip() == ",".join(HOLDINGS_SCHEMA.fieldNames())
+
+
+def test_timestamps_are_utc_whatever_the_session(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT 1 AS n, timestamp_micros(1736000000123456) AS t UNION ALL SELECT 2, timestamp_micros(-1) UNION ALL SELECT 3, NULL")
+        export_csv(df.coalesce(1), f"{scratch}/times")
+        assert _multiset(read_csv_export(spark, f"{scratch}/times", df.schema)) == _multiset(df)
+        lines = {r.value for r in spark.read.text(f"{scratch}/times").collect()}
+        assert lines == {"n,t", "1,2025-01-04T14:13:20.123456Z", "2,1969-12-31T23:59:59.999999Z", "3,"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

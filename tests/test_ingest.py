@@ -228,3 +228,31 @@ def test_large_files_are_stored_whole_unless_capped(spark, scratch):
         report = ingest.backfill_ingest(one, registry, store, **max_rows).first()
         assert (report.status, report.rows_written) == ("success", written)
         assert store.read().count() == written
+
+
+def test_default_date_is_the_sessions_own_day(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        days = []
+        for name in ("Etc/GMT+12", "Pacific/Kiritimati"):  # 26 hours apart, so never on the same day
+            spark.conf.set("spark.sql.session.timeZone", name)
+            days.append(ingest.today(spark))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert 1 <= (days[1] - days[0]).days <= 2
+
+
+def test_store_partitioned_by_fund_and_date(spark, scratch):
+    folder = tables("sf0.001")
+    files, registry = read_table(spark, folder, "feed_files"), read_table(spark, folder, "fund_registry")
+    both = HoldingsStore(spark, f"{scratch}/both", partition_by=["etf_code", "date_of_pull"])
+    plain = HoldingsStore(spark, f"{scratch}/plain")
+    for store in (both, plain):
+        ingest.append_snapshots(files, registry, store, max_rows=1000)
+    snapshot = plain.snapshot_keys().first()
+    rows = spark.read.parquet(f"{both.root}/etf_code={snapshot.etf_code}/date_of_pull={snapshot.date_of_pull}").count()
+    assert rows == plain.read().filter((F.col("etf_code") == snapshot.etf_code) & (F.col("date_of_pull") == snapshot.date_of_pull)).count()
+    same = [c for c in HOLDINGS_COLUMNS if c not in ("id", "created_at")]
+    assert both.read().select(*same).exceptAll(plain.read().select(*same)).isEmpty() and both.read().count() == plain.read().count()
+    with pytest.raises(ValueError):
+        HoldingsStore(spark, scratch, partition_by=["ticker"])

@@ -18,7 +18,7 @@ def expected(text):
 
 
 def test_pattern_is_the_documented_rule():
-    assert NUMBER_PATTERN.startswith("^") and NUMBER_PATTERN.endswith("$")
+    assert NUMBER_PATTERN.startswith("^") and NUMBER_PATTERN.endswith(r"\z")
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))

@@ -1,5 +1,7 @@
 """Physical plans: partition pruning on a partitioned store, top-k without a full sort,
-no nested-loop joins, no Python evaluation, and a feed scan without shuffles."""
+no nested-loop joins, no Python evaluation, and a feed scan that moves texts once."""
+
+import re
 
 import pytest
 
@@ -71,11 +73,42 @@ def test_concentration_limits_ranks_before_the_shuffle(store):
     assert "WindowGroupLimit" in plan(exposure.concentration(store))
 
 
-def test_feed_scan_only_spreads_files(spark):
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_feed_scan_moves_texts_once(spark, broadcast):
+    folder = tables("sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        records = scan_feed_files(read_table(spark, folder, "feed_files"), read_table(spark, folder, "fund_registry"))
+        records.collect()
+        ran = plan(records).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert exchanges_below(records, "content") == 1
+    assert "Python" not in ran and (broadcast == "-1" or "SortMergeJoin" not in ran)
+
+
+def exchanges_below(df, column: str) -> int:
+    """How many exchanges of the plan move ``column``."""
+    found, open_ = 0, [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while open_:
+        node = open_.pop()
+        names = node.output().mkString(",")
+        found += node.nodeName() == "Exchange" and f"{column}#" in names
+        children = node.children()
+        open_ += [children.apply(i) for i in range(children.size())]
+    return found
+
+
+def test_task_count_follows_the_bytes_to_parse(spark, monkeypatch):
+    from fundscope.sources import feeds
+
     folder = tables("sf0.001")
-    p = plan(scan_feed_files(read_table(spark, folder, "feed_files"), read_table(spark, folder, "fund_registry")))
-    assert p.count("Exchange hashpartitioning") == 1  # the spread of files over cores
-    assert "Python" not in p and "SortMergeJoin" not in p
+    files, registry = read_table(spark, folder, "feed_files"), read_table(spark, folder, "fund_registry")
+    texts = files.join(registry, "etf_code", "left_semi").select("content").collect()
+    size = sum(len(r.content.encode()) for r in texts)
+    monkeypatch.setattr(feeds, "TASK_BYTES", size // 50)
+    tasks = re.search(r"hashpartitioning\(file_path#\d+, (\d+)\), REPARTITION_BY_NUM", plan(feeds.parse_feed_files(files, registry)))
+    assert int(tasks[1]) == -(-size // (size // 50))
 
 
 def test_landing_reports_have_no_python(spark):
