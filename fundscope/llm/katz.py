@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.llm.packed import PACKED_SUMS, pack_sums, packed_rows, unpack, unpack_sums
@@ -29,7 +30,7 @@ from fundscope.llm.words import SPACE_SEPARATED, split_words
 from fundscope.session import materialize
 
 DISCOUNTED = 5  # counts up to this are discounted
-BUCKET_TEXT_BYTES = 5 << 20  # text whose words one partition holds, about
+BUCKET_TEXT_BYTES = 4 << 20  # text whose words one partition holds, about
 SLICE_BYTES = 4 << 20  # larger slices repeat fewer words, so less is sent
 HOT_SAMPLE = 0.01
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -162,6 +163,7 @@ def _small_counts(group: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
 
 def _evaluate(table: pa.Table, often: np.ndarray, often_counts: np.ndarray, parts: int) -> pa.Table:
     """Evaluate a partition of the model."""
+    pa.default_memory_pool().release_unused()  # what the worker's last partition needed
     word, context, text, learns = _unpacked(table)
     words, of_word = _grouped(word)
     in_training = np.bincount(of_word[learns], minlength=len(words))
@@ -217,6 +219,19 @@ def discounts(counts_of_counts: list[int]) -> list[float]:
     return [1 - constant / r for r in range(1, k + 1)]
 
 
+@contextmanager
+def same_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within this, tables are read in the same partitions each time, even if the number of cores changes.
+    Row numbers of one pass then hold in the next."""
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, before or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def score_texts(documents: DataFrame, learns: Column, key: str = "doc_id") -> DataFrame:
     """Score every text with a model learned from the rows where ``learns`` holds.
 
@@ -224,7 +239,15 @@ def score_texts(documents: DataFrame, learns: Column, key: str = "doc_id") -> Da
     training texts hold), ``train_tokens``, ``base_score`` (add-one unigram) and ``score``, both
     log10 probabilities. A null or empty text is an end alone. Without any training text,
     every token is unknown. A null ``learns`` counts as false; rows may repeat.
+
+    ``documents`` is read several times and its rows are numbered by their place, so it should be a
+    stored table, as it is or filtered.
     """
+    with same_partitions(documents.sparkSession):
+        return _score_texts(documents, learns, key)
+
+
+def _score_texts(documents: DataFrame, learns: Column, key: str) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(
         key, "text", F.coalesce(learns, F.lit(False)).alias("learns"), F.monotonically_increasing_id().alias("text_id")
@@ -291,7 +314,7 @@ def score_texts(documents: DataFrame, learns: Column, key: str = "doc_id") -> Da
                 yield part.append_column("n_tokens", pa.array(words.counts + 1, pa.int64()))
 
     kind = texts.schema[key].dataType.simpleString()
-    rows = texts.mapInArrow(lengths, f"{key} {kind}, learns boolean, text_id bigint, n_tokens bigint")
+    rows = materialize(texts.mapInArrow(lengths, f"{key} {kind}, learns boolean, text_id bigint, n_tokens bigint"), "text-lengths")
     return rows.join(scores, rows["text_id"] == scores["id"]).select(
         key,
         "learns",

@@ -41,7 +41,7 @@ class SortedLists:
             return self._best(met, np.zeros(n), own, k)
         up = query[dims] > 0
         seen = np.zeros(n, dtype=bool)
-        met, scores = np.empty(0, np.int64), np.empty(0)
+        met, scores = np.empty(0, np.int64), np.empty(0, self.vectors.dtype)
         depth, step = 0, max(2 * k // len(dims), 4)
         while depth < n:
             end = min(n, depth + step)
@@ -86,7 +86,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """For each id of ``vectors`` (``vec_id``, ``embedding``) with a row where ``is_query`` holds,
     the ``k`` best other ids by integer inner product: ``query_id, rank, vec_id, score``.
 
-    All vectors must have the same length. Vectors that are null or hold a null or non-finite
+    Only vectors of the same length are compared. Vectors that are null or hold a null or non-finite
     component take no part. Ties go to the smaller id. Rows without an id take no part. Fewer
     than ``k`` other ids give fewer results. Repeated rows count once; if the rows of an id
     differ, the best score between any row of the query and any row of the other id counts.
@@ -99,7 +99,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     # The stated queries meet every block, a bounded number of them at a time.
     asking = usable.filter("asks")
     parts = max(1, -(-asking.count() // QUERY_BLOCK))
-    cell = F.struct(F.col("block"), F.col("part"))
+    cell = F.struct(F.size("v").alias("length"), F.col("block"), F.col("part"))
     placed = usable.select(
         "vec_id", "v", F.lit(False).alias("asks"), F.pmod(F.xxhash64("vec_id", "v"), F.lit(blocks).cast("bigint")).alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
@@ -113,8 +113,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     def search(batches: pa.Table) -> pa.Table:
         asks = batches["asks"].to_numpy(zero_copy_only=False) if batches.num_rows else np.empty(0, bool)
         ids = batches["vec_id"].to_numpy()
-        flat = batches["v"].combine_chunks().flatten().to_numpy().astype(float)
-        rows = flat.reshape(len(ids), -1)  # sums of such products stay below 2**53, so floats are exact
+        flat = batches["v"].combine_chunks().flatten().to_numpy()
+        rows = flat.reshape(len(ids), len(flat) // max(1, len(ids)))
+        # Sums of products below 2**53 are exact as floats, which multiply much faster.
+        if not rows.size or float(np.abs(rows).max()) ** 2 * rows.shape[1] < 1 << 53:
+            rows = rows.astype(float)
         found = []
         if not asks.all():
             lists = SortedLists(ids[~asks], rows[~asks])
