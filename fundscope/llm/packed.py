@@ -1,7 +1,9 @@
 """Sums by id over partitions, with the partial sums travelling as packed arrays.
 
 Tasks that each know a part of many ids' sums send one row per receiving partition instead of
-one row per id, and numpy adds them up there.
+one row per id, and numpy adds them up there. Most sums are small counts. They travel as integers,
+and ids as steps between them, with all lowest bytes first: the higher bytes are zeros, which
+compress to almost nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +16,21 @@ import pyarrow as pa
 PACKED_SUMS = "part int, n int, packed binary"
 
 
+def _planes(column: np.ndarray) -> bytes:
+    """Eight-byte numbers with all their lowest bytes first, then the next ones."""
+    return np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(raw: bytes, n: int, at: int) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8, 8 * n, at).reshape(8, n).T.copy().view(np.int64).ravel()
+
+
+def _pack_column(column: np.ndarray) -> bytes:
+    """A column behind a byte that says whether it holds integers."""
+    whole = column.astype(np.int64)
+    return b"\1" + _planes(whole) if (whole == column).all() else b"\0" + _planes(column)
+
+
 def pack_sums(ids: np.ndarray, values: np.ndarray, n_parts: int) -> pa.RecordBatch:
     """One row for each partition: its ids and their rows of ``values``."""
     zstd = pa.Codec("zstd", 1)
@@ -23,7 +40,8 @@ def pack_sums(ids: np.ndarray, values: np.ndarray, n_parts: int) -> pa.RecordBat
     rows = []
     for p in np.flatnonzero(np.diff(edges)):
         at = order[edges[p] : edges[p + 1]]
-        raw = ids[at].tobytes() + np.asfortranarray(values[at], dtype=np.float64).tobytes(order="F")
+        steps = np.diff(ids[at], prepend=0)  # wraps around, as the sum of the steps does
+        raw = _planes(steps) + b"".join(map(_pack_column, values[at].astype(np.float64).T))
         rows.append((int(p), len(at), zstd.compress(raw, asbytes=True)))
     kinds = (pa.int32(), pa.int32(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["part", "n", "packed"])
@@ -34,9 +52,13 @@ def unpack(rows: Iterable[tuple[int, bytes]], width: int) -> tuple[np.ndarray, n
     zstd = pa.Codec("zstd", 1)
     ids, values = [np.empty(0, np.int64)], [np.empty((0, width))]
     for n, packed in rows:
-        raw = zstd.decompress(packed, 8 * n * (width + 1), asbytes=True)
-        ids.append(np.frombuffer(raw, np.int64, n))
-        values.append(np.frombuffer(raw, np.float64, n * width, 8 * n).reshape(width, n).T)
+        size = 8 * n + 1  # a column with its first byte
+        raw = zstd.decompress(packed, 8 * n + size * width, asbytes=True)
+        ids.append(np.cumsum(_from_planes(raw, n, 0)))
+        starts = [8 * n + size * i for i in range(width)]
+        columns = [_from_planes(raw, n, at + 1) for at in starts]
+        columns = [c if raw[at] else c.view(np.float64) for c, at in zip(columns, starts)]
+        values.append(np.column_stack(columns).astype(np.float64) if width else np.empty((n, 0)))
     return np.concatenate(ids), np.concatenate(values)
 
 
