@@ -248,7 +248,9 @@ def exit_probability(model, examples: DataFrame) -> DataFrame:
 def exit_prediction(h: DataFrame) -> DataFrame:
     """For each fund's latest stored snapshot, the probability that each holding is gone by
     the next snapshot, from a model trained on every earlier pair of consecutive
-    snapshots."""
+    snapshots. A history without such a pair teaches nothing and gives no rows."""
     examples = exit_examples(h)
+    if examples.filter(F.col("exited").isNotNull()).isEmpty():
+        return examples.limit(0).select(*SNAPSHOT_KEY, "ticker", "name", F.lit(0.0).alias("exit_probability"))
     model = fit_exit_model(examples)
     return exit_probability(model, examples.filter(F.col("next_date").isNull()))

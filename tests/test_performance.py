@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from fundscope.operators import performance
+from fundscope.operators.learn import exit_prediction
 from fundscope.plans import jobs
 from fundscope.schema import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA
 from fundscope.sources.tables import read_table
@@ -111,3 +112,8 @@ def test_monthly_report_equals_plain_version(spark, scale):
     assert set(found) == set(expected)
     for key, row in expected.items():
         assert found[key] == tuple(pytest.approx(v, abs=1e-6) if isinstance(v, float) else v for v in row), key
+
+
+def test_exits_of_a_history_with_one_date(spark):
+    found = exit_prediction(history(spark, [(1, "A", "Bond", {"weight_pct": 1.0})]))
+    assert found.count() == 0 and found.columns[-1] == "exit_probability"
