@@ -225,7 +225,10 @@ FILE_STATUS_DUPLICATE = "duplicate_key"
 
 
 def clean_feed_files(
-    parsed: DataFrame, max_rows: int | None = None, thousands: str | None = None
+    parsed: DataFrame,
+    max_rows: int | None = None,
+    thousands: str | None = None,
+    also: dict[str, Callable[[Getter], Column]] | None = None,
 ) -> DataFrame:
     """Clean every parsed file inside its own row and judge it.
 
@@ -236,8 +239,11 @@ def clean_feed_files(
     and ``problem`` is NULL for a loadable file, else why it cannot load:
     ``unreadable``, ``missing_weight_column``, ``empty`` (no row survives) or
     ``duplicate_key`` (two rows share a non-null ticker and name).
+
+    ``also`` names further fields of ``rows``, each computed from the row's raw record.
     """
     _check_max_rows(max_rows)
+    also = also or {}
     keep = [*PARSED_FILE, "readable", "feed_columns"]
     cols = F.col("feed_columns")
 
@@ -249,7 +255,14 @@ def clean_feed_files(
     converted = once(
         parsed,
         keep,
-        _conv=F.transform(capped, lambda r: F.struct(r["row_pos"].alias("row_pos"), *_store_values(field(r), thousands))),
+        _conv=F.transform(
+            capped,
+            lambda r: F.struct(
+                r["row_pos"].alias("row_pos"),
+                *_store_values(field(r), thousands),
+                *[value(field(r)).alias(name) for name, value in also.items()],
+            ),
+        ),
     )
     n_cols = column_count(cols)
     survivors = F.filter("_conv", lambda r: filled_count(field(r), cols) >= F.lit(0.5) * n_cols)
@@ -259,7 +272,7 @@ def clean_feed_files(
         lambda r, i: F.struct(
             r["row_pos"].alias("row_pos"),
             (i + 1).cast("bigint").alias("id"),
-            *[r[c].alias(c) for c in CLEAN_VALUE_COLUMNS],
+            *[r[c].alias(c) for c in [*CLEAN_VALUE_COLUMNS, *also]],
         ),
     )
     # One text per key, its first part's length in front: distinct texts are found by hashing, distinct structs by comparing all.

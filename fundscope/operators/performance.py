@@ -10,16 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscope.functions.columns import trimmed
 from fundscope.operators.diff import fund_turnover
 from fundscope.operators.exposure import concentration, portfolio_yield
 from fundscope.schema import SECURITY_KEY, SNAPSHOT_KEY
 from fundscope.session import materialize
 
 
-def _trimmed(text: str) -> Column:
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-
-
 def _steps(h: DataFrame) -> DataFrame:
     """One row per snapshot: its market value, and the fund's previous and next stored date."""
     by_date = Window.partitionBy("etf_code").orderBy("date_of_pull")
@@ -55,7 +52,7 @@ def fund_price_index(h: DataFrame) -> DataFrame:
     the lines' average by old weight; without lines, it is NULL and the index stays.
     """
     lines = h.filter(F.col("ticker").isNotNull() & F.col("name").isNotNull()).select(
-        *SNAPSHOT_KEY, *[F.lower(_trimmed(c)).alias(c) for c in SECURITY_KEY], "price", "weight_pct"
+        *SNAPSHOT_KEY, *[F.lower(trimmed(c)).alias(c) for c in SECURITY_KEY], "price", "weight_pct"
     )
     steps = _steps(h)
     held = _both_sides(lines, steps).groupBy(*SNAPSHOT_KEY, *SECURITY_KEY)
@@ -179,7 +176,7 @@ def monthly_fund_report(h: DataFrame) -> DataFrame:
     columns = [*SNAPSHOT_KEY, "id", *SECURITY_KEY, "location", "weight_pct", "ytm_pct"]
     # A history of month ends, written once for the four views of it.
     last = materialize(h.select(*columns).join(ends, SNAPSHOT_KEY, "left_semi"), "month-ends")
-    countries = last.groupBy(*SNAPSHOT_KEY, F.upper(_trimmed("location")).alias("country")).agg(F.sum("weight_pct").alias("weight"))
+    countries = last.groupBy(*SNAPSHOT_KEY, F.upper(trimmed("location")).alias("country")).agg(F.sum("weight_pct").alias("weight"))
     heaviest = F.min(F.struct((-F.col("weight")).alias("minus"), "country"))
     top = countries.filter("country IS NOT NULL AND weight IS NOT NULL").groupBy(*SNAPSHOT_KEY).agg(heaviest.alias("top"))
     by_month = Window.partitionBy("etf_code").orderBy("date_of_pull")

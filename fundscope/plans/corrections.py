@@ -1,20 +1,22 @@
-"""What a backfill leaves to do: files that failed for their header, and files that came too late.
+"""What a backfill leaves to do: files that failed for their header, files that came too late, and numbers
+that were written in a way that the store does not read.
 
-Both start from the report of :func:`fundscope.plans.ingest.backfill_ingest` and the store it left.
+All start from the report of :func:`fundscope.plans.ingest.backfill_ingest` and the store it left.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundscope.operators.cleaning import CLEAN_VALUE_COLUMNS, clean_feed_files
+from fundscope.functions.columns import parse_written_number
+from fundscope.operators.cleaning import CLEAN_VALUE_COLUMNS, Getter, clean_feed_files
 from fundscope.plans.ingest import append_decided, decide, file_outcomes, stored_flags
-from fundscope.schema import SECURITY_KEY, SNAPSHOT_KEY
+from fundscope.schema import MEASURE_COLUMNS, MEASURE_HEADERS, RAW_COLUMNS, SECURITY_KEY, SNAPSHOT_KEY
 from fundscope.session import materialize
-from fundscope.sources.feeds import FILE_KEY, parse_by_found_header
+from fundscope.sources.feeds import FILE_KEY, parse_by_found_header, parse_feed_files
 from fundscope.sources.store import HoldingsStore
 
 
@@ -78,3 +80,58 @@ def late_corrections(
     groups = equal.groupBy(*FILE_KEY, *SECURITY_KEY).agg(*sums, differs).filter("differs")
     change = F.when(F.col("stored_rows") == 0, "added").when(F.col("file_rows") == 0, "removed").otherwise("changed")
     return groups.select(*FILE_KEY, *SECURITY_KEY, change.alias("change"), "stored_rows", "file_rows", "stored_weight", "file_weight")
+
+
+def _lost_value(header: str, column: str):
+    """What a cell of ``header`` says that is NULL as a plain number. A weight of 0 is no gain."""
+
+    def value(get: Getter) -> Column:
+        number = parse_written_number(get(RAW_COLUMNS[header]))
+        return F.when(number != 0, number) if column == "weight_pct" else number
+
+    return value
+
+
+def restore_lost_numbers(
+    files: DataFrame, registry: DataFrame, report: DataFrame, store: HoldingsStore, max_rows: int | None = None
+) -> DataFrame:
+    """Fill in the amounts and yields that the store lost because vendors write '1,234.50' or '5.1%'.
+
+    A snapshot's file is the one that ``report`` loaded or, if it was stored before, the earliest one with
+    usable rows. Its rows and the stored ones are paired within each ticker and name, NULL equal to NULL, in
+    their order; what one side has more of is left alone. A measure that is NULL in both is taken from the
+    file's cell. The values go into the store, where nothing else changes, so a second run gains nothing.
+
+    Returns one row per stored row that gained a value: its place in the file, its six measures
+    afterwards, and ``filled``, how many of them it gained.
+    """
+    loaded = F.bool_or(F.col("status") == "success").over(Window.partitionBy(*SNAPSHOT_KEY))
+    sources = report.withColumn("loaded", loaded).filter("status = 'success' OR (reason = 'already_loaded' AND NOT loaded)")
+    again = {f"new_{column}": _lost_value(header, column) for header, column in MEASURE_HEADERS.items()}
+    cleaned = clean_feed_files(parse_feed_files(files, registry, sources), max_rows, also=again)
+    cleaned = materialize(cleaned.filter(F.size("rows") > 0), "reread-files")
+    first = cleaned.groupBy(*SNAPSHOT_KEY).agg(F.min(F.struct("landed_at", "file_path"))["file_path"].alias("file_path"))
+    sent = cleaned.join(first, FILE_KEY, "left_semi").select(*FILE_KEY, F.inline("rows"))
+
+    def nth(order: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*SNAPSHOT_KEY, *SECURITY_KEY).orderBy(order)).alias("nth")
+
+    found = [F.when(F.col(c).isNull(), F.col(f"new_{c}")).alias(f"new_{c}") for c in MEASURE_COLUMNS]
+    found_rows = sent.select(*FILE_KEY, *SECURITY_KEY, "row_pos", nth("row_pos"), *found)
+    found_rows = materialize(found_rows.filter(F.coalesce(*again).isNotNull()), "readable-numbers")
+    # Only snapshots whose files have something to give are read from the store.
+    kept = store.read().join(found_rows.select(*SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_semi")
+    kept = kept.select("id", *SNAPSHOT_KEY, *SECURITY_KEY, nth("id"), *MEASURE_COLUMNS)
+    pair = [F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in [*SNAPSHOT_KEY, *SECURITY_KEY, "nth"]]
+    gained = [(F.col(c).isNull() & F.col(f"new_{c}").isNotNull()).cast("int") for c in MEASURE_COLUMNS]
+    gains = found_rows.alias("f").join(kept.alias("s"), pair).select(
+        "id",
+        "file_path",
+        "row_pos",
+        *[f"s.{c}" for c in [*SNAPSHOT_KEY, *SECURITY_KEY]],
+        *[F.coalesce(c, f"new_{c}").alias(c) for c in MEASURE_COLUMNS],
+        sum(gained[1:], gained[0]).alias("filled"),
+    )
+    gains = materialize(gains.filter("filled > 0"), "gained-numbers")
+    store.fill(gains)
+    return gains.drop("id")

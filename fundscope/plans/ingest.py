@@ -28,6 +28,8 @@ the task that read them (:func:`fundscope.operators.cleaning.clean_feed_files`).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ from fundscope.operators.cleaning import (
     clean_feed_files,
 )
 from fundscope.schema import HOLDINGS_COLUMNS, SNAPSHOT_KEY, STATUSES
-from fundscope.sources.feeds import parse_feed_files
+from fundscope.sources.feeds import STANDARD_LAYOUT, FeedLayout, parse_feed_files
 from fundscope.session import materialize
 from fundscope.sources.store import HoldingsStore
 
@@ -119,10 +121,21 @@ def decide(attempts: DataFrame, order: list[str]) -> DataFrame:
 
 
 def file_outcomes(
-    files: DataFrame, registry: DataFrame, wanted: DataFrame, max_rows: int | None, thousands: str | None
+    files: DataFrame,
+    registry: DataFrame,
+    wanted: DataFrame,
+    max_rows: int | None,
+    thousands: str | None,
+    layouts: Mapping[str, FeedLayout] | None = None,
 ) -> DataFrame:
-    """Parse and clean only the files named in ``wanted`` (``file_path`` plus its snapshot key)."""
-    return clean_feed_files(parse_feed_files(files, registry, wanted), max_rows, thousands)
+    """Parse and clean only the files named in ``wanted`` (``file_path`` plus its snapshot key). With
+    ``layouts``, each fund's file is read in the layout of the ``provider`` that ``registry`` names."""
+    if layouts is None:
+        parsed = parse_feed_files(files, registry, wanted, STANDARD_LAYOUT)
+    else:
+        funds = {provider: registry.filter(F.col("provider") == provider) for provider in layouts}
+        parsed = reduce(DataFrame.unionByName, [parse_feed_files(files, funds[p], wanted, layouts[p]) for p in layouts])
+    return clean_feed_files(parsed, max_rows, thousands)
 
 
 def winning_rows(decided: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -197,6 +210,7 @@ def decide_files(
     store: HoldingsStore,
     max_rows: int | None = None,
     thousands: str | None = None,
+    layouts: Mapping[str, FeedLayout] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Decide landed files against the store, in landing order (then path).
 
@@ -212,7 +226,7 @@ def decide_files(
         store,
     )
     outcomes = materialize(
-        file_outcomes(files, registry, attempts.filter(F.col("known") & ~F.col("stored")), max_rows, thousands),
+        file_outcomes(files, registry, attempts.filter(F.col("known") & ~F.col("stored")), max_rows, thousands, layouts),
         "file-outcomes",
     )
     judged = attempts.join(outcomes.select("file_path", "problem", "n_rows"), "file_path", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.operators import (
-    approx, cleaning, diff, exposure, graph, history, landing, learn, performance, quality, snapshots,
+    approx, cleaning, diff, exposure, graph, history, landing, learn, market, performance, quality, snapshots,
 )
 from fundscope.plans import corrections, ingest
 from fundscope.schema import HOLDINGS_SCHEMA, JOB_MAX_ROWS, SNAPSHOT_KEY
@@ -367,6 +367,13 @@ def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.late_corrections(files, registry, report, store, JOB_MAX_ROWS)
 
 
+def restore_lost_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill every landed file, then fill in the numbers that the store could not read."""
+    files, registry, store = _t(spark, tables_dir, "feed_files"), _t(spark, tables_dir, "fund_registry"), _fresh_store(spark, tables_dir)
+    report = ingest.backfill_ingest(files, registry, store, new_run_dir(spark, "backfill-report"), max_rows=JOB_MAX_ROWS)
+    return corrections.restore_lost_numbers(files, registry, report, store, JOB_MAX_ROWS)
+
+
 def append_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.append_snapshots(
         _t(spark, tables_dir, "feed_files"),
@@ -446,3 +453,14 @@ def monthly_fund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "monthly-report")
     write_csv(performance.monthly_fund_report(_h(spark, tables_dir)), path)
     return read_csv_export(spark, path, performance.REPORT_SCHEMA)
+
+
+# ---- the market that all funds hold ---------------------------------------------------
+
+
+def issuer_yield_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.issuer_yield_curves(_h(spark, tables_dir))
+
+
+def market_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.write_market_dashboard(_t(spark, tables_dir, "traded_holdings"), new_run_dir(spark, "market-dashboard"))

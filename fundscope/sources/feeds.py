@@ -14,21 +14,61 @@ their bytes need; after that a file stays in its task, so work scales with the t
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.functions.columns import null_token_to_null, unquote_csv_field
-from fundscope.schema import FEED_FILES_SCHEMA, KNOWN_HEADERS, RAW_COLUMNS, SNAPSHOT_KEY
+from fundscope.functions.columns import hundredfold, null_token_to_null, unquote_csv_field
+from fundscope.schema import FEED_FILES_SCHEMA, KNOWN_HEADERS, MEASURE_HEADERS, RAW_COLUMNS, SNAPSHOT_KEY
 from fundscope.session import materialize
 
-# One CSV field: an optional double-quoted part (which may hold commas, doubled quotes and
-# line breaks), then any text up to the next comma or line end.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]|\r(?!\n))*+'
-# One CSV record: fields joined by commas. Matches are taken one after another, so LF and
-# CRLF both end a record, and blank lines give empty matches that are dropped.
-RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*+"
-# A field with the comma before it; group 1 is the field. Only a quote that opens a field counts.
-NEXT_FIELD = f",({_FIELD})"
+
+@dataclass(frozen=True)
+class FeedLayout:
+    """How a provider writes its files. By default as the first provider does: commas between fields, decimal
+    points, percentages, the known headers, and a header row that the registry gives for each fund."""
+
+    separator: str = ","  # one character
+    decimal_comma: bool = False
+    headers: Mapping[str, str] | None = None  # the provider's headers -> known headers; others are ignored
+    fractions: tuple[str, ...] = ()  # known headers whose numbers are fractions: 0.05 for 5 percent
+    header_row: int | None = None  # the same for all its files
+
+    @property
+    def field(self) -> str:
+        """One CSV field: an optional double-quoted part (which may hold separators, doubled quotes and
+        line breaks), then any text up to the next separator or line end."""
+        return rf'(?:"(?:[^"]++|"")*+")?+(?:[^{re.escape(self.separator)}\r\n]|\r(?!\n))*+'
+
+    @property
+    def record(self) -> str:
+        """One CSV record: fields with separators between them. Matches are taken one after another, so LF and
+        CRLF both end a record, and blank lines give empty matches that are dropped."""
+        return f"{self.field}(?:{re.escape(self.separator)}{self.field})*+"
+
+    def fields(self, record: Column) -> Column:
+        """A record's fields without their quotes. Only a quote that opens a field counts."""
+        following = F.lit(f"{re.escape(self.separator)}({self.field})")
+        return F.transform(F.regexp_extract_all(F.concat(F.lit(self.separator), record), following, 1), unquote_csv_field)
+
+    def known_headers(self, header: Column) -> Column:
+        """The header's cells under their known names, NULL where the provider has no such header."""
+        if self.headers is None:
+            return header
+        names = F.create_map(*[F.lit(text) for pair in self.headers.items() for text in pair])
+        return F.transform(header, lambda cell: F.try_element_at(names, cell))
+
+    def plain(self, header: str, cell: Column) -> Column:
+        """A cell as the first provider would write it; text stays as it is."""
+        if header in MEASURE_HEADERS and self.decimal_comma:
+            cell = F.translate(cell, ",.", ".,")
+        return hundredfold(cell) if header in self.fractions else cell
+
+
+STANDARD_LAYOUT = FeedLayout()
 BOM = "﻿"
 
 RAW_RECORD_COLUMNS = list(RAW_COLUMNS.values())
@@ -57,10 +97,6 @@ def landed_files_from_dir(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def _split_fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(NEXT_FIELD), 1), unquote_csv_field)
-
-
 def once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     """Add ``exprs`` as columns that are computed exactly once per row.
 
@@ -76,7 +112,7 @@ def _text_size() -> Column:
     return F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("size")
 
 
-def _split_files(files: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFrame:
+def _split_files(files: DataFrame, chosen: DataFrame, keys: list[str], layout: FeedLayout = STANDARD_LAYOUT) -> DataFrame:
     """The non-blank records of the files whose ``keys`` are in the narrow table ``chosen``.
 
     ``chosen`` also has each text's ``size``. It is written first, so that Spark knows how small it is.
@@ -89,11 +125,13 @@ def _split_files(files: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFr
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
     texts = files.select(*[f.name for f in FEED_FILES_SCHEMA.fields]).repartition(tasks, *keys).join(chosen, keys)
     text = F.regexp_replace(F.col("content"), f"^{BOM}", "")
-    records = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0), lambda r: r != "")
+    records = F.filter(F.regexp_extract_all(text, F.lit(layout.record), 0), lambda r: r != "")
     return once(texts, [c for c in PARSED_FILE if c in texts.columns], _records=records)
 
 
-def parse_feed_files(files: DataFrame, registry: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def parse_feed_files(
+    files: DataFrame, registry: DataFrame, wanted: DataFrame | None = None, layout: FeedLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """One row per landed file of a registered fund, parsed but not yet exploded.
 
     Columns: ``file_path, etf_code, date_of_pull, landed_at, header_row, readable, feed_columns,
@@ -104,19 +142,19 @@ def parse_feed_files(files: DataFrame, registry: DataFrame, wanted: DataFrame |
 
     With ``wanted`` (``file_path`` and its snapshot key), only these files are read; a landing table
     partitioned by fund and date then prunes its folders. The registry holds one row per configured
-    fund and meets the files' keys, not their texts.
+    fund and meets the files' keys, not their texts. ``layout`` says how these funds' provider writes its files.
     """
+    if layout.header_row is not None:
+        registry = registry.withColumn("header_row", F.lit(layout.header_row))
     keys = ["file_path"] if wanted is None else FILE_KEY
     chosen = files.select(*FILE_KEY, _text_size()).join(registry.select("etf_code", "header_row"), "etf_code")
     if wanted is not None:
         chosen = chosen.join(wanted.select(*FILE_KEY), FILE_KEY, "left_semi")
-    split = _split_files(files, chosen.select(*keys, "size", "header_row"), keys)
+    split = _split_files(files, chosen.select(*keys, "size", "header_row"), keys, layout)
     header = F.get(F.col("_records"), F.col("header_row"))
     data = F.slice(F.col("_records"), F.col("header_row") + 2, F.greatest(F.size("_records"), F.lit(1)))
-    fields = once(
-        split, PARSED_FILE, cols=F.when(header.isNotNull(), _split_fields(header)), cells=F.transform(data, _split_fields)
-    )
-    return _bind_cells(fields)
+    cols = F.when(header.isNotNull(), layout.known_headers(layout.fields(header)))
+    return _bind_cells(once(split, PARSED_FILE, cols=cols, cells=F.transform(data, layout.fields)), layout)
 
 
 def _plain_header(cell: Column) -> Column:
@@ -134,7 +172,7 @@ def parse_by_found_header(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     chosen = files.select(*FILE_KEY, _text_size()).join(wanted.select(*FILE_KEY), FILE_KEY, "left_semi")
     split = _split_files(files, chosen, FILE_KEY)
-    fields = once(split, [*FILE_KEY, "landed_at"], _fields=F.transform("_records", _split_fields))
+    fields = once(split, [*FILE_KEY, "landed_at"], _fields=F.transform("_records", STANDARD_LAYOUT.fields))
     known = F.create_map(*[part for h in KNOWN_HEADERS for part in (_plain_header(F.lit(h)), F.lit(h))])
 
     def named(cell: Column) -> Column:
@@ -151,7 +189,7 @@ def parse_by_found_header(files: DataFrame, wanted: DataFrame) -> DataFrame:
     return _bind_cells(once(found, PARSED_FILE, cols=cols, cells=data))
 
 
-def _bind_cells(fields: DataFrame) -> DataFrame:
+def _bind_cells(fields: DataFrame, layout: FeedLayout = STANDARD_LAYOUT) -> DataFrame:
     """Bind the ``cells`` of every record to the known headers among ``cols``."""
     keep = PARSED_FILE
     longest = F.aggregate("cells", F.lit(0), lambda acc, r: F.greatest(acc, F.size(r)))
@@ -165,9 +203,9 @@ def _bind_cells(fields: DataFrame) -> DataFrame:
 
     def bind(r: Column, i: Column) -> Column:
         out = [(i + 1).cast("int").alias("row_pos")]
-        for raw in RAW_RECORD_COLUMNS:
+        for header, raw in RAW_COLUMNS.items():
             pos = F.col(f"_at_{raw}")
-            out.append(null_token_to_null(F.when(pos > 0, F.get(r, pos - 1))).alias(raw))
+            out.append(layout.plain(header, null_token_to_null(F.when(pos > 0, F.get(r, pos - 1)))).alias(raw))
         return F.struct(*out)
 
     readable_now = F.col("readable")

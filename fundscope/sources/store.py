@@ -11,6 +11,9 @@ A snapshot is written whole by one append job and never rewritten: an append add
 files only (the job's commit makes them visible together), and snapshots already stored
 are left out of it, so a snapshot either appears complete or not at all.
 
+Values that were missing when a snapshot was stored can be filled in later (:meth:`HoldingsStore.fill`). They are
+kept beside the rows and put in place of NULLs on reading, so no stored file changes.
+
 A store may also name read-only *base* tables holding earlier history (for example a
 one-file export of the table). They are read together with the root and are never
 written, so adopting an existing history costs no copy.
@@ -29,7 +32,7 @@ from pyspark.sql import types as T
 
 from fundscope.functions.columns import utc_date
 from fundscope.functions.ordering import sum_before
-from fundscope.schema import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA, SNAPSHOT_KEY
+from fundscope.schema import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA, MEASURE_COLUMNS, SNAPSHOT_KEY
 from fundscope.session import materialize
 
 
@@ -71,7 +74,32 @@ class HoldingsStore:
         self.base = list(base)
 
     def read(self) -> DataFrame:
-        """Every stored row: the base tables plus everything appended under the root."""
+        """Every stored row, with the values filled in since: the base tables plus everything appended under the root."""
+        rows = self._rows()
+        try:
+            filled = self.spark.read.parquet(self.filled_path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc.getCondition() or exc):
+                raise
+            return rows
+        key = ["date_of_pull", "id"]
+        # A NULL is filled once, so each value has one row; a snapshot may have been filled in several steps.
+        filled = filled.groupBy(*key).agg(*[F.max(c).alias(f"_{c}") for c in MEASURE_COLUMNS])
+        values = [F.coalesce(c, f"_{c}").alias(c) if c in MEASURE_COLUMNS else c for c in HOLDINGS_COLUMNS]
+        return rows.join(filled, key, "left").select(*values)
+
+    @property
+    def filled_path(self) -> str:
+        """The filled-in values, by pull date. As with the id ledger, other readers of the folder don't see them."""
+        return f"{self.root}/_filled"
+
+    def fill(self, values: DataFrame) -> None:
+        """Put the measures in ``values`` (``date_of_pull``, ``id`` and the six measures) in place of NULLs of the
+        rows with these ids. Other stored values stay, whatever ``values`` says. One job commits all."""
+        rows = values.select("date_of_pull", "id", *MEASURE_COLUMNS).repartitionByRange("date_of_pull")
+        rows.write.mode("append").partitionBy("date_of_pull").parquet(self.filled_path)
+
+    def _rows(self) -> DataFrame:
         parts = [load_holdings(self.spark, p) for p in [*self.base, self.root]]
         out = parts[0]
         for p in parts[1:]:
@@ -86,14 +114,14 @@ class HoldingsStore:
         does not grow with funds or holdings. Spark then prunes the store to those date
         folders at run time, so a daily check reads one folder, not the whole history.
         """
-        rows = self.read().select(*SNAPSHOT_KEY)
+        rows = self._rows().select(*SNAPSHOT_KEY)
         if dates is not None:
             rows = rows.join(F.broadcast(dates.select("date_of_pull").distinct()), "date_of_pull", "left_semi")
         return rows.distinct()
 
     def max_id(self) -> int:
         """Largest stored id, 0 for an empty store (a scan of the id column)."""
-        value = self.read().agg(F.max("id")).first()[0]
+        value = self._rows().agg(F.max("id")).first()[0]
         return int(value or 0)
 
     @property
