@@ -91,3 +91,6 @@ def test_repeated_lines_are_paired_in_order(spark, scratch):
     found = corrections.restore_lost_numbers(files, registry, report, store).collect()
     assert {(r.row_pos, r.weight_pct, r.market_value, r.filled) for r in found} == {(1, 1.5, 1000.0, 1), (3, None, -2000.5, 1)}
     assert [r.market_value for r in store.read().orderBy("id").collect()] == [1000.0, None, -2000.5]
+    # Keys and ids are found without the values filled in.
+    for narrow in (store.snapshot_keys(), store.read().agg({"id": "max"})):
+        assert "Join" not in narrow._jdf.queryExecution().optimizedPlan().toString()
