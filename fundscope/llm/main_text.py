@@ -44,7 +44,7 @@ FRAME_SHARE, NAMED_FRAME_SHARE = 0.5, 0.9
 # Least size of the page's own article, as a share of the article text at the depth that has most.
 ARTICLE_SHARE = 0.1
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|title|textarea|noscript|template)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)|<[!?][^>]*(?:>|$)|([^<]+|<)",
+    r"""<!--.*?(?:-->|$)|<(script|style|title|textarea|noscript|template)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|$)|<[!?][^>]*(?:>|$)|([^<]+|<)""",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
@@ -180,8 +180,9 @@ def main_text(page: str | None, inside: dict[str, float]) -> str:
     if not page:
         return ""
     parts, scores = [], []
-    for tag, kind, text, _, out in tokens(page):
-        share = inside.get(kind, inside.get(kind.partition(".")[0], 0.5))
+    for tag, kind, text, article, out in tokens(page):
+        # What the page itself names its article needs no guess, so rare elements don't cut it short.
+        share = 1.0 if article and not out else inside.get(kind, inside.get(kind.partition(".")[0], 0.5))
         if tag:
             scores.append(-0.05 if out or tag in INLINE or tag == "br" else -0.1 - 30 * (1 - share) ** 2)
         elif out:
