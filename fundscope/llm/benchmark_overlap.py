@@ -3,7 +3,8 @@
 The collection is indexed shard by shard: a shard's suffix array holds the positions of its
 words in the lexicographic order of what follows, as deep as a window is long. Every suffix
 of every benchmark item is looked up in every shard by binary search, all of a block of
-items at once. Matches at neighbouring positions join into the longest verbatim passages.
+items at once. Hits that follow each other in both the item and the text are one match, so
+the longest verbatim match of every item in every text is known with its place in both.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.llm.clashes import put_back, set_aside
 from fundscope.llm.words import ALPHANUMERIC, Words, split_words
 
 WINDOW = 10
 BLOCK_WORDS = 2_000_000  # benchmark words that a task holds at a time
+MATCH = pa.struct([("item", pa.string()), ("item_word", pa.int64()), ("first_word", pa.int64()), ("n_words", pa.int64())])
+ADDED = {"n_words", "passages", "matches"}
 
 
 class SuffixArray:
@@ -75,7 +79,8 @@ class SuffixArray:
 
 
 def benchmark_blocks(benchmark: DataFrame, window: int) -> Iterator[tuple]:
-    """The benchmark's distinct windows, in blocks that fit a task: their words, lengths and items."""
+    """The benchmark's windows, in blocks that fit a task: their words and lengths, their places in
+    their items, and the items. An item's windows stand together, in order."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +95,7 @@ def benchmark_blocks(benchmark: DataFrame, window: int) -> Iterator[tuple]:
     blocks = int(total // BLOCK_WORDS) + 1
     for block in range(blocks):
         rows = items.filter(F.pmod(F.hash("words"), F.lit(blocks)) == block).collect()
-        queries, lengths, names = [], [], []
+        queries, lengths, places, names = [], [], [], []
         for row in rows:
             words = np.frombuffer(row["words"], np.uint64)
             size = min(window, len(words))
@@ -98,21 +103,64 @@ def benchmark_blocks(benchmark: DataFrame, window: int) -> Iterator[tuple]:
             own[:, :size] = np.lib.stride_tricks.sliding_window_view(words, size)
             queries.append(own)
             lengths += [size] * len(own)
+            places.append(np.arange(len(own)))
             names += [row["item"]] * len(own)
         if rows:
-            yield np.concatenate(queries), np.array(lengths), np.array(names, dtype=object)
+            yield np.concatenate(queries), np.array(lengths), np.concatenate(places), np.array(names, dtype=object)
+
+
+class LongestMatches:
+    """The longest match of each item in each text of a shard. Hits of an item's windows come in from
+    its last window to its first, so a hit extends the match that starts one word later in both."""
+
+    def __init__(self, rows: np.ndarray, n_texts: int):
+        self.rows = np.append(rows, -1)
+        self.length = np.zeros(len(rows) + 1, np.int64)  # of the match from a word on, at the window before
+        self.last = np.empty(0, np.int64)
+        self.following = -1
+        self.best = np.zeros((n_texts, 3), np.int64)  # length, word of the item, word of the shard
+        self.found: list[dict[str, tuple]] = [{} for _ in range(n_texts)]
+
+    def add(self, place: int, window: int, first: np.ndarray) -> None:
+        """An item's window at ``place`` occurs from each of the words ``first`` on."""
+        length = np.full(len(first), window)
+        if self.following == place + 1:
+            extends = (self.length[first + 1] > 0) & (self.rows[first + 1] == self.rows[first])
+            length[extends] = self.length[first + 1][extends] + 1
+        self.length[self.last] = 0
+        self.length[first] = length
+        self.last, self.following = first, place
+        order = np.lexsort((-first, length))  # the last one written to a text's row is the longest, then the first
+        order = order[length[order] >= self.best[self.rows[first[order]], 0]]
+        self.best[self.rows[first[order]]] = np.column_stack([length[order], np.full(len(order), place), first[order]])
+
+    def end_item(self, item: str) -> None:
+        for row in np.flatnonzero(self.best[:, 0]).tolist():
+            length, place, first = self.best[row].tolist()
+            match = (-length, place, first)
+            self.found[row][item] = min(match, self.found[row].get(item, match))
+        self.length[self.last] = 0
+        self.last, self.following = self.last[:0], -1
+        self.best[:] = 0
+
+    def of_text(self, row: int, offset: int) -> list[dict]:
+        return [
+            {"item": item, "item_word": place, "first_word": first - offset, "n_words": -length}
+            for item, (length, place, first) in sorted(self.found[row].items())
+        ]
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
-    """``documents`` with ``n_words``, ``passages`` (``first_word, n_words`` of the longest
-    verbatim passages, which do not overlap) and ``items``, the sorted ids of the benchmark items
-    with a window in the text.
+    """``documents`` with ``n_words``, ``passages`` (``first_word, n_words`` of all stretches of
+    benchmark text, which do not overlap) and ``matches``: for each benchmark item with a window in
+    the text, by item id, the longest verbatim match as ``item, item_word, first_word, n_words``.
+    Of equally long matches the first in the item counts, then the first in the text.
 
     A window is ``window`` consecutive words of an item, or a shorter item as a whole. A null or
     empty text has no words. Existing columns of these names are replaced. An empty benchmark
     finds nothing.
     """
-    documents = documents.select(*[c for c in documents.columns if c not in ("n_words", "passages", "items")])
+    documents = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c.lower() not in ADDED])
     context = documents.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in benchmark_blocks(benchmark, window)]  # BLOCK_WORDS each at most
 
@@ -125,16 +173,19 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "
                 number = np.zeros(len(index.words), np.int64)
                 number[index.place] = np.arange(len(index.place))
                 rows = words.rows()
-                found = [set() for _ in range(n)]
+                longest = LongestMatches(rows, n)
                 for block in blocks:
-                    queries, lengths, names = block.value
+                    queries, lengths, places, names = block.value
                     low, high = index.ranges(queries, lengths)
-                    for q in np.flatnonzero(low < high):
+                    hits = np.flatnonzero(low < high)[::-1]
+                    for i, q in enumerate(hits):
                         first = number[index.order[low[q] : high[q]]]
                         np.add.at(inside, first, 1)
                         np.add.at(inside, first + lengths[q], -1)
-                        for row in np.unique(rows[first]):
-                            found[row].add(names[q])
+                        longest.add(places[q], lengths[q], first)
+                        # An item's first hit is the last before windows of another item.
+                        if i + 1 == len(hits) or q - places[q] > hits[i + 1]:
+                            longest.end_item(names[q])
                 # Windows that touch or overlap join into one passage; a passage never leaves its text.
                 hit = np.cumsum(inside[:-1]) > 0
                 edge = np.ones(len(hit), dtype=bool)
@@ -152,18 +203,19 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "
                         *part.columns,
                         pa.array(words.counts, pa.int64()),
                         pa.array(passages, pa.list_(pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())]))),
-                        pa.array([sorted(f) for f in found], pa.list_(pa.string())),
+                        pa.array([longest.of_text(i, int(words.offsets[i])) for i in range(n)], pa.list_(MATCH)),
                     ],
-                    names=[*part.schema.names, "n_words", "passages", "items"],
+                    names=[*part.schema.names, "n_words", "passages", "matches"],
                 )
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in documents.schema)
-    return documents.mapInArrow(
-        search, f"{fields}n_words bigint, passages array<struct<first_word:bigint,n_words:bigint>>, items array<string>"
-    )
+    passages = "passages array<struct<first_word:bigint,n_words:bigint>>"
+    matches = "matches array<struct<item:string,item_word:bigint,first_word:bigint,n_words:bigint>>"
+    return documents.mapInArrow(search, f"{fields}n_words bigint, {passages}, {matches}")
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark passage."""
-    found = benchmark_passages(documents, benchmark)
-    return found.filter(F.size("items") == 0).select(*documents.columns)
+    """``documents`` without those that hold a benchmark passage. Columns of any name keep their values."""
+    plain, moved = set_aside(documents, ADDED)
+    found = benchmark_passages(plain, benchmark)
+    return put_back(found.filter(F.size("matches") == 0), documents.columns, moved)

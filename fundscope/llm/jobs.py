@@ -64,10 +64,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 100 == 0)
 
 
-def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in every document: how many of each kind, and where."""
+def secret_report(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where. Given the ledger of earlier runs,
+    only texts that it lacks are scanned."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = scan_secrets(documents, new_run_dir(spark, "secret-ledger"))
+    found = scan_secrets(documents, ledger_path or new_run_dir(spark, "secret-ledger"))
 
     def count(kind):
         return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
@@ -84,7 +85,7 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document is benchmark text, and of which items."""
+    """How much of every document is benchmark text, of which items, and each item's longest match."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = benchmark_passages(documents, read_table(spark, tables_dir, "benchmark"))
     hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["n_words"])
@@ -92,9 +93,10 @@ def benchmark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         hit.alias("n_hit"),
-        F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.sha2(F.array_join("matches.item", ",").cast("binary"), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
+        "matches",
     )
 
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.llm.clashes import put_back, set_aside
 from fundscope.session import materialize
 
 RULES_VERSION = "1"
@@ -32,7 +33,8 @@ RULES = [
 ]
 
 FINDING = "struct<kind:string,start:int,end:int,secret_start:int>"
-LEDGER_SCHEMA = f"blob string, rules string, findings array<{FINDING}>, secrets array<struct<start:int,end:int>>"
+SCAN_SCHEMA = f"blob string, findings array<{FINDING}>, secrets array<struct<start:int,end:int>>"
+LEDGER_SCHEMA = f"{SCAN_SCHEMA}, rules string"
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
@@ -62,7 +64,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [find_secrets(t) for t in batch["text"]]
         parts = [secret_parts(f) for f in found]
-        yield pd.DataFrame({"blob": batch["blob"], "rules": RULES_VERSION, "findings": found, "secrets": parts})
+        yield pd.DataFrame({"blob": batch["blob"], "findings": found, "secrets": parts})
 
 
 def _addressed(versions: DataFrame, text: str) -> DataFrame:
@@ -70,12 +72,13 @@ def _addressed(versions: DataFrame, text: str) -> DataFrame:
     return versions.withColumn("blob", F.sha2(whole.cast("binary"), 256))
 
 
-def update_ledger(versions: DataFrame, ledger_path: str, text: str = "text") -> DataFrame:
-    """Scan the texts that the ledger at ``ledger_path`` lacks under the current rules, append
-    them and return the ledger's rows for the current rules.
+def update_ledger(versions: DataFrame, ledger_path: str, text: str = "text", rules: str = RULES_VERSION) -> DataFrame:
+    """Scan the texts that the ledger at ``ledger_path`` lacks under this version of the rules, append
+    them and return the ledger's rows for that version.
 
     A null text counts as empty. A run that is repeated after a failure appends nothing
-    twice, because Spark commits an append as a whole.
+    twice, because Spark commits an append as a whole. Two runs at the same time may both add a
+    text; readers take one row for each.
     """
     spark = versions.sparkSession
     blobs = (
@@ -85,10 +88,11 @@ def update_ledger(versions: DataFrame, ledger_path: str, text: str = "text") ->
     )
     # An append of no rows creates the ledger on its first use.
     spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
-    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).filter(F.col("rules") == RULES_VERSION)
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).filter(F.col("rules") == rules)
     unseen = blobs.join(ledger.select("blob"), "blob", "left_anti")
-    unseen.mapInPandas(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).filter(F.col("rules") == RULES_VERSION)
+    scanned = unseen.mapInPandas(_scan, SCAN_SCHEMA).withColumn("rules", F.lit(rules))
+    scanned.write.mode("append").parquet(ledger_path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).filter(F.col("rules") == rules)
 
 
 def scan_secrets(versions: DataFrame, ledger_path: str, text: str = "text") -> DataFrame:
@@ -96,20 +100,25 @@ def scan_secrets(versions: DataFrame, ledger_path: str, text: str = "text") -> D
     empty where nothing was found. Repeated rows stay repeated; an existing column named
     ``findings`` or ``blob`` is replaced."""
     kept = [c for c in versions.columns if c not in ("findings", "blob")]
-    ledger = update_ledger(versions, ledger_path, text).select("blob", "findings")
-    return _addressed(versions.select(*kept), text).join(ledger, "blob").select(*kept, "findings")
+    ledger = update_ledger(versions, ledger_path, text)
+    found = ledger.filter(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"])
+    joined = _addressed(versions.select(*kept), text).join(found, "blob", "left")
+    return joined.select(*kept, F.coalesce("findings", F.array().cast(f"array<{FINDING}>")).alias("findings"))
 
 
 def redact_secrets(documents: DataFrame, ledger_path: str, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """``documents`` with every secret in their texts replaced by ``mark``. A null text stays null."""
+    """``documents`` with every secret in their texts replaced by ``mark``. A null text stays null, and
+    columns of any name keep their values."""
     ledger = update_ledger(documents, ledger_path, text)
     # Few texts hold secrets; as a table of its own, their size is known to the join.
-    found = materialize(ledger.filter(F.size("secrets") > 0).select("blob", F.col("secrets").alias("_secrets")), "secret-findings")
+    found = ledger.filter(F.size("secrets") > 0).select("blob", F.col("secrets").alias("_secrets"))
+    found = materialize(found.dropDuplicates(["blob"]), "secret-findings")
     cut = F.aggregate(
         F.reverse("_secrets"),  # from the end, so that earlier positions stay right
         F.col(text),
         lambda t, part: F.overlay(t, F.lit(mark), part["start"] + 1, part["end"] - part["start"]),
     )
-    joined = _addressed(documents.drop("blob") if "blob" in documents.columns else documents, text).join(found, "blob", "left")
-    whole = F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(cut)
-    return joined.select(*[whole.alias(c) if c == text else c for c in documents.columns if c != "blob"])
+    plain, moved = set_aside(documents, {"blob", "_secrets"})
+    joined = _addressed(plain, text).join(found, "blob", "left")
+    masked = joined.withColumn(text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(cut))
+    return put_back(masked, documents.columns, moved)
