@@ -21,13 +21,16 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_securities(h: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per fund and calendar month: an estimate of the distinct securities held (a NULL
     ticker is a value of its own; rows without a name are left out) and the exact number
-    of distinct pull dates."""
-    named = h.filter(F.col("name").isNotNull())
-    security = F.struct("ticker", "name")
-    return named.groupBy("etf_code", F.trunc("date_of_pull", "month").alias("month")).agg(
-        F.approx_count_distinct(security, rsd).cast("double").alias("approx_securities"),
-        F.count_distinct("date_of_pull").alias("snapshots"),
+    of distinct pull dates. The dates are counted apart: beside an exact distinct count, Spark
+    would keep one sketch for each date."""
+    named = h.filter(F.col("name").isNotNull()).withColumn("month", F.trunc("date_of_pull", "month"))
+    sketched = named.groupBy("etf_code", "month").agg(
+        F.approx_count_distinct(F.struct("ticker", "name"), rsd).cast("double").alias("approx_securities")
     )
+    dates = named.select("etf_code", "month", "date_of_pull").distinct()
+    dates = dates.groupBy(F.col("etf_code").alias("_fund"), F.col("month").alias("_month")).agg(F.count("date_of_pull").alias("snapshots"))
+    same = F.col("etf_code").eqNullSafe(F.col("_fund")) & F.col("month").eqNullSafe(F.col("_month"))
+    return sketched.join(dates, same).select("etf_code", "month", "approx_securities", "snapshots")
 
 
 def approx_yield_quantiles(h: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

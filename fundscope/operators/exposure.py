@@ -158,10 +158,10 @@ def fund_overlap(h: DataFrame, chunk: int = OVERLAP_CHUNK) -> DataFrame:
     """
     w = fund_security_weights(h)
     group = ["date_of_pull", "ticker", "name"]
-    # One row per fund in each group, so counting holders in a window is bounded by the
-    # number of funds.
-    holders = F.count(F.lit(1)).over(Window.partitionBy(*group))
-    sized = w.withColumn("_salts", F.greatest(F.lit(1), F.ceil(holders / F.lit(chunk))))
+    # Holders are counted with a partial count in each task; only the widely held securities,
+    # few by nature, are joined back.
+    wide = w.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).alias("_n")).filter(F.col("_n") > 1)
+    sized = w.join(wide, group, "left").withColumn("_salts", F.coalesce("_n", F.lit(1).cast("bigint"))).drop("_n")
     a = sized.withColumn("_salt", F.pmod(F.xxhash64("etf_code"), F.col("_salts"))).alias("a")
     b = sized.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))).alias("b")
     pairs = a.join(
