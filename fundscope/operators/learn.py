@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundscope.operators.diff import snapshot_sequence
 from fundscope.schema import SNAPSHOT_KEY
+from fundscope.session import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -168,42 +169,38 @@ def exit_examples(h: DataFrame) -> DataFrame:
 
     Features: the holding's weight relative to the largest weight of its snapshot, its
     weight and yield (0 when missing, with a flag), how many consecutive stored snapshots
-    it has been held, and its weight change since the previous snapshot. Every feature is
-    a grouped aggregate or a window over one security's dates, so no snapshot is sorted
-    as a whole.
+    it has been held, and its weight change since the previous snapshot.
+
+    Holdings move twice: once to their snapshot, and once to their security, whose neighbouring
+    rows tell what the snapshots before and after held.
     """
     seq = snapshot_sequence(h)
     nxt = seq.withColumn("next_date", F.lead("date_of_pull").over(Window.partitionBy("etf_code").orderBy("date_of_pull")))
-    holdings = (
+    security = Window.partitionBy("etf_code", "ticker", "name").orderBy("snap_idx")
+    feats = (
         h.filter(F.col("ticker").isNotNull() & F.col("name").isNotNull())
+        .select(*SNAPSHOT_KEY, "ticker", "name", "weight_pct", "ytm_pct")
+        .repartition(*SNAPSHOT_KEY)
         .groupBy(*SNAPSHOT_KEY, "ticker", "name")
         .agg(F.sum("weight_pct").alias("weight"), F.avg("ytm_pct").alias("ytm"))
-        .join(nxt.select(*SNAPSHOT_KEY, "snap_idx", "next_date", "prev_date"), SNAPSHOT_KEY)
-    )
-    largest = holdings.groupBy(*SNAPSHOT_KEY).agg(F.max("weight").alias("_max_weight"))
-    run = Window.partitionBy("etf_code", "ticker", "name").orderBy("snap_idx")
-    later = holdings.select(
-        "etf_code", F.col("date_of_pull").alias("next_date"), "ticker", "name", F.lit(1).alias("_seen_next")
-    )
-    earlier = holdings.select(
-        "etf_code", F.col("date_of_pull").alias("prev_date"), "ticker", "name", F.col("weight").alias("_prev_weight")
-    )
-    feats = (
-        holdings.join(largest, SNAPSHOT_KEY)
+        .withColumn("_max_weight", F.max("weight").over(Window.partitionBy(*SNAPSHOT_KEY)))
+        .join(nxt.select(*SNAPSHOT_KEY, "snap_idx", "next_date"), SNAPSHOT_KEY)
+        .withColumn(
+            "relative_weight",
+            F.coalesce(F.when(F.col("_max_weight") > 0, F.col("weight") / F.col("_max_weight")), F.lit(0.0)),
+        )
+        .drop("_max_weight")
         .withColumns(
             {
-                "relative_weight": F.coalesce(
-                    F.when(F.col("_max_weight") > 0, F.col("weight") / F.col("_max_weight")), F.lit(0.0)
-                ),
-                "_island": F.col("snap_idx") - F.row_number().over(run),
+                "_island": F.col("snap_idx") - F.row_number().over(security),
+                "_seen_next": F.lead("snap_idx").over(security) == F.col("snap_idx") + 1,
+                "_prev_weight": F.when(F.lag("snap_idx").over(security) == F.col("snap_idx") - 1, F.lag("weight").over(security)),
             }
         )
         .withColumn(
             "held_snapshots",
             F.row_number().over(Window.partitionBy("etf_code", "ticker", "name", "_island").orderBy("snap_idx")).cast("double"),
         )
-        .join(later, ["etf_code", "next_date", "ticker", "name"], "left")
-        .join(earlier, ["etf_code", "prev_date", "ticker", "name"], "left")
     )
     return feats.select(
         *SNAPSHOT_KEY,
@@ -216,7 +213,7 @@ def exit_examples(h: DataFrame) -> DataFrame:
         "held_snapshots",
         (F.coalesce("weight", F.lit(0.0)) - F.coalesce("_prev_weight", F.lit(0.0))).alias("weight_change_f"),
         F.col("weight").isNotNull().cast("double").alias("has_weight"),
-        F.when(F.col("next_date").isNotNull(), F.col("_seen_next").isNull().cast("double")).alias("exited"),
+        F.when(F.col("next_date").isNotNull(), (~F.coalesce("_seen_next", F.lit(False))).cast("double")).alias("exited"),
     )
 
 
@@ -248,8 +245,10 @@ def exit_probability(model, examples: DataFrame) -> DataFrame:
 def exit_prediction(h: DataFrame) -> DataFrame:
     """For each fund's latest stored snapshot, the probability that each holding is gone by
     the next snapshot, from a model trained on every earlier pair of consecutive
-    snapshots. A history without such a pair teaches nothing and gives no rows."""
-    examples = exit_examples(h)
+    snapshots. A history without such a pair teaches nothing and gives no rows.
+
+    Fitting reads the examples several times, so they are written once."""
+    examples = materialize(exit_examples(h), "exit-examples")
     if examples.filter(F.col("exited").isNotNull()).isEmpty():
         return examples.limit(0).select(*SNAPSHOT_KEY, "ticker", "name", F.lit(0.0).alias("exit_probability"))
     model = fit_exit_model(examples)

@@ -277,6 +277,20 @@ def test_exit_model_is_calibrated_on_later_snapshots(spark):
     assert latest and all(0.0 <= r.exit_probability <= 1.0 for r in latest)
 
 
+def test_exit_prediction_reads_the_history_twice(spark):
+    """Once for the snapshots' order and once for the holdings, however many passes the fitting takes."""
+    h = read_table(spark, tables("sf0.001"), "fund_holdings")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert learn.exit_prediction(h.mapInArrow(count, h.schema)).count() > 0
+    assert seen.value <= 2 * h.count()
+
+
 def test_components_of_a_long_chain_settle_quickly(spark):
     # A made-up path of 256 vertices: plain propagation would need 255 rounds.
     n = 256
