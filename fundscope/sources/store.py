@@ -37,6 +37,7 @@ from fundscope.session import materialize
 
 
 # Text that a CSV field can only hold in quotes.
+FILE_RECORDS = 250_000
 NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
 
 
@@ -228,20 +229,23 @@ def export_csv(df: DataFrame, path: str) -> None:
     ``""``. Dates are ISO and timestamps ISO in UTC with microseconds. A result without rows is one
     file with the header. ``path`` must not exist.
 
+    A file holds ``FILE_RECORDS`` records at most. Quoted fields can hold line breaks, so a reader can't
+    start within a file and one task has to read all of it.
+
     The records are built from column expressions and written as text, because Spark's CSV writer leaves
     surrounding spaces unquoted.
     """
     names = [f'"{c.replace(chr(34), chr(34) * 2)}"' if re.search(NEEDS_QUOTES, c) else c for c in df.columns]
     header = F.lit(",".join(names))
     record = F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in df.schema])
-    # The lower 33 bits of this id number a partition's rows, and a partition is a file.
-    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    # The lower 33 bits of this id number a partition's rows. A partition starts a file, and so does each full one.
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) % FILE_RECORDS
     lines = df.select(record.alias("record"), row.alias("row")).select(
         F.explode(F.when(F.col("row") == 0, F.array(header, "record")).otherwise(F.array("record"))).alias("line")
     )
     if df.isEmpty():
         lines = df.sparkSession.range(0, 1, 1, 1).select(header.alias("line"))
-    lines.write.text(path)
+    lines.write.option("maxRecordsPerFile", FILE_RECORDS + 1).text(path)  # the header is one more
     _rename_parts(df.sparkSession, path, ".txt", ".csv")
 
 

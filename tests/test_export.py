@@ -65,3 +65,17 @@ def test_timestamps_are_utc_whatever_the_session(spark, scratch):
         assert lines == {"n,t", "1,2025-01-04T14:13:20.123456Z", "2,1969-12-31T23:59:59.999999Z", "3,"}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_file_holds_a_bounded_number_of_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr("fundscope.sources.store.FILE_RECORDS", 10)
+    df = spark.range(0, 45, 1, 2).selectExpr("id", "concat('a\n', id) AS name")
+    export_csv(df, f"{scratch}/parts")
+    counts = []
+    for part in (f for f in os.listdir(f"{scratch}/parts") if f.startswith("part")):
+        with open(os.path.join(scratch, "parts", part), encoding="utf-8") as fh:
+            text = fh.read()
+        assert text.startswith("id,name\n") and text.count("id,name\n") == 1
+        counts.append(text.count('"a\n'))
+    assert sorted(counts) == [2, 3, 10, 10, 10, 10]
+    assert _multiset(read_csv_export(spark, f"{scratch}/parts", df.schema)) == _multiset(df)
