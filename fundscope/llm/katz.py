@@ -8,9 +8,10 @@ zero, and the weights make every context's probabilities sum to one.
 
 The counts are tables dealt out by word, and no task or machine holds the model. A partition
 has all occurrences of its words with the word before each, so it counts its own bigrams and
-evaluates the tokens that need no backoff. It writes sums per document, sums per context and
-the tokens that do back off. These meet in joins by context, which give the weights. Discounts
-depend on counts over all partitions, so the sums keep small counts apart until these are known.
+knows how often each token and its bigram occur in training. It writes these two counts for
+each token, sums per context and the tokens that back off. These meet in joins by context, which
+give the weights. Discounts depend on counts over all partitions, so the sums keep small counts
+apart until these are known.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ _CONTEXT = np.uint64((1 << 48) - 1)
 PACKED = "bucket int, learns boolean, first bigint, n_contexts int, words binary, counts binary, contexts binary, texts binary"
 # What a partition of the model sends on, by kind, each as packed sums.
 SUMS = "kind string, " + PACKED_SUMS
-TEXT_SUMS = 5 + 2 * (DISCOUNTED + 1)  # known tokens, base logarithms, logarithms, backed off, unknown; small counts
 CONTEXT_SUMS = 2 + 2 * (DISCOUNTED + 1)  # tokens that follow, counts of the frequent ones; small counts
 
 
@@ -178,15 +178,9 @@ def _evaluate(table: pa.Table, often: np.ndarray, often_counts: np.ndarray, part
         rows = pack_sums(np.ascontiguousarray(ids).view(np.int64), np.column_stack(values), to)
         out.append(pa.table([pa.array([kind] * rows.num_rows, pa.string()), *rows.columns], names=["kind", *rows.schema.names]))
 
-    # Texts: the base score's sum, and the logarithms of the counts in the model's fractions.
-    texts, of_text = _grouped(text)
-    size = len(texts)
-    known, novel = c > 0, r == 0
-    backed = novel & known
-    logs = np.log10(np.maximum(np.where(novel, c, r), 1)) - np.where(known & (word != END), np.log10(c + 1), 0)
-    tallies = [np.bincount(of_text[known], minlength=size), np.bincount(of_text, np.log10(c + 1), size), np.bincount(of_text, logs, size)]
-    tallies += [np.bincount(of_text[backed], minlength=size), np.bincount(of_text[~known], minlength=size)]
-    send("text", texts, *tallies, _small_counts(of_text, r, size), _small_counts(of_text[backed], c[backed], size))
+    # Tokens: their own counts and their bigrams'. Sums would be larger, as few words of a text are in the same partition.
+    send("text", text, c, r)
+    novel = r == 0
     # Contexts: how often their words follow, and how frequent these words are themselves.
     first = np.full(len(pairs), -1)
     first[of_pair] = np.arange(len(of_pair))
@@ -204,6 +198,20 @@ def _evaluate(table: pa.Table, often: np.ndarray, often_counts: np.ndarray, part
     return pa.concat_tables(out)
 
 
+def _text_sums(text: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, from its tokens' and bigrams' counts in training: known tokens, the base score's logarithms, those of
+    the counts in the model's fractions, tokens that back off and unknown ones; small counts of bigrams and of tokens that back off."""
+    texts, of_text = _grouped(text)
+    size = len(texts)
+    c, r = counts[:, 0], counts[:, 1]
+    known = c > 0
+    backed = (r == 0) & known
+    logs = np.log10(np.maximum(np.where(r == 0, c, r), 1))
+    sums = [np.bincount(of_text[known], minlength=size), np.bincount(of_text, np.log10(c + 1), size), np.bincount(of_text, logs, size)]
+    sums += [np.bincount(of_text[backed], minlength=size), np.bincount(of_text[~known], minlength=size)]
+    return texts, np.column_stack([*sums, _small_counts(of_text, r, size), _small_counts(of_text[backed], c[backed], size)])
+
+
 def discounts(counts_of_counts: list[int]) -> list[float]:
     """The factor for each count from 1: Good-Turing's where the counts of counts allow it, else
     that of a constant discount."""
@@ -271,7 +279,6 @@ def _score_texts(documents: DataFrame, learns: Column, key: str) -> DataFrame:
     whole = [int(x) for x in whole["n"]] if whole else [0] * (1 + 2 * small)
     size = whole[0] + int((often_counts > 0).sum())
     pair, word = discounts(whole[1 : 1 + small]), discounts(whole[1 + small :])
-    n_texts = texts.filter("learns").count()
 
     # What the discounts leave is for unknown words, and never nothing.
     freed = sum((1 - d) * r * m for r, (d, m) in enumerate(zip(word, whole[1 + small :]), 1)) / n if n else 1.0
@@ -296,9 +303,10 @@ def _score_texts(documents: DataFrame, learns: Column, key: str) -> DataFrame:
 
     def finish(table: pa.Table) -> pa.Table:
         kinds = table["kind"].combine_chunks()
-        ids, tally = unpack_sums(packed_rows(table.filter(pc.equal(kinds, "text"))), TEXT_SUMS)
+        ids, tally = unpack_sums(packed_rows(table.filter(pc.equal(kinds, "text"))), 2, _text_sums)
         backed, weight = unpack_sums(packed_rows(table.filter(pc.equal(kinds, "weight"))), 1)
-        score = tally[:, 2] + tally[:, 3] * math.log10(scale) + tally[:, 4] * math.log10(unknown)
+        # Every token but the end is the next one's context, and the start is as frequent as the end.
+        score = tally[:, 2] - tally[:, 1] + tally[:, 3] * math.log10(scale) + tally[:, 4] * math.log10(unknown)
         score += tally[:, 5 : 5 + DISCOUNTED] @ np.log10(pair_factors) + tally[:, 5 + small : 5 + small + DISCOUNTED] @ np.log10(word_factors)
         score[np.searchsorted(ids, backed)] += weight[:, 0]
         return pa.table({"id": ids, "n_known": tally[:, 0].astype(np.int64), "_base": tally[:, 1], "_score": score})
@@ -322,5 +330,5 @@ def _score_texts(documents: DataFrame, learns: Column, key: str) -> DataFrame:
         "n_known",
         F.lit(n).cast("bigint").alias("train_tokens"),
         (F.col("_base") - F.col("n_tokens") * math.log10(n + size + 1)).alias("base_score"),
-        (F.col("_score") - (math.log10(n_texts + 1) if n_texts else 0.0)).alias("score"),
+        F.col("_score").alias("score"),
     )

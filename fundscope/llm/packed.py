@@ -8,7 +8,7 @@ compress to almost nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,21 +63,22 @@ def unpack(rows: Iterable[tuple[int, bytes]], width: int) -> tuple[np.ndarray, n
     return np.concatenate(ids), np.concatenate(values)
 
 
-def unpack_sums(rows: Iterable[tuple[int, bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of packed rows, in order, and the sums of their values.
+def unpack_sums(rows: Iterable[tuple[int, bytes]], width: int, tally: Callable | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of packed rows, in order, and the sums of their values, or of what ``tally`` makes of ids and values.
 
     Rows are added up as they come. An id arrives from many partitions, and more of them the larger the
     input is, so what is held unpacked follows the distinct ids only.
     """
-    ids, values = np.empty(0, np.int64), np.empty((0, width))
+    read = (lambda held: tally(*unpack(held, width))) if tally else (lambda held: unpack(held, width))
+    ids, values = read([])
     held, size = [], 0
     for row in rows:
         held.append(row)
         size += row[0]
         if size >= max(HELD_SUMS, len(ids)):
-            ids, values = _add_up(ids, values, *unpack(held, width))
+            ids, values = _add_up(ids, values, *read(held))
             held, size = [], 0
-    return _add_up(ids, values, *unpack(held, width))
+    return _add_up(ids, values, *read(held))
 
 
 def _add_up(ids: np.ndarray, values: np.ndarray, more_ids: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
